@@ -59,7 +59,9 @@ def first_digit(col: Column | str) -> Column:
 
     Only the first digit counts, so ``'DAMAGED 12'`` gives 1.
     """
-    return F.regexp_extract(as_column(col), "[0-9]", 0).try_cast("int")
+    digit = F.regexp_extract(as_column(col), "[0-9]", 0)
+    # Cast only a found digit: a failing cast per row would be far slower.
+    return F.when(digit != "", digit.cast("int"))
 
 
 def normalised_text(col: Column | str) -> Column:

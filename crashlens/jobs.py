@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses
+from crashlens.plans import analyses, profiles
 from crashlens.sources.catalog import read_table
 
 
@@ -31,6 +31,14 @@ def _damages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crash_damages")
 
 
+def _endorsements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "crash_endorsements")
+
+
+def _restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "crash_restrictions")
+
+
 # --- the eight analyses and their steps ---------------------------------------
 
 
@@ -133,3 +141,113 @@ def units_in_top_colours_and_states(spark: SparkSession, data_dir: str) -> DataF
 def speeding_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.speeding_makes(_units(spark, data_dir), _persons(spark, data_dir),
                                    _charges(spark, data_dir))
+
+
+# --- descriptive profiles ---------------------------------------------------------
+
+
+def motorcycle_helmet_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.motorcycle_helmet_fatality(_persons(spark, data_dir))
+
+
+def restraint_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.restraint_fatality_rate(_persons(spark, data_dir))
+
+
+def ejection_fatality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.ejection_fatality_rate(_persons(spark, data_dir))
+
+
+def airbag_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.airbag_severity_counts(_persons(spark, data_dir))
+
+
+def fatal_crashes_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.fatal_crashes_by_gender(_persons(spark, data_dir))
+
+
+def severity_by_person_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.severity_by_person_type(_persons(spark, data_dir))
+
+
+def unlicensed_driver_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.unlicensed_driver_crashes(_persons(spark, data_dir))
+
+
+def positive_bac_by_licence_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.positive_bac_by_licence_state(_persons(spark, data_dir))
+
+
+def bac_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.bac_by_age_band(_persons(spark, data_dir))
+
+
+def severity_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.severity_by_age_band(_persons(spark, data_dir))
+
+
+def crash_worst_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.crash_worst_severity(_persons(spark, data_dir))
+
+
+def death_hour_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.death_hour_distribution(_persons(spark, data_dir))
+
+
+def hit_and_run_by_plate_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.hit_and_run_by_plate_state(_units(spark, data_dir))
+
+
+def model_year_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.model_year_casualties(_units(spark, data_dir))
+
+
+def casualties_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.casualties_by_body_style(_units(spark, data_dir))
+
+
+def deaths_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.deaths_by_make(_units(spark, data_dir))
+
+
+def units_per_crash_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.units_per_crash_histogram(_units(spark, data_dir))
+
+
+def repeat_crash_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.repeat_crash_vehicles(_units(spark, data_dir))
+
+
+def contributing_factor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.contributing_factor_counts(_units(spark, data_dir))
+
+
+def top_charge_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.top_charge_texts(_charges(spark, data_dir))
+
+
+def charges_per_person_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.charges_per_person_histogram(_charges(spark, data_dir))
+
+
+def speeding_charges_by_licence_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.speeding_charges_by_licence_state(_charges(spark, data_dir),
+                                                      _persons(spark, data_dir))
+
+
+def alcohol_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.alcohol_fatal_crashes(_units(spark, data_dir), _persons(spark, data_dir))
+
+
+def endorsement_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.endorsement_fatal_crashes(_endorsements(spark, data_dir),
+                                              _units(spark, data_dir))
+
+
+def restriction_injury_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.restriction_injury_crashes(_restrictions(spark, data_dir),
+                                               _units(spark, data_dir))
+
+
+def damaged_property_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.damaged_property_kinds(_damages(spark, data_dir))
