@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, profiles
+from crashlens.plans import analyses, cleaning, profiles, quality, report, summary
+from crashlens.session import work_folder
+from crashlens.sources.catalog import load_crash_tables as _load_all
 from crashlens.sources.catalog import read_table
+from crashlens.sources.csv import read_csv, write_single_csv
 
 
 def _units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,3 +254,75 @@ def restriction_injury_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damaged_property_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.damaged_property_kinds(_damages(spark, data_dir))
+
+
+# --- loading, cleaning and data quality -------------------------------------------
+
+
+def load_crash_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of each of the six tables, loaded under their declared schemas."""
+    return quality.loaded_table_report(_load_all(spark, data_dir))
+
+
+def clean_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_units(_units(spark, data_dir))
+
+
+def clean_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_persons(_persons(spark, data_dir))
+
+
+def numeric_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.numeric_field_audit(_units(spark, data_dir), _persons(spark, data_dir))
+
+
+def quarantine_bad_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bad numeric values to a new quarantine table and return it."""
+    path = work_folder(spark, "quarantine")
+    return cleaning.quarantine_bad_numbers(_units(spark, data_dir), _persons(spark, data_dir),
+                                           path)
+
+
+def distinct_crashes_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.distinct_crashes_per_table(_load_all(spark, data_dir))
+
+
+def orphan_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_child_rows(_load_all(spark, data_dir))
+
+
+def conflicting_unit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_unit_versions(_units(spark, data_dir))
+
+
+def dedup_crash_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write deduplicated copies of the six tables to a new folder; return the counts."""
+    folder = work_folder(spark, "deduplicated")
+    return quality.write_deduplicated_tables(_load_all(spark, data_dir), folder)
+
+
+# --- crash summary table --------------------------------------------------------------
+
+
+def crash_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the per-crash summary as a new table and return the table."""
+    path = work_folder(spark, "crash-summary")
+    summary.write_summary(summary.summarise_crashes(_load_all(spark, data_dir)), path)
+    return summary.read_summary(spark, path)
+
+
+# --- the report job ---------------------------------------------------------------------
+
+
+def crash_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report job into a new output folder; rows written per report."""
+    return report.run_report_job(spark, data_dir, work_folder(spark, "reports"))
+
+
+def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the top-ethnicity report twice into one folder and read the folder back."""
+    result = analyses.top_ethnicity_by_style(_units(spark, data_dir), _persons(spark, data_dir))
+    folder = work_folder(spark, "report-csv")
+    write_single_csv(result, folder)
+    write_single_csv(result, folder)
+    return read_csv(spark, folder, result.schema)
