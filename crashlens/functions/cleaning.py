@@ -83,7 +83,10 @@ AGE_BANDS: tuple[tuple[str, int | None, int | None], ...] = (
 
 
 def age_band(age: Column | str) -> Column:
-    """Label of the band holding an integer age; NULL for a NULL age."""
+    """Label of the band holding an integer age; NULL for a NULL age.
+
+    Pass a column (not a long expression): each band tests the age twice.
+    """
     age = as_column(age)
     expr = None
     for label, low, high in AGE_BANDS:

@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, cleaning, profiles, quality, report, summary
+from crashlens.plans import (
+    analyses,
+    approximate,
+    cleaning,
+    linkage,
+    models,
+    profiles,
+    quality,
+    report,
+    summary,
+)
 from crashlens.session import work_folder
 from crashlens.sources.catalog import load_crash_tables as _load_all
 from crashlens.sources.catalog import read_table
@@ -326,3 +336,30 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     write_single_csv(result, folder)
     write_single_csv(result, folder)
     return read_csv(spark, folder, result.schema)
+
+
+# --- approximate statistics, linkage and models ----------------------------------------
+
+
+def approx_distinct_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_crashes(_load_all(spark, data_dir))
+
+
+def approx_top_driver_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_driver_zips(_persons(spark, data_dir))
+
+
+def approx_age_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_age_quartiles(_persons(spark, data_dir))
+
+
+def vin_linked_crash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linkage.vin_linked_crash_groups(_units(spark, data_dir))
+
+
+def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fatality_risk_model(_persons(spark, data_dir), _units(spark, data_dir))
+
+
+def injury_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.injury_severity_model(_persons(spark, data_dir), _units(spark, data_dir))

@@ -252,13 +252,23 @@ FROM crash_persons WHERE {_exact_decimal_sql('prsn_bac_test_rslt')} IS NOT NULL
 GROUP BY drvr_lic_state_id
 """
 
-# --- ages ------------------------------------------------------------------------------
+# --- ages ---------------------------------------------------------------------------
+
+
+def with_age(persons: DataFrame) -> DataFrame:
+    """Persons with the cleaned age as column ``_age``.
+
+    Bands refer to the age several times; keeping the cleaned value in its
+    own column stops the cleaning expression being repeated in each test.
+    """
+    return persons.withColumn("_age", clean_int("prsn_age"))
 
 
 def bac_by_age_band(persons: DataFrame) -> DataFrame:
     """Tested persons, mean and highest blood alcohol per age band."""
     bac = clean_float("prsn_bac_test_rslt").cast("double")
-    return (persons.select(age_band(clean_int("prsn_age")).alias("age_band"), bac.alias("_bac"))
+    return (with_age(persons)
+            .select(age_band("_age").alias("age_band"), bac.alias("_bac"))
                    .where(F.col("_bac").isNotNull())
                    .groupBy("age_band")
                    .agg(_rows().alias("tested"), F.avg("_bac").alias("mean_bac"),
@@ -267,7 +277,8 @@ def bac_by_age_band(persons: DataFrame) -> DataFrame:
 
 def severity_by_age_band(persons: DataFrame) -> DataFrame:
     """Persons per age band and injury severity."""
-    return (persons.groupBy(age_band(clean_int("prsn_age")).alias("age_band"), "prsn_injry_sev_id")
+    return (with_age(persons)
+            .groupBy(age_band("_age").alias("age_band"), "prsn_injry_sev_id")
                    .agg(_rows().alias("persons")))
 
 
