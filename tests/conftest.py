@@ -85,3 +85,12 @@ def assert_same_as_sql(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str)
     got = rows_of(df)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """A crash table with the declared schema; columns not given are NULL."""
+    from crashlens.sources.catalog import SCHEMAS
+
+    schema = SCHEMAS[name]
+    data = [tuple(r.get(c) for c in schema.names) for r in rows]
+    return spark.createDataFrame(data, schema)
