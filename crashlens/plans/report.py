@@ -12,9 +12,11 @@ rewritten, and no file of the stopped run survives.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 from crashlens.plans import analyses
 from crashlens.plans.cleaning import clean_persons, clean_units
@@ -33,10 +35,6 @@ REPORTS: dict[str, Callable[[CrashTables], DataFrame]] = {
     "top5VehicleMakeIds-q8": lambda t: analyses.speeding_makes(t.units, t.persons, t.charges),
 }
 
-REPORT_ROWS_SCHEMA = StructType([StructField("report", StringType()),
-                                 StructField("rows", LongType())])
-
-
 def cleaned_tables(spark: SparkSession, input_location: str, fmt: str = "parquet") -> CrashTables:
     """The six tables with units and persons cleaned; nothing else changes."""
     raw = load_crash_tables(spark, input_location, fmt)
@@ -49,13 +47,27 @@ def report_path(output_folder: str, report: str) -> str:
 
 
 def write_reports(tables: CrashTables, output_folder: str,
-                  reports: Sequence[str] | None = None) -> list[str]:
-    """Write the chosen reports (all by default), each replacing its folder."""
-    written = []
-    for name in (reports or list(REPORTS)):
+                  reports: Sequence[str] | None = None, parallel: int = 4) -> list[str]:
+    """Write the chosen reports (all by default), each replacing its folder.
+
+    The analyses are independent, so up to ``parallel`` of them run as
+    concurrent Spark jobs; their small final stages then overlap instead
+    of leaving the cluster idle one after another. Every write still
+    finishes or fails on its own: a failure is raised once the other
+    writes are done, and rerunning the job replaces every folder.
+    """
+    names = list(reports or REPORTS)
+
+    def write(name: str) -> str:
         write_single_csv(REPORTS[name](tables), report_path(output_folder, name))
-        written.append(name)
-    return written
+        return name
+
+    if parallel <= 1:
+        return [write(name) for name in names]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write, name) for name in names]
+        wait(futures)
+    return [f.result() for f in futures]
 
 
 def read_report(spark: SparkSession, output_folder: str, report: str,
@@ -66,16 +78,22 @@ def read_report(spark: SparkSession, output_folder: str, report: str,
 
 
 def report_row_counts(spark: SparkSession, output_folder: str, tables: CrashTables) -> DataFrame:
-    """One row per report folder: its name and the data rows it holds."""
-    counts = [(name, read_report(spark, output_folder, name, tables).count()) for name in REPORTS]
-    return spark.createDataFrame(counts, REPORT_ROWS_SCHEMA)
+    """One row per report folder: its name and the data rows it holds, read back in one job."""
+    parts = [read_report(spark, output_folder, name, tables)
+             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+             for name in REPORTS]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def run_report_job(spark: SparkSession, input_location: str, output_folder: str,
-                   fmt: str = "parquet") -> DataFrame:
-    """Run the whole job and return the data rows written per report folder."""
+                   fmt: str = "parquet", parallel: int = 4) -> DataFrame:
+    """Run the whole job and return the data rows written per report folder.
+
+    The returned counts are read back from the written files, so they
+    describe what a reader of the folders will find.
+    """
     tables = cleaned_tables(spark, input_location, fmt)
-    write_reports(tables, output_folder)
+    write_reports(tables, output_folder, parallel=parallel)
     return report_row_counts(spark, output_folder, tables)
 
 

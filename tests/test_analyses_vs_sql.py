@@ -1,4 +1,4 @@
-"""Each analysis equals its reference SQL, run by DuckDB on the same Parquet tables.
+"""Each analysis equals its SQL statement, run by DuckDB on the same Parquet tables.
 
 The SQL builds the many-to-many pairs with plain joins, so it checks the
 per-crash counting that the Spark plans use instead.

@@ -1,4 +1,4 @@
-"""Each descriptive profile equals its reference SQL on the same Parquet tables."""
+"""Each descriptive profile equals its SQL statement on the same Parquet tables."""
 
 from __future__ import annotations
 
