@@ -252,6 +252,15 @@ def alcohol_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.alcohol_fatal_crashes(_units(spark, data_dir), _persons(spark, data_dir))
 
 
+def speeding_crash_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.speeding_crash_fatality(_units(spark, data_dir), _persons(spark, data_dir),
+                                            _charges(spark, data_dir))
+
+
+def crash_size_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.crash_size_severity(_units(spark, data_dir))
+
+
 def endorsement_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.endorsement_fatal_crashes(_endorsements(spark, data_dir),
                                               _units(spark, data_dir))

@@ -563,3 +563,73 @@ SELECT trim(split_part(split_part(upper(trim(damaged_property, {_WS_SQL})), ' AT
        count(*) AS rows, count(DISTINCT crash_id) AS crashes
 FROM crash_damages WHERE damaged_property IS NOT NULL GROUP BY 1
 """
+
+# --- crash outcomes ---------------------------------------------------------------------
+
+
+def _fatal_crashes(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Distinct crashes with a killed person or a unit reporting deaths."""
+    by_units = units.where(F.col("death_cnt") > 0).select("crash_id")
+    by_persons = persons.where(is_killed()).select("crash_id")
+    return by_units.unionAll(by_persons).distinct()
+
+
+def speeding_crash_fatality(units: DataFrame, persons: DataFrame,
+                            charges: DataFrame) -> DataFrame:
+    """Crashes with and without a speeding charge, and the share of each that was fatal.
+
+    The crashes are those with a unit row. A crash is speeding-charged when
+    any of its charges mentions speed (any case), and fatal when it has a
+    killed person or a unit with deaths. Every input is reduced to distinct
+    crash ids before the one-to-one joins on the crash.
+    """
+    crashes = units.select("crash_id").distinct()
+    speeding = (charges.where(F.upper(F.col("charge")).contains("SPEED"))
+                       .select("crash_id").distinct().withColumn("_speeding", F.lit(True)))
+    fatal = _fatal_crashes(units, persons).withColumn("_fatal", F.lit(True))
+    flagged = crashes.join(speeding, "crash_id", "left").join(fatal, "crash_id", "left")
+    return (flagged.groupBy(F.col("_speeding").isNotNull().alias("speeding_charged"))
+                   .agg(_rows().alias("crashes"),
+                        F.count("_fatal").alias("fatal_crashes"))
+                   .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes")))
+
+
+SPEEDING_CRASH_FATALITY_SQL = """
+WITH crashes AS (SELECT DISTINCT crash_id FROM crash_units),
+speeding AS (SELECT DISTINCT crash_id FROM crash_charges WHERE contains(upper(charge), 'SPEED')),
+fatal AS (SELECT crash_id FROM crash_units WHERE death_cnt > 0
+          UNION SELECT crash_id FROM crash_persons WHERE prsn_injry_sev_id = 'KILLED')
+SELECT c.crash_id IN (SELECT crash_id FROM speeding) AS speeding_charged,
+       count(*) AS crashes,
+       count(*) FILTER (WHERE c.crash_id IN (SELECT crash_id FROM fatal)) AS fatal_crashes,
+       CAST(count(*) FILTER (WHERE c.crash_id IN (SELECT crash_id FROM fatal)) AS DOUBLE) / count(*)
+         AS fatal_share
+FROM crashes c GROUP BY 1
+"""
+
+
+def crash_size_severity(units: DataFrame) -> DataFrame:
+    """Crashes, fatal crashes, injuries and deaths by the number of units in the crash.
+
+    The number of units is the count of distinct non-NULL unit numbers, as
+    in the units-per-crash histogram; casualty sums skip NULL counts.
+    """
+    per_crash = units.groupBy("crash_id").agg(
+        F.count_distinct("unit_nbr").cast("int").alias("n_units"),
+        F.sum(F.col("tot_injry_cnt").cast("bigint")).alias("_injuries"),
+        F.sum(F.col("death_cnt").cast("bigint")).alias("_deaths"))
+    return per_crash.groupBy("n_units").agg(
+        _rows().alias("crashes"),
+        F.count_if(F.col("_deaths") > 0).alias("fatal_crashes"),
+        F.coalesce(F.sum("_injuries"), F.lit(0)).alias("injuries"),
+        F.coalesce(F.sum("_deaths"), F.lit(0)).alias("deaths"))
+
+
+CRASH_SIZE_SEVERITY_SQL = """
+SELECT CAST(n AS INTEGER) AS n_units, count(*) AS crashes,
+       count(*) FILTER (WHERE d > 0) AS fatal_crashes,
+       CAST(coalesce(sum(i), 0) AS BIGINT) AS injuries, CAST(coalesce(sum(d), 0) AS BIGINT) AS deaths
+FROM (SELECT crash_id, count(DISTINCT unit_nbr) AS n, sum(tot_injry_cnt) AS i, sum(death_cnt) AS d
+      FROM crash_units GROUP BY crash_id)
+GROUP BY 1
+"""

@@ -205,3 +205,33 @@ def test_plans_have_no_python_or_cartesian_nodes_and_start_no_job(spark):
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                      "BroadcastNestedLoopJoin"):
             assert node not in plan
+
+
+def test_pile_up_crash_is_counted_without_building_pairs(spark):
+    # A made-up pile-up: 3000 units, 3000 licensed drivers and 3000 speeding charges in one
+    # crash, next to an ordinary crash. Materialising the triples would take 2.7e10 rows.
+    n = 3000
+    base = spark.range(n)
+    u = table(spark, "crash_units", [{"crash_id": 2, "veh_make_id": "B", "veh_color_id": "BLK",
+                                     "veh_lic_state_id": "S"}]).unionByName(
+        table(spark, "crash_units", []).unionByName(
+            base.select(F.lit(1).cast("bigint").alias("crash_id"),
+                        F.col("id").cast("int").alias("unit_nbr"),
+                        F.lit("A").alias("veh_make_id"), F.lit("BLK").alias("veh_color_id"),
+                        F.lit("S").alias("veh_lic_state_id")),
+            allowMissingColumns=True))
+    p = base.select(F.lit(1).cast("bigint").alias("crash_id"),
+                    F.lit("DRIVER").alias("prsn_type_id"),
+                    F.lit("DRIVER LICENSE").alias("drvr_lic_type_id"),
+                    F.lit("CLASS C").alias("drvr_lic_cls_id"),
+                    F.lit("X").alias("prsn_ethnicity_id"))
+    p = table(spark, "crash_persons", [{"crash_id": 2, "prsn_type_id": "DRIVER",
+                                        "drvr_lic_type_id": "DRIVER LICENSE",
+                                        "drvr_lic_cls_id": "CLASS C"}]).unionByName(
+        p, allowMissingColumns=True)
+    c = table(spark, "crash_charges", [{"crash_id": 2, "charge": "SPEEDING"}]).unionByName(
+        base.select(F.lit(1).cast("bigint").alias("crash_id"), F.lit("SPEEDING").alias("charge")),
+        allowMissingColumns=True)
+    assert rows_of(a.speeding_makes(u, p, c)) == [("A", n ** 3), ("B", 1)]
+    pairs = dict(((r[0], r[1]), r[2]) for r in a.style_ethnicity_pair_counts(u, p).collect())
+    assert pairs[(None, "X")] == n * n

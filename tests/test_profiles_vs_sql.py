@@ -34,6 +34,8 @@ CASES = [
     (jobs.endorsement_fatal_crashes, p.ENDORSEMENT_FATAL_CRASHES_SQL),
     (jobs.restriction_injury_crashes, p.RESTRICTION_INJURY_CRASHES_SQL),
     (jobs.damaged_property_kinds, p.DAMAGED_PROPERTY_KINDS_SQL),
+    (jobs.speeding_crash_fatality, p.SPEEDING_CRASH_FATALITY_SQL),
+    (jobs.crash_size_severity, p.CRASH_SIZE_SEVERITY_SQL),
 ]
 
 
