@@ -567,30 +567,25 @@ FROM crash_damages WHERE damaged_property IS NOT NULL GROUP BY 1
 # --- crash outcomes ---------------------------------------------------------------------
 
 
-def _fatal_crashes(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Distinct crashes with a killed person or a unit reporting deaths."""
-    by_units = units.where(F.col("death_cnt") > 0).select("crash_id")
-    by_persons = persons.where(is_killed()).select("crash_id")
-    return by_units.unionAll(by_persons).distinct()
-
-
 def speeding_crash_fatality(units: DataFrame, persons: DataFrame,
                             charges: DataFrame) -> DataFrame:
     """Crashes with and without a speeding charge, and the share of each that was fatal.
 
     The crashes are those with a unit row. A crash is speeding-charged when
     any of its charges mentions speed (any case), and fatal when it has a
-    killed person or a unit with deaths. Every input is reduced to distinct
-    crash ids before the one-to-one joins on the crash.
+    killed person or a unit with deaths. Units are read once, reduced to one
+    row per crash with its unit-death flag; persons and charges are reduced
+    to distinct crash ids; the joins on the crash are then one-to-one.
     """
-    crashes = units.select("crash_id").distinct()
+    crashes = units.groupBy("crash_id").agg(F.bool_or(F.col("death_cnt") > 0).alias("_unit_death"))
     speeding = (charges.where(F.upper(F.col("charge")).contains("SPEED"))
                        .select("crash_id").distinct().withColumn("_speeding", F.lit(True)))
-    fatal = _fatal_crashes(units, persons).withColumn("_fatal", F.lit(True))
-    flagged = crashes.join(speeding, "crash_id", "left").join(fatal, "crash_id", "left")
+    killed = (persons.where(is_killed()).select("crash_id").distinct()
+                     .withColumn("_killed", F.lit(True)))
+    flagged = crashes.join(speeding, "crash_id", "left").join(killed, "crash_id", "left")
+    fatal = F.coalesce(F.col("_unit_death"), F.lit(False)) | F.col("_killed").isNotNull()
     return (flagged.groupBy(F.col("_speeding").isNotNull().alias("speeding_charged"))
-                   .agg(_rows().alias("crashes"),
-                        F.count("_fatal").alias("fatal_crashes"))
+                   .agg(_rows().alias("crashes"), F.count_if(fatal).alias("fatal_crashes"))
                    .withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes")))
 
 

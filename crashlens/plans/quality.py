@@ -30,12 +30,40 @@ def loaded_table_report(tables: CrashTables) -> DataFrame:
     return reduce(DataFrame.unionAll, parts)
 
 
+def rows_per_crash(tables: CrashTables) -> DataFrame:
+    """One row per crash id found in any table, with its row count in each table.
+
+    The six tables' crash ids are stacked and counted in one aggregation by
+    crash (partial counts inside each task first), so questions about which
+    tables mention a crash need no joins: a pile-up crash arrives at its
+    reducer as a few partial rows.
+    """
+    stacked = reduce(DataFrame.unionAll, [
+        df.select("crash_id", F.lit(i).alias("_table")) for i, df in enumerate(tables.by_name().values())])
+    return stacked.groupBy("crash_id").agg(
+        *[F.count_if(F.col("_table") == i).alias(name) for i, name in enumerate(TABLE_NAMES)])
+
+
+def _one_row_per_table(wide: DataFrame, names, fields) -> DataFrame:
+    """Turn one wide row of per-table columns ``<field>_<i>`` into one row per table."""
+    per_table = F.array(*[
+        F.struct(F.lit(name).alias("table"), *[F.col(f"{f}_{i}").alias(f) for f in fields])
+        for i, name in enumerate(names)])
+    return wide.select(F.inline(per_table))
+
+
 def distinct_crashes_per_table(tables: CrashTables) -> DataFrame:
-    """One row per table: distinct crash ids and total rows."""
-    parts = [df.agg(F.count_distinct("crash_id").alias("crashes"), _rows().alias("rows"))
-               .select(F.lit(name).alias("table"), "crashes", "rows")
-             for name, df in tables.by_name().items()]
-    return reduce(DataFrame.unionAll, parts)
+    """One row per table: distinct crash ids and total rows.
+
+    Computed from :func:`rows_per_crash` with one global aggregation, so the
+    six tables share a single shuffle by crash.
+    """
+    per_crash = rows_per_crash(tables)
+    aggs = []
+    for i, name in enumerate(TABLE_NAMES):
+        aggs += [F.count_if(F.col(name) > 0).alias(f"crashes_{i}"),
+                 F.sum(F.col(name)).alias(f"rows_{i}")]
+    return _one_row_per_table(per_crash.agg(*aggs), TABLE_NAMES, ["crashes", "rows"])
 
 
 DISTINCT_CRASHES_PER_TABLE_SQL = "\nUNION ALL\n".join(
@@ -50,20 +78,16 @@ LOAD_CRASH_TABLES_SQL = "\nUNION ALL\n".join(
 def orphan_child_rows(tables: CrashTables) -> DataFrame:
     """Per child table: rows and distinct crashes whose crash has no unit row.
 
-    The distinct unit crash ids are computed once; each child is first
-    reduced to (crash, rows) so the anti join compares one row per crash.
+    Uses the per-crash row counts of :func:`rows_per_crash`: a crash is an
+    orphan where its unit count is 0. No join and one shuffle by crash.
     """
-    unit_crashes = tables.units.select("crash_id").distinct()
-    parts = []
-    for name, df in tables.by_name().items():
-        if name == "crash_units":
-            continue
-        per_crash = df.groupBy("crash_id").agg(_rows().alias("_n"))
-        orphans = per_crash.join(unit_crashes, "crash_id", "left_anti")
-        parts.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"),
-                                 _rows().alias("orphan_crashes"))
-                            .select(F.lit(name).alias("table"), "orphan_rows", "orphan_crashes"))
-    return reduce(DataFrame.unionAll, parts)
+    children = [n for n in TABLE_NAMES if n != "crash_units"]
+    orphans = rows_per_crash(tables).where(F.col("crash_units") == 0)
+    aggs = []
+    for i, name in enumerate(children):
+        aggs += [F.coalesce(F.sum(F.col(name)), F.lit(0)).alias(f"orphan_rows_{i}"),
+                 F.count_if(F.col(name) > 0).alias(f"orphan_crashes_{i}")]
+    return _one_row_per_table(orphans.agg(*aggs), children, ["orphan_rows", "orphan_crashes"])
 
 
 ORPHAN_CHILD_ROWS_SQL = "\nUNION ALL\n".join(
