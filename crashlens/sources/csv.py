@@ -8,7 +8,8 @@ declared type becomes NULL while the rest of its line is kept.
 Writing produces exactly one CSV file with a header line per folder and
 replaces whatever the folder held before. Quotes follow RFC 4180 (a quote
 inside a quoted field is doubled) in both directions, and outer spaces are
-kept, so text written here reads back unchanged.
+kept, so text written here reads back unchanged. The one exception is the
+empty string: like NULL it is an empty field, and it reads back as NULL.
 """
 
 from __future__ import annotations
