@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.session import shared_folder
+
 
 def connected_components(edges: DataFrame, node: str, link: str,
                          max_rounds: int = 100) -> DataFrame:
@@ -29,6 +31,7 @@ def connected_components(edges: DataFrame, node: str, link: str,
     Returns ``node`` and ``component``. ``node`` values must be orderable
     and not NULL; pairs with a NULL link are ignored.
     """
+    shared_folder(edges.sparkSession)  # checkpoints below need the shared folder
     pairs = edges.where(F.col(link).isNotNull() & F.col(node).isNotNull()) \
                  .select(node, link).distinct().checkpoint()
     labels = pairs.select(node).distinct().withColumn("component", F.col(node)).checkpoint()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import is_killed
+from crashlens.session import shared_folder
 from crashlens.sources.catalog import CrashTables
 
 SUMMARY_COLUMNS = ("units", "persons", "charges", "damages", "killed_persons", "injuries", "deaths")
@@ -105,6 +106,7 @@ def merge_summary(spark: SparkSession, path: str, batch: DataFrame, buckets: int
     before the overwrite, so the write never reads files it is replacing,
     and a lost executor recomputes from the checkpoint, not from the table.
     """
+    shared_folder(spark)  # the checkpoint below needs the shared folder
     incoming = with_bucket(batch, buckets)
     current = spark.read.parquet(path)
     touched = incoming.select(BUCKET_COLUMN).distinct()

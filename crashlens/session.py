@@ -3,21 +3,35 @@
 Output that must outlive a task (reports, summaries, deduplicated copies,
 stream progress, checkpoints) goes below the folder that the cluster names in
 ``spark.checkpoint.dir``, which every executor can reach. The library reads
-that setting and never chooses a machine-local folder itself.
+that setting, and chooses a machine-local folder only for a single-machine
+session that names none.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    On a single-machine (``local``) session without the setting, every task
+    runs on this machine, so a new temporary folder serves and becomes the
+    checkpoint folder. Any other session must name one.
+    """
+    context = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if base and not context.getCheckpointDir():
+        # Set on the session after the context started: let checkpoint() use it too.
+        context.setCheckpointDir(base)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = context.getCheckpointDir()
+    if not base and context.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="crashlens-")
+        context.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder that all executors share")
