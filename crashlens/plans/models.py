@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.cleaning import age_band, clean_int, first_digit
@@ -70,7 +70,7 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(MISSING)) for c in categorical})
 
 
-def _pipeline(label: str, family: str) -> Pipeline:
+def _pipeline(label: str, family: str, weight: str | None = None) -> Pipeline:
     categorical = list(PERSON_FEATURES + UNIT_FEATURES + DERIVED_FEATURES)
     indexed = [f"{c}_idx" for c in categorical]
     encoded = [f"{c}_vec" for c in categorical]
@@ -79,7 +79,8 @@ def _pipeline(label: str, family: str) -> Pipeline:
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol=label, family=family,
-                           regParam=0.001, maxIter=25, tol=1e-5),
+                           regParam=0.001, maxIter=25, tol=1e-5,
+                           **({"weightCol": weight} if weight else {})),
     ])
 
 
@@ -94,6 +95,21 @@ def labelled_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
             .withColumn("killed", (severity == "KILLED").cast("double")))
 
 
+def with_class_weights(training: DataFrame, label: str) -> DataFrame:
+    """Add ``class_weight``: rows / (classes x rows of the class), so each class weighs the same.
+
+    The weight table has one row per class (five severity levels), which is
+    what makes broadcasting it safe.
+    """
+    counts = training.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    everything = Window.partitionBy()
+    weights = counts.select(
+        label,
+        (F.sum("_n").over(everything) / (F.count(F.lit(1)).over(everything) * F.col("_n")))
+        .alias("class_weight"))
+    return training.join(F.broadcast(weights), label)
+
+
 def fit_fatality_model(training: DataFrame) -> PipelineModel:
     """Fit P(killed) on labelled persons."""
     return _pipeline("killed", "binomial").fit(training)
@@ -111,11 +127,13 @@ def fatality_risk_model(persons: DataFrame, units: DataFrame) -> DataFrame:
 def injury_severity_model(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Train a five-level severity classifier outside the holdout; predict each holdout person.
 
-    Returns the recorded and the predicted severity, and the predicted
-    level's probability.
+    Classes are weighted by inverse frequency, so the rare severe levels are
+    not drowned by the uninjured majority. Returns the recorded and the
+    predicted severity, and the predicted level's probability.
     """
     data = labelled_persons(persons, units)
-    model = _pipeline("severity_level", "multinomial").fit(data.where(~is_holdout()))
+    training = with_class_weights(data.where(~is_holdout()), "severity_level")
+    model = _pipeline("severity_level", "multinomial", "class_weight").fit(training)
     scored = model.transform(data.where(is_holdout()))
     predicted = F.lit(None).cast("string")
     for i, name in reversed(list(enumerate(SEVERITY_ORDER))):

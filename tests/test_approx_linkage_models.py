@@ -124,3 +124,15 @@ def test_fatality_model_ranks_deaths_first(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="killed") \
         .evaluate(scored)
     assert auc >= 0.80
+
+
+def test_severity_model_beats_the_majority_class_on_balanced_recall(spark):
+    path = data_dir("sf0.1")
+    out = jobs.injury_severity_model(spark, path)
+    assert out.columns == ["crash_id", "unit_nbr", "prsn_nbr", "prsn_injry_sev_id",
+                           "predicted_severity", "confidence"]
+    hit = (F.col("prsn_injry_sev_id") == F.col("predicted_severity")).cast("double")
+    recalls = [r[1] for r in out.groupBy("prsn_injry_sev_id").agg(F.avg(hit)).collect()]
+    assert len(recalls) == len(models.SEVERITY_ORDER)
+    # Always predicting the commonest level gives a macro recall of 1/5.
+    assert sum(recalls) / len(recalls) >= 0.3
