@@ -93,12 +93,14 @@ def bad_numeric_values(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_numbers(units: DataFrame, persons: DataFrame, path: str) -> DataFrame:
-    """Write the bad numeric values to a quarantine table at ``path`` and read it back.
+    """Write the bad numeric values to a new quarantine table at ``path`` and read it back.
+
+    ``path`` must not exist yet; nothing already there is replaced.
 
     Cleaning itself never drops rows; the quarantine only records what
     became NULL so that it can be traced to its source.
     """
-    bad_numeric_values(units, persons).write.mode("overwrite").parquet(path)
+    bad_numeric_values(units, persons).write.mode("errorifexists").parquet(path)
     return units.sparkSession.read.parquet(path)
 
 

@@ -122,6 +122,7 @@ def deduplicate(df: DataFrame) -> DataFrame:
 def write_deduplicated_tables(tables: CrashTables, folder: str) -> DataFrame:
     """Write each table without exact repeats to ``<folder>/<table>.parquet``.
 
+    ``folder`` must not hold these tables yet; nothing there is replaced.
     Returns one row per table with the rows read and the rows written; the
     written counts are read back from the new files. Running it again on
     its own output writes the same rows.
@@ -130,7 +131,7 @@ def write_deduplicated_tables(tables: CrashTables, folder: str) -> DataFrame:
     parts = []
     for name, df in tables.by_name().items():
         path = f"{folder.rstrip('/')}/{name}.parquet"
-        deduplicate(df).write.mode("overwrite").parquet(path)
+        deduplicate(df).write.mode("errorifexists").parquet(path)
         written = spark.read.schema(SCHEMAS[name]).parquet(path)
         parts.append(df.agg(_rows().alias("rows_in"))
                        .select(F.lit(name).alias("table"), "rows_in", F.lit(0).alias("rows_out")))

@@ -86,10 +86,13 @@ def with_bucket(summary: DataFrame, buckets: int) -> DataFrame:
 
 
 def write_summary(summary: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write a summary as a table at ``path``, partitioned into ``buckets`` hash buckets."""
+    """Write a summary as a new table at ``path``, partitioned into ``buckets`` hash buckets.
+
+    ``path`` must not exist yet; later batches go through :func:`merge_summary`.
+    """
     (with_bucket(summary, buckets)
         .repartition(BUCKET_COLUMN)
-        .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path))
+        .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path))
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:

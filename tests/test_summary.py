@@ -35,6 +35,7 @@ def test_merge_replaces_resubmitted_crashes_and_is_idempotent(spark, scratch):
 
 
 def test_merge_takes_the_batch_row_wholly(spark, scratch):
+    # Made-up summary rows.
     cols = "crash_id bigint, " + ", ".join(f"{c} bigint" for c in summary.SUMMARY_COLUMNS)
     first = spark.createDataFrame([(1, 1, 1, 1, 1, 1, 1, 1), (2, 2, 2, 2, 2, 2, 2, 2)], cols)
     later = spark.createDataFrame([(2, 9, 0, 0, 0, 0, 0, 0), (3, 3, 3, 3, 3, 3, 3, 3)], cols)
