@@ -83,3 +83,22 @@ def test_report_job_writes_eight_folders_and_rerun_repairs(spark, scratch):
     assert not os.path.exists(os.path.join(stale, "part-00000-stale.csv"))
     q1 = report.read_report(spark, out, "malesKilled-q1", tables).collect()[0][0]
     assert q1 == analyses.male_fatal_crashes(tables.persons).collect()[0][0]
+
+
+def test_report_job_reads_csv_tables_like_parquet(spark, scratch):
+    from crashlens.sources.catalog import load_crash_tables
+
+    path = data_dir("sf0.01")
+    tables_dir = os.path.join(scratch, "tables")
+    for name, df in load_crash_tables(spark, path).by_name().items():
+        write_single_csv(df.toDF(*[f"col{i}" for i in range(len(df.columns))]),
+                         os.path.join(tables_dir, f"{name}.csv"))
+    from_csv = report.run_report_job(spark, tables_dir, os.path.join(scratch, "from-csv"), fmt="csv")
+    from_parquet = report.run_report_job(spark, path, os.path.join(scratch, "from-parquet"))
+    assert rows_of(from_csv) == rows_of(from_parquet)
+    csv_tables = report.cleaned_tables(spark, tables_dir, "csv")
+    parquet_tables = report.cleaned_tables(spark, path)
+    for name in report.REPORTS:
+        assert rows_of(report.read_report(spark, os.path.join(scratch, "from-csv"), name, csv_tables)) \
+            == rows_of(report.read_report(spark, os.path.join(scratch, "from-parquet"), name,
+                                          parquet_tables))
