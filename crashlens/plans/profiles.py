@@ -473,7 +473,9 @@ FROM m WHERE factor IS NOT NULL GROUP BY factor
 
 def death_hour_distribution(persons: DataFrame) -> DataFrame:
     """Deaths per hour of day of a well-formed ``HH:MM`` time of death."""
-    well_formed = F.col("prsn_death_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$")
+    time = F.col("prsn_death_time")
+    # The length test matters: Java's "$" also matches before a final line break.
+    well_formed = (F.length(time) == 5) & time.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$")
     return (persons.where(is_killed() & well_formed)
                    .groupBy(F.substring("prsn_death_time", 1, 2).cast("int").alias("hour"))
                    .agg(_rows().alias("deaths")))

@@ -235,3 +235,14 @@ def test_pile_up_crash_is_counted_without_building_pairs(spark):
     assert rows_of(a.speeding_makes(u, p, c)) == [("A", n ** 3), ("B", 1)]
     pairs = dict(((r[0], r[1]), r[2]) for r in a.style_ethnicity_pair_counts(u, p).collect())
     assert pairs[(None, "X")] == n * n
+
+
+def test_death_hours_need_exactly_hh_mm(spark):
+    from crashlens.plans.profiles import death_hour_distribution
+
+    killed = {"prsn_injry_sev_id": "KILLED"}
+    p = persons(spark, [{"crash_id": 1, "prsn_death_time": t, **killed}
+                        for t in ("00:00", "23:59", "12:30\n", " 12:30", "24:00", "7:05", "NA", None,
+                                  "12:60", "23:05")]
+                + [{"crash_id": 2, "prsn_death_time": "23:10"}])
+    assert rows_of(death_hour_distribution(p)) == [(0, 1), (23, 2)]
