@@ -55,7 +55,8 @@ def best_per_group(df: DataFrame, groups: str | Sequence[str], measure: str) ->
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
+                partitions: int | None = None) -> DataFrame:
     """Append 1-based positions of the rows in ``order``, without gaps.
 
     ``order`` must be a total order (end it with a unique key) for the
@@ -64,9 +65,16 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     index inside its partition comes from ``monotonically_increasing_id``,
     and the start of each partition comes from a small table of partition
     sizes (one row per partition), which is broadcast back.
+
+    The range partitioning gets an explicit count (``partitions``, by
+    default the session's shuffle partitions), which adaptive execution
+    never coalesces: both readers of the partitioned rows then see the same
+    partition numbers.
     """
     order = list(order)
-    ranged = (df.repartitionByRange(*order)
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(partitions, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
