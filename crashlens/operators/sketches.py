@@ -6,15 +6,30 @@ summary per partition, however many distinct values the column holds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.ranking import keep_values_in, top_k
 
 
+def hll_log_k(relative_error: float) -> int:
+    """Register-count exponent of an HLL sketch whose standard error is ``relative_error``."""
+    return max(4, min(21, math.ceil(math.log2((1.04 / relative_error) ** 2))))
+
+
 def approx_distinct(col: str, relative_error: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of the distinct non-NULL values of ``col``, as a double."""
-    return F.approx_count_distinct(col, rsd=relative_error).cast("double")
+    """HyperLogLog estimate of the distinct non-NULL values of ``col``, as a double.
+
+    Uses the Apache DataSketches HLL sketch (``hll_sketch_agg``), sized so its
+    standard error is at most ``relative_error`` (2^14 registers for 1%).
+    Each task builds one sketch and the sketches are merged, so no distinct
+    value is shuffled; the same binary sketches can also be stored and
+    combined later with ``hll_union_agg``.
+    """
+    sketch = F.hll_sketch_agg(col, hll_log_k(relative_error))
+    return F.hll_sketch_estimate(sketch).cast("double")
 
 
 def heavy_hitters(df: DataFrame, col: str, k: int, name: str = "estimate",

@@ -17,7 +17,7 @@ from crashlens.sources.catalog import CrashTables
 
 
 def approx_distinct_crashes(tables: CrashTables, relative_error: float = 0.01) -> DataFrame:
-    """Per table, an estimate of its distinct crash ids (about 1% relative error)."""
+    """Per table, an estimate of its distinct crash ids (standard error about 1%)."""
     parts = [df.agg(approx_distinct("crash_id", relative_error).alias("crashes_estimate"))
                .select(F.lit(name).alias("table"), "crashes_estimate")
              for name, df in tables.by_name().items()]

@@ -9,6 +9,7 @@ job answers them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -119,20 +120,29 @@ def deduplicate(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def write_deduplicated_tables(tables: CrashTables, folder: str) -> DataFrame:
+def write_deduplicated_tables(tables: CrashTables, folder: str, parallel: int = 3) -> DataFrame:
     """Write each table without exact repeats to ``<folder>/<table>.parquet``.
 
     ``folder`` must not hold these tables yet; nothing there is replaced.
-    Returns one row per table with the rows read and the rows written; the
-    written counts are read back from the new files. Running it again on
-    its own output writes the same rows.
+    The six writes are independent, so up to ``parallel`` run as concurrent
+    Spark jobs. Returns one row per table with the rows read and the rows
+    written; the written counts are read back from the new files. Running
+    it again on its own output writes the same rows.
     """
     spark = tables.units.sparkSession
+    paths = {name: f"{folder.rstrip('/')}/{name}.parquet" for name in TABLE_NAMES}
+
+    def write(name: str) -> None:
+        deduplicate(tables.by_name()[name]).write.mode("errorifexists").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write, name) for name in TABLE_NAMES]
+        wait(futures)
+    for f in futures:
+        f.result()
     parts = []
     for name, df in tables.by_name().items():
-        path = f"{folder.rstrip('/')}/{name}.parquet"
-        deduplicate(df).write.mode("errorifexists").parquet(path)
-        written = spark.read.schema(SCHEMAS[name]).parquet(path)
+        written = spark.read.schema(SCHEMAS[name]).parquet(paths[name])
         parts.append(df.agg(_rows().alias("rows_in"))
                        .select(F.lit(name).alias("table"), "rows_in", F.lit(0).alias("rows_out")))
         parts.append(written.agg(_rows().alias("rows_out"))
@@ -140,9 +150,3 @@ def write_deduplicated_tables(tables: CrashTables, folder: str) -> DataFrame:
     counts = reduce(DataFrame.unionAll, parts)
     return counts.groupBy("table").agg(F.sum("rows_in").alias("rows_in"),
                                        F.sum("rows_out").alias("rows_out"))
-
-
-DEDUP_CRASH_TABLES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS \"table\", (SELECT count(*) FROM {name}) AS rows_in, "
-    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS rows_out"
-    for name in TABLE_NAMES)
