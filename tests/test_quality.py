@@ -40,9 +40,9 @@ def test_matches_sql(spark, folder, job, sql):
 def test_dedup_counts_and_idempotence(spark, scratch):
     path = data_dir("odd")
     con = duck(path)
-    counts = {r.table: (r.rows_in, r.rows_out)
-              for r in quality.write_deduplicated_tables(load_crash_tables(spark, path),
-                                                         scratch).collect()}
+    result = quality.write_deduplicated_tables(load_crash_tables(spark, path), scratch)
+    assert_same_as_sql(result, con, quality.DEDUP_CRASH_TABLES_SQL)
+    counts = {r.table: (r.rows_in, r.rows_out) for r in result.collect()}
     for name in TABLE_NAMES:
         rows_in = con.sql(f"SELECT count(*) FROM {name}").fetchall()[0][0]
         rows_out = con.sql(f"SELECT count(*) FROM (SELECT DISTINCT * FROM {name})").fetchall()[0][0]
