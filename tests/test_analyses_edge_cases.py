@@ -5,6 +5,7 @@ All rows here are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of, table
@@ -246,3 +247,35 @@ def test_death_hours_need_exactly_hh_mm(spark):
                                   "12:60", "23:05")]
                 + [{"crash_id": 2, "prsn_death_time": "23:10"}])
     assert rows_of(death_hour_distribution(p)) == [(0, 1), (23, 2)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"], ids=["small", "large"])
+def test_pairing_analyses_shuffle_only_pre_aggregated_rows(spark, broadcast_limit):
+    """Every hash shuffle in these plans moves aggregates, never raw rows.
+
+    With automatic broadcasts off, the joins plan as they would on large
+    tables (sort-merge joins, each side shuffled by crash).
+    """
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        _check_pre_aggregated_shuffles(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def _check_pre_aggregated_shuffles(spark):
+    path = data_dir("sf0.001")
+    built = {
+        "style_ethnicity_pair_counts": jobs.style_ethnicity_pair_counts(spark, path),
+        "alcohol_zips": jobs.alcohol_zips(spark, path),
+        "plate_state_offence_counts": jobs.plate_state_offence_counts(spark, path),
+        "speeding_makes": jobs.speeding_makes(spark, path),
+        "crash_summary": jobs.distinct_crashes_per_table(spark, path),
+    }
+    for name, df in built.items():
+        lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert exchanges, name
+        for i in exchanges:
+            assert "HashAggregate" in lines[i + 1], (name, lines[i], lines[i + 1])
