@@ -3,12 +3,15 @@
     spark-submit --py-files crashlens.zip crashlens/__main__.py report --input_dir DATA --output_dir OUT
     python -m crashlens report --input_dir DATA --output_dir OUT [--format csv]
     python -m crashlens query NAME --input_dir DATA [--output_dir OUT]
+    python -m crashlens stream JOB --landing DIR --table DIR --checkpoint DIR
 
 ``report`` writes the eight CSV report folders below ``--output_dir`` and
 prints the rows written per folder. ``query`` runs one function of
 :mod:`crashlens.jobs` and shows its result, or writes it as Parquet to
-``--output_dir``. The session comes from ``spark-submit`` or the
-environment; this module only names the application.
+``--output_dir``. ``stream`` processes the table files that arrived in the
+landing folder since its last run, updates its result table, and stops; run
+it on a schedule, with the same folders each time. The session comes from
+``spark-submit`` or the environment; this module only names the application.
 """
 
 from __future__ import annotations
@@ -20,6 +23,15 @@ from pyspark.sql import SparkSession
 
 from crashlens import jobs
 from crashlens.plans.report import run_report_job
+from crashlens.streaming import incremental
+
+# Stream job name -> the update it runs.
+STREAM_JOBS = {
+    "male_fatal_crash_count": incremental.update_male_fatal_crash_count,
+    "motorcycle_crash_count": incremental.update_motorcycle_crash_count,
+    "make_casualty_totals": incremental.update_make_casualty_totals,
+    "new_units": incremental.append_new_units,
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -34,6 +46,11 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("name", help="function name in crashlens.jobs, e.g. speeding_makes")
     one.add_argument("--input_dir", required=True)
     one.add_argument("--output_dir", help="write the result here as Parquet instead of showing it")
+    stream = sub.add_parser("stream", help="update an incremental result from newly arrived files")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--landing", required=True, help="folder where table files arrive")
+    stream.add_argument("--table", required=True, help="result table the job keeps up to date")
+    stream.add_argument("--checkpoint", required=True, help="progress and state of the job")
     return parser
 
 
@@ -44,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
         counts = run_report_job(spark, args.input_dir, args.output_dir, args.format)
         counts.show(truncate=False)
         return 0
+    if args.command == "stream":
+        STREAM_JOBS[args.job](spark, args.landing, args.table, args.checkpoint)
+        return 0
     job = getattr(jobs, args.name, None)
     if job is None or args.name.startswith("_"):
         print(f"unknown query {args.name!r}", file=sys.stderr)

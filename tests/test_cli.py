@@ -26,3 +26,17 @@ def test_report_command_writes_eight_folders(spark, scratch):
     out = os.path.join(scratch, "reports")
     assert main(["report", "--input_dir", data_dir("sf0.001"), "--output_dir", out]) == 0
     assert sorted(os.listdir(out)) == sorted(REPORTS)
+
+
+def test_stream_command_updates_its_table(spark, scratch):
+    import shutil
+
+    path = data_dir("sf0.001")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(path, "crash_persons.parquet"), os.path.join(landing, "a.parquet"))
+    table, ck = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
+    args = ["stream", "male_fatal_crash_count", "--landing", landing, "--table", table,
+            "--checkpoint", ck]
+    assert main(args) == 0
+    assert rows_of(spark.read.parquet(table)) == rows_of(jobs.male_fatal_crashes(spark, path))
