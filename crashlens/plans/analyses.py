@@ -234,9 +234,6 @@ LIMIT 5
 
 # --- severe damage without property damage ------------------------------------------------
 
-DAMAGE_SCALE_COLUMNS = ("veh_dmag_scl_1_id", "veh_dmag_scl_2_id")
-
-
 def unit_damage_digits(units: DataFrame) -> DataFrame:
     """The damage level of each unit read from its two damage-scale labels."""
     return units.select("crash_id", "unit_nbr",

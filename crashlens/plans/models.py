@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.cleaning import age_band, clean_int, first_digit
 from crashlens.functions.predicates import ALCOHOL_WORDS, SEVERITY_ORDER, contains_any_ignore_case
+from crashlens.plans.profiles import FACTOR_COLUMNS
 
 PERSON_FEATURES = (
     "prsn_type_id", "prsn_occpnt_pos_id", "prsn_ethnicity_id", "prsn_gndr_id", "prsn_ejct_id",
@@ -51,13 +52,12 @@ def unit_attributes(units: DataFrame) -> DataFrame:
     A unit filed more than once contributes, per column, its largest value,
     so the join to persons never multiplies person rows.
     """
-    factors = ["contrib_factr_1_id", "contrib_factr_2_id", "contrib_factr_p1_id"]
     dmag = F.greatest(first_digit("veh_dmag_scl_1_id"), first_digit("veh_dmag_scl_2_id"))
     return (units.where(F.col("unit_nbr").isNotNull())
                  .groupBy("crash_id", "unit_nbr")
                  .agg(*[F.max(c).alias(c) for c in UNIT_FEATURES],
                       F.max(dmag).cast("string").alias("dmag_level"),
-                      F.max(contains_any_ignore_case(factors, ALCOHOL_WORDS).cast("int"))
+                      F.max(contains_any_ignore_case(FACTOR_COLUMNS, ALCOHOL_WORDS).cast("int"))
                        .cast("string").alias("alcohol_factor")))
 
 
