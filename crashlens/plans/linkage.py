@@ -24,3 +24,19 @@ def vin_linked_crash_groups(units: DataFrame) -> DataFrame:
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_crashes"))
     return (groups.join(sizes, "component")
                   .select("crash_id", F.col("component").alias("group_id"), "group_crashes"))
+
+
+# Reachability over crash pairs that share a VIN, closed recursively; fine for
+# checking small tables, where components are small.
+VIN_LINKED_CRASH_GROUPS_SQL = """
+WITH RECURSIVE
+edges AS (SELECT DISTINCT crash_id, vin FROM crash_units WHERE vin IS NOT NULL),
+pairs AS (SELECT a.crash_id AS a, b.crash_id AS b
+          FROM edges a JOIN edges b ON a.vin = b.vin AND a.crash_id <> b.crash_id),
+reach(node, other) AS (
+  SELECT a, b FROM pairs
+  UNION
+  SELECT r.node, p.b FROM reach r JOIN pairs p ON r.other = p.a),
+groups AS (SELECT node AS crash_id, least(node, min(other)) AS group_id FROM reach GROUP BY node)
+SELECT crash_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_crashes FROM groups
+"""

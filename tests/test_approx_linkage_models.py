@@ -136,3 +136,13 @@ def test_severity_model_beats_the_majority_class_on_balanced_recall(spark):
     assert len(recalls) == len(models.SEVERITY_ORDER)
     # Always predicting the commonest level gives a macro recall of 1/5.
     assert sum(recalls) / len(recalls) >= 0.3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vin_groups_match_sql(spark, folder):
+    from conftest import assert_same_as_sql
+    from crashlens.plans.linkage import VIN_LINKED_CRASH_GROUPS_SQL
+
+    path = data_dir(folder)
+    assert_same_as_sql(jobs.vin_linked_crash_groups(spark, path), duck(path),
+                       VIN_LINKED_CRASH_GROUPS_SQL)
