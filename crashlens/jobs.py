@@ -257,6 +257,10 @@ def speeding_crash_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
                                             _charges(spark, data_dir))
 
 
+def make_fatal_involvement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.make_fatal_involvement(_units(spark, data_dir), _persons(spark, data_dir))
+
+
 def crash_size_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.crash_size_severity(_units(spark, data_dir))
 

@@ -630,3 +630,30 @@ FROM (SELECT crash_id, count(DISTINCT unit_nbr) AS n, sum(tot_injry_cnt) AS i, s
       FROM crash_units GROUP BY crash_id)
 GROUP BY 1
 """
+
+
+def make_fatal_involvement(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per vehicle make: units, units in fatal crashes, and their share.
+
+    A crash is fatal when it has a killed person or a unit reporting deaths.
+    The fatal crashes are reduced to one row per crash first, so joining them
+    to the units never multiplies unit rows; repeated unit rows count each time.
+    """
+    fatal = (units.where(F.col("death_cnt") > 0).select("crash_id")
+                  .unionAll(persons.where(is_killed()).select("crash_id"))
+                  .distinct().withColumn("_fatal", F.lit(True)))
+    flagged = units.select("crash_id", "veh_make_id").join(fatal, "crash_id", "left")
+    return (flagged.groupBy("veh_make_id")
+                   .agg(_rows().alias("units"), F.count("_fatal").alias("fatal_crash_units"))
+                   .withColumn("fatal_share", F.col("fatal_crash_units") / F.col("units")))
+
+
+MAKE_FATAL_INVOLVEMENT_SQL = """
+WITH fatal AS (SELECT crash_id FROM crash_units WHERE death_cnt > 0
+               UNION SELECT crash_id FROM crash_persons WHERE prsn_injry_sev_id = 'KILLED')
+SELECT veh_make_id, count(*) AS units,
+       count(*) FILTER (WHERE crash_id IN (SELECT crash_id FROM fatal)) AS fatal_crash_units,
+       CAST(count(*) FILTER (WHERE crash_id IN (SELECT crash_id FROM fatal)) AS DOUBLE) / count(*)
+         AS fatal_share
+FROM crash_units GROUP BY veh_make_id
+"""

@@ -36,6 +36,7 @@ CASES = [
     (jobs.damaged_property_kinds, p.DAMAGED_PROPERTY_KINDS_SQL),
     (jobs.speeding_crash_fatality, p.SPEEDING_CRASH_FATALITY_SQL),
     (jobs.crash_size_severity, p.CRASH_SIZE_SEVERITY_SQL),
+    (jobs.make_fatal_involvement, p.MAKE_FATAL_INVOLVEMENT_SQL),
 ]
 
 
