@@ -63,7 +63,7 @@ def distinct_crashes_per_table(tables: CrashTables) -> DataFrame:
     aggs = []
     for i, name in enumerate(TABLE_NAMES):
         aggs += [F.count_if(F.col(name) > 0).alias(f"crashes_{i}"),
-                 F.sum(F.col(name)).alias(f"rows_{i}")]
+                 F.coalesce(F.sum(F.col(name)), F.lit(0)).alias(f"rows_{i}")]
     return _one_row_per_table(per_crash.agg(*aggs), TABLE_NAMES, ["crashes", "rows"])
 
 

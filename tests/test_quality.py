@@ -60,3 +60,15 @@ def test_dedup_keeps_rows_differing_in_case_or_space(spark):
          (1, 1, 1, "SPEEDING", None), (2, None, None, None, None), (2, None, None, None, None)],
         "crash_id bigint, unit_nbr int, prsn_nbr int, charge string, citation_nbr string")
     assert quality.deduplicate(df).count() == 4
+
+
+def test_counts_over_empty_tables_are_zero(spark):
+    from conftest import table
+    from crashlens.sources.catalog import CrashTables
+
+    empty = CrashTables(*[table(spark, name, []) for name in TABLE_NAMES])
+    assert [tuple(r) for r in quality.distinct_crashes_per_table(empty).collect()] == \
+        [(name, 0, 0) for name in TABLE_NAMES]
+    assert [tuple(r) for r in quality.orphan_child_rows(empty).collect()] == \
+        [(name, 0, 0) for name in TABLE_NAMES if name != "crash_units"]
+    assert [r.rows for r in quality.loaded_table_report(empty).collect()] == [0] * 6
