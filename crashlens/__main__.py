@@ -4,6 +4,7 @@
     python -m crashlens report --input_dir DATA --output_dir OUT [--format csv]
     python -m crashlens query NAME --input_dir DATA [--output_dir OUT]
     python -m crashlens stream JOB --landing DIR --table DIR --checkpoint DIR
+    python -m crashlens list
 
 ``report`` writes the eight CSV report folders below ``--output_dir`` and
 prints the rows written per folder. ``query`` runs one function of
@@ -17,6 +18,7 @@ it on a schedule, with the same folders each time. The session comes from
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -34,6 +36,13 @@ STREAM_JOBS = {
 }
 
 
+def available_queries() -> dict:
+    """The public query functions of :mod:`crashlens.jobs`, by name."""
+    return {name: fn for name, fn in sorted(vars(jobs).items())
+            if inspect.isfunction(fn) and fn.__module__ == jobs.__name__
+            and not name.startswith("_")}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crashlens", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("name", help="function name in crashlens.jobs, e.g. speeding_makes")
     one.add_argument("--input_dir", required=True)
     one.add_argument("--output_dir", help="write the result here as Parquet instead of showing it")
+    sub.add_parser("list", help="list the queries and stream jobs with what each computes")
     stream = sub.add_parser("stream", help="update an incremental result from newly arrived files")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
     stream.add_argument("--landing", required=True, help="folder where table files arrive")
@@ -56,6 +66,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, job in available_queries().items():
+            print(f"{name:42s} {(job.__doc__ or '').strip().splitlines()[0]}")
+        for name, update in sorted(STREAM_JOBS.items()):
+            print(f"stream {name:35s} {(update.__doc__ or '').strip().splitlines()[0]}")
+        return 0
     spark = SparkSession.builder.appName("crashlens").getOrCreate()
     if args.command == "report":
         counts = run_report_job(spark, args.input_dir, args.output_dir, args.format)
@@ -64,8 +80,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "stream":
         STREAM_JOBS[args.job](spark, args.landing, args.table, args.checkpoint)
         return 0
-    job = getattr(jobs, args.name, None)
-    if job is None or args.name.startswith("_"):
+    job = available_queries().get(args.name)
+    if job is None:
         print(f"unknown query {args.name!r}", file=sys.stderr)
         return 2
     result = job(spark, args.input_dir)
