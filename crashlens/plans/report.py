@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,17 @@ REPORTS: dict[str, Callable[[CrashTables], DataFrame]] = {
     "top5VehicleMakeIds-q8": lambda t: analyses.speeding_makes(t.units, t.persons, t.charges),
 }
 
+# Columns the eight reports read, per table (used when the inputs are persisted).
+REPORT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "units": ("crash_id", "unit_nbr", "veh_body_styl_id", "veh_make_id", "tot_injry_cnt", "death_cnt",
+              "contrib_factr_1_id", "contrib_factr_2_id", "fin_resp_type_id",
+              "veh_dmag_scl_1_id", "veh_dmag_scl_2_id", "veh_color_id", "veh_lic_state_id"),
+    "persons": ("crash_id", "unit_nbr", "prsn_injry_sev_id", "prsn_gndr_id", "drvr_lic_state_id",
+                "prsn_ethnicity_id", "drvr_zip", "prsn_type_id", "drvr_lic_type_id",
+                "drvr_lic_cls_id"),
+}
+
+
 def cleaned_tables(spark: SparkSession, input_location: str, fmt: str = "parquet") -> CrashTables:
     """The six tables with units and persons cleaned; nothing else changes."""
     raw = load_crash_tables(spark, input_location, fmt)
@@ -42,6 +54,28 @@ def cleaned_tables(spark: SparkSession, input_location: str, fmt: str = "parquet
                        raw.damages, raw.endorsements, raw.restrictions)
 
 
+def persisted_report_inputs(tables: CrashTables) -> CrashTables:
+    """Units and persons cut to the report columns, and charges, persisted (memory, then disk).
+
+    The eight reports read units seven times and persons five times; with
+    the inputs persisted, each is decoded from the files once. Lost blocks
+    are recomputed from the files. Release them with :func:`release`.
+    """
+    def keep(df: DataFrame, columns) -> DataFrame:
+        return df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+    return CrashTables(keep(tables.units, REPORT_COLUMNS["units"]),
+                       keep(tables.persons, REPORT_COLUMNS["persons"]),
+                       tables.charges.persist(StorageLevel.MEMORY_AND_DISK),
+                       tables.damages, tables.endorsements, tables.restrictions)
+
+
+def release(tables: CrashTables) -> None:
+    """Drop any persisted blocks of the tables."""
+    for df in tables.by_name().values():
+        df.unpersist()
+
+
 def report_path(output_folder: str, report: str) -> str:
     return f"{output_folder.rstrip('/')}/{report}"
 
@@ -86,14 +120,23 @@ def report_row_counts(spark: SparkSession, output_folder: str, tables: CrashTabl
 
 
 def run_report_job(spark: SparkSession, input_location: str, output_folder: str,
-                   fmt: str = "parquet", parallel: int = 4) -> DataFrame:
+                   fmt: str = "parquet", parallel: int = 4,
+                   persist_inputs: bool = False) -> DataFrame:
     """Run the whole job and return the data rows written per report folder.
 
-    The returned counts are read back from the written files, so they
-    describe what a reader of the folders will find.
+    With ``persist_inputs`` the columns the reports read are persisted for
+    the run and released afterwards (see :func:`persisted_report_inputs`);
+    worth it when executors have room for them, since the reports read the
+    same tables many times. The returned counts are read back from the
+    written files, so they describe what a reader of the folders will find.
     """
     tables = cleaned_tables(spark, input_location, fmt)
-    write_reports(tables, output_folder, parallel=parallel)
+    inputs = persisted_report_inputs(tables) if persist_inputs else tables
+    try:
+        write_reports(inputs, output_folder, parallel=parallel)
+    finally:
+        if persist_inputs:
+            release(inputs)
     return report_row_counts(spark, output_folder, tables)
 
 

@@ -102,3 +102,15 @@ def test_report_job_reads_csv_tables_like_parquet(spark, scratch):
         assert rows_of(report.read_report(spark, os.path.join(scratch, "from-csv"), name, csv_tables)) \
             == rows_of(report.read_report(spark, os.path.join(scratch, "from-parquet"), name,
                                           parquet_tables))
+
+
+def test_persisted_inputs_give_the_same_reports(spark, scratch):
+    path = data_dir("odd")
+    plain = report.run_report_job(spark, path, os.path.join(scratch, "plain"))
+    cached = report.run_report_job(spark, path, os.path.join(scratch, "cached"), persist_inputs=True)
+    assert rows_of(plain) == rows_of(cached)
+    tables = report.cleaned_tables(spark, path)
+    for name in report.REPORTS:
+        assert rows_of(report.read_report(spark, os.path.join(scratch, "cached"), name, tables)) \
+            == rows_of(report.read_report(spark, os.path.join(scratch, "plain"), name, tables))
+    assert not [rdd for rdd in spark.sparkContext._jsc.getPersistentRDDs().values()]
