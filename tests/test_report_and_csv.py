@@ -114,3 +114,13 @@ def test_persisted_inputs_give_the_same_reports(spark, scratch):
         assert rows_of(report.read_report(spark, os.path.join(scratch, "cached"), name, tables)) \
             == rows_of(report.read_report(spark, os.path.join(scratch, "plain"), name, tables))
     assert not [rdd for rdd in spark.sparkContext._jsc.getPersistentRDDs().values()]
+
+
+def test_jobs_that_write_into_the_work_folder(spark):
+    from conftest import assert_same_as_sql, duck
+    from crashlens.plans import quality
+
+    path = data_dir("sf0.001")
+    con = duck(path)
+    assert_same_as_sql(jobs.crash_report_job(spark, path), con, report.REPORT_ROW_COUNTS_SQL)
+    assert_same_as_sql(jobs.dedup_crash_tables(spark, path), con, quality.DEDUP_CRASH_TABLES_SQL)
