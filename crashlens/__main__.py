@@ -4,12 +4,16 @@
     python -m crashlens report --input_dir DATA --output_dir OUT [--format csv]
     python -m crashlens query NAME --input_dir DATA [--output_dir OUT]
     python -m crashlens stream JOB --landing DIR --table DIR --checkpoint DIR
+    python -m crashlens summary --input_dir DATA --table DIR [--merge]
     python -m crashlens list
 
 ``report`` writes the eight CSV report folders below ``--output_dir`` and
 prints the rows written per folder. ``query`` runs one function of
 :mod:`crashlens.jobs` and shows its result, or writes it as Parquet to
-``--output_dir``. ``stream`` processes the table files that arrived in the
+``--output_dir``. ``summary`` writes the per-crash summary of
+the tables as a new table, or with ``--merge`` merges them into an existing
+one (a crash present in the new tables takes their summary wholly).
+``stream`` processes the table files that arrived in the
 landing folder since its last run, updates its result table, and stops; run
 it on a schedule, with the same folders each time. The session comes from
 ``spark-submit`` or the environment; this module only names the application.
@@ -24,7 +28,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from crashlens import jobs
+from crashlens.plans import summary
 from crashlens.plans.report import run_report_job
+from crashlens.sources.catalog import load_crash_tables
 from crashlens.streaming import incremental
 
 # Stream job name -> the update it runs.
@@ -55,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("name", help="function name in crashlens.jobs, e.g. speeding_makes")
     one.add_argument("--input_dir", required=True)
     one.add_argument("--output_dir", help="write the result here as Parquet instead of showing it")
+    summ = sub.add_parser("summary", help="write, or merge into, the per-crash summary table")
+    summ.add_argument("--input_dir", required=True, help="folder holding the six crash tables")
+    summ.add_argument("--table", required=True, help="the summary table")
+    summ.add_argument("--merge", action="store_true", help="merge into an existing table")
+    summ.add_argument("--buckets", type=int, default=64, help="hash buckets of the table")
     sub.add_parser("list", help="list the queries and stream jobs with what each computes")
     stream = sub.add_parser("stream", help="update an incremental result from newly arrived files")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
@@ -77,6 +88,13 @@ def main(argv: list[str] | None = None) -> int:
         counts = run_report_job(spark, args.input_dir, args.output_dir, args.format)
         counts.show(truncate=False)
         return 0
+    if args.command == "summary":
+        batch = summary.summarise_crashes(load_crash_tables(spark, args.input_dir))
+        if args.merge:
+            summary.merge_summary(spark, args.table, batch, args.buckets)
+        else:
+            summary.write_summary(batch, args.table, args.buckets)
+        return 0
     if args.command == "stream":
         STREAM_JOBS[args.job](spark, args.landing, args.table, args.checkpoint)
         return 0

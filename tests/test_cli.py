@@ -40,3 +40,14 @@ def test_stream_command_updates_its_table(spark, scratch):
             "--checkpoint", ck]
     assert main(args) == 0
     assert rows_of(spark.read.parquet(table)) == rows_of(jobs.male_fatal_crashes(spark, path))
+
+
+def test_summary_command_writes_then_merges(spark, scratch):
+    from crashlens.plans import summary
+
+    path = data_dir("sf0.001")
+    table = os.path.join(scratch, "summary")
+    assert main(["summary", "--input_dir", path, "--table", table, "--buckets", "4"]) == 0
+    assert main(["summary", "--input_dir", path, "--table", table, "--buckets", "4",
+                 "--merge"]) == 0
+    assert rows_of(summary.read_summary(spark, table)) == rows_of(jobs.crash_summary_table(spark, path))
