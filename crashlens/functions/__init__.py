@@ -1,0 +1 @@
+"""Column expressions: cleaning rules for numeric text, label parsing, and predicates."""

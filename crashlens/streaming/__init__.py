@@ -1,0 +1 @@
+"""Structured Streaming versions of crash counts, make totals and unit deduplication."""
