@@ -33,3 +33,15 @@ def approx_age_quartiles(persons: DataFrame) -> DataFrame:
     """Approximate 25th, 50th and 75th percentile of cleaned age per injury severity."""
     return approx_quantiles(persons, "prsn_injry_sev_id", clean_int("prsn_age"),
                             [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+
+
+# The exact top twenty, ties by ZIP ascending. The query returns exactly this while
+# the frequent-items sketch tracks every distinct ZIP (up to 100,000 of them); beyond
+# that only near-ties at the twentieth place can differ.
+APPROX_TOP_DRIVER_ZIPS_SQL = """
+SELECT drvr_zip, CAST(count(*) AS DOUBLE) AS est_persons
+FROM crash_persons WHERE drvr_zip IS NOT NULL
+GROUP BY drvr_zip
+ORDER BY est_persons DESC, drvr_zip ASC
+LIMIT 20
+"""

@@ -146,3 +146,13 @@ def test_vin_groups_match_sql(spark, folder):
     path = data_dir(folder)
     assert_same_as_sql(jobs.vin_linked_crash_groups(spark, path), duck(path),
                        VIN_LINKED_CRASH_GROUPS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_zips_are_exact_while_the_sketch_holds_every_zip(spark, folder):
+    from conftest import assert_same_as_sql
+    from crashlens.plans.approximate import APPROX_TOP_DRIVER_ZIPS_SQL
+
+    path = data_dir(folder)
+    assert_same_as_sql(jobs.approx_top_driver_zips(spark, path), duck(path),
+                       APPROX_TOP_DRIVER_ZIPS_SQL)
