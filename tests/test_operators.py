@@ -109,3 +109,12 @@ def test_csv_copies_of_all_tables_load_like_parquet(spark, scratch):
         expected = df.select(*[F.when(F.col(c) != "", F.col(c)) if t == "string" else F.col(c)
                                for c, t in df.dtypes])
         assert rows_of(csv.by_name()[name]) == rows_of(expected)
+
+
+def test_approx_distinct_on_a_million_ids(spark):
+    from crashlens.operators.sketches import approx_distinct
+
+    # Generated ids: one million distinct values, each present three times, in 16 partitions.
+    ids = spark.range(0, 3_000_000, numPartitions=16).select((F.col("id") % 1_000_000).alias("v"))
+    estimate = ids.agg(approx_distinct("v")).collect()[0][0]
+    assert abs(estimate - 1_000_000) <= 0.03 * 1_000_000
