@@ -57,6 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     rep.add_argument("--output_dir", required=True, help="folder receiving the report folders")
     rep.add_argument("--format", default="parquet", choices=["parquet", "csv"],
                      help="file format of the tables (<table>.parquet or <table>.csv)")
+    rep.add_argument("--parallel", type=int, default=4,
+                     help="reports computed and written at the same time")
+    rep.add_argument("--persist_inputs", action="store_true",
+                     help="cache the columns the reports read for the run")
     one = sub.add_parser("query", help="run one query of crashlens.jobs")
     one.add_argument("name", help="function name in crashlens.jobs, e.g. speeding_makes")
     one.add_argument("--input_dir", required=True)
@@ -85,7 +89,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = SparkSession.builder.appName("crashlens").getOrCreate()
     if args.command == "report":
-        counts = run_report_job(spark, args.input_dir, args.output_dir, args.format)
+        counts = run_report_job(spark, args.input_dir, args.output_dir, args.format,
+                                parallel=args.parallel, persist_inputs=args.persist_inputs)
         counts.show(truncate=False)
         return 0
     if args.command == "summary":

@@ -26,6 +26,10 @@ def test_report_command_writes_eight_folders(spark, scratch):
     out = os.path.join(scratch, "reports")
     assert main(["report", "--input_dir", data_dir("sf0.001"), "--output_dir", out]) == 0
     assert sorted(os.listdir(out)) == sorted(REPORTS)
+    again = os.path.join(scratch, "reports-again")
+    assert main(["report", "--input_dir", data_dir("sf0.001"), "--output_dir", again,
+                 "--parallel", "1", "--persist_inputs"]) == 0
+    assert sorted(os.listdir(again)) == sorted(REPORTS)
 
 
 def test_stream_command_updates_its_table(spark, scratch):
