@@ -1,4 +1,4 @@
-"""Command line: run the crash report job, or any single query, on a folder of tables.
+"""Command line: the report job, single queries, the crash summary table and stream updates.
 
     spark-submit --py-files crashlens.zip crashlens/__main__.py report --input_dir DATA --output_dir OUT
     python -m crashlens report --input_dir DATA --output_dir OUT [--format csv]
