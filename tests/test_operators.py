@@ -118,3 +118,11 @@ def test_approx_distinct_on_a_million_ids(spark):
     ids = spark.range(0, 3_000_000, numPartitions=16).select((F.col("id") % 1_000_000).alias("v"))
     estimate = ids.agg(approx_distinct("v")).collect()[0][0]
     assert abs(estimate - 1_000_000) <= 0.03 * 1_000_000
+
+
+def test_number_rows_with_more_partitions_than_rows(spark):
+    rows, df = _made_up(spark, n=30)
+    numbered = number_rows(df, ranking_order("measure", "key"), partitions=200)
+    got = sorted(((r.key, r.measure, r.position) for r in numbered.collect()), key=lambda r: r[2])
+    assert [(k, m) for k, m, _ in got] == _python_order(rows)
+    assert [p for *_, p in got] == list(range(1, len(rows) + 1))
