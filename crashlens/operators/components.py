@@ -1,19 +1,21 @@
-"""Connected components of a bipartite graph, as iterated DataFrame joins.
-
-Nodes are the values of a ``node`` column (for example crashes) and they are
-linked through shared values of a ``link`` column (for example VINs). Every
-node starts labelled with its own id; each round
-
-1. gives every link the smallest label among its nodes (a grouped minimum,
-   partially aggregated, so a link shared by a third of all nodes is
-   collapsed inside each task before it is shuffled),
-2. gives every node the smallest label among its links, and
-3. replaces each label by the label of the node it names (pointer jumping),
-   which shortens long chains in logarithmically many rounds.
-
-Rounds stop when no label changes. Labels are checkpointed to the session's
-checkpoint folder every round, so the plan does not grow with the number of
-rounds and a lost executor recomputes one round, not the whole history.
+"""Connected components of large graphs, as iterated DataFrame joins.
+
+Every node points at a smaller node of its component, at first itself. In
+each round a node looks at what its neighbours' pointers point at and
+
+1. moves its own pointer to the smallest of those,
+2. passes that value on to the node it pointed at before, and
+3. follows its own pointer one step further (pointer jumping).
+
+The second step is what keeps the number of rounds logarithmic also for
+chains in an unlucky order. Pointers only ever move to smaller nodes, so the
+rounds end by themselves, for a graph of any shape.
+
+Pointers are written to the session's shared folder every round, so the plan
+does not grow with the number of rounds and a lost executor recomputes one
+round, not the whole history. Both sides of the joins on a node are then plain
+stored rows, which lets adaptive execution split the rows of a node with very
+many links.
 """
 
 from __future__ import annotations
@@ -21,34 +23,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.session import shared_folder
+from crashlens.session import stored
+
 
+def pair_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Label each node named in ``pairs`` with the smallest node of its component.
 
-def connected_components(edges: DataFrame, node: str, link: str,
-                         max_rounds: int = 100) -> DataFrame:
+    ``pairs`` links ``left`` with ``right``, in either direction, both of one
+    orderable type. Returns ``node`` and ``component``. Pairs with a NULL end
+    are ignored; a node paired with itself is its own component.
+    """
+    a, b = F.col(left), F.col(right)
+    ends = pairs.where(a.isNotNull() & b.isNotNull()).select(a.alias("node"), b.alias("other"))
+    links = stored(ends.unionByName(ends.select(F.col("other").alias("node"),
+                                                F.col("node").alias("other"))).distinct(), "links")
+    pointers = (links.groupBy("node").agg(F.min("other").alias("low"))
+                     .select("node", F.least("node", "low").alias("up")))
+    state = _followed(stored(pointers, "pointers"), None)
+    while True:
+        seen = (links.join(state.select(F.col("node").alias("other"), "top"), "other")
+                     .groupBy("node").agg(F.min("top").alias("seen")))
+        known = state.join(seen, "node")
+        offers = known.select("node", F.least("seen", "top").alias("up")).unionByName(
+            known.select(F.col("up").alias("node"), F.col("seen").alias("up")))
+        pointers = stored(offers.groupBy("node").agg(F.min("up").alias("up")), "pointers")
+        state = _followed(pointers, state)
+        if state.where("moved").limit(1).count() == 0:
+            return state.select("node", F.col("top").alias("component"))
+
+
+def _followed(pointers: DataFrame, before: DataFrame | None) -> DataFrame:
+    """``pointers`` with what each pointer's target points at, and whether that changed."""
+    targets = pointers.select(F.col("node").alias("up"), F.col("up").alias("top"))
+    state = pointers.join(targets, "up").select("node", "up", "top")
+    if before is None:
+        return stored(state.withColumn("moved", F.lit(True)), "components")
+    old = before.select("node", F.col("up").alias("old_up"), F.col("top").alias("old_top"))
+    moved = (F.col("up") != F.col("old_up")) | (F.col("top") != F.col("old_top"))
+    return stored(state.join(old, "node").select("node", "up", "top", moved.alias("moved")),
+                  "components")
+
+
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """Label each node of ``edges`` (node, link pairs) with the smallest node of its component.
 
-    Returns ``node`` and ``component``. ``node`` values must be orderable
-    and not NULL; pairs with a NULL link are ignored.
+    Nodes (for example crashes) are linked through shared values of ``link``
+    (for example VINs). Returns ``node`` and ``component``. ``node`` values
+    must be orderable; pairs with a NULL node or link are ignored.
+
+    A link's nodes are all paired with the smallest of them, so a link shared
+    by a third of all nodes adds one pair per node.
     """
-    shared_folder(edges.sparkSession)  # checkpoints below need the shared folder
-    pairs = edges.where(F.col(link).isNotNull() & F.col(node).isNotNull()) \
-                 .select(node, link).distinct().checkpoint()
-    labels = pairs.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        link_min = (pairs.join(labels, node)
-                         .groupBy(link).agg(F.min("component").alias("_via")))
-        spread = (pairs.join(link_min, link)
-                       .groupBy(node).agg(F.min("_via").alias("_spread")))
-        jumped = (spread.join(labels.withColumnRenamed(node, "_spread")
-                                    .withColumnRenamed("component", "_jump"),
-                              "_spread", "left")
-                        .select(node, F.least("_spread", F.coalesce("_jump", "_spread"))
-                                .alias("component")))
-        updated = jumped.checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), node)
-                          .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    held = stored(edges.where(F.col(link).isNotNull() & F.col(node).isNotNull())
+                       .select(F.col(node).alias("_node"), F.col(link).alias("_link"))
+                       .distinct(), "held-links")
+    lowest = stored(held.groupBy("_link").agg(F.min("_node").alias("_lowest")), "lowest-nodes")
+    pairs = held.join(lowest, "_link").select("_node", "_lowest")
+    return pair_components(pairs, "_node", "_lowest").withColumnRenamed("node", node)
