@@ -159,7 +159,6 @@ class Index:
 
 def _finder_of_hits(index):
     """A column function: text and what was found before give what is found by now."""
-    @F.arrow_udf(_FOUND)
     def find(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         windows = index.value
         for texts, before in columns:
@@ -192,7 +191,8 @@ def _finder_of_hits(index):
                 [pa.array(totals), lists(np.concatenate(hits) if hits else [], n_hits, pa.int32()),
                  pa.array(listed, pa.list_(pa.string()))], ["words", "hit", "items"])
 
-    return find
+    # Otherwise a filter on what was found would search all texts a second time.
+    return F.arrow_udf(find, _FOUND).asNondeterministic()
 
 
 def find_benchmark(documents: DataFrame, benchmark: DataFrame, text_col: str = "text",

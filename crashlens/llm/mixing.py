@@ -14,14 +14,13 @@ reached, which needs two passes over summed sizes and no global sort.
 
 from __future__ import annotations
 
-import math
 from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import table
+from crashlens.llm.tables import packed, table, unpacked
 from crashlens.llm.words import NOT_SPACE, word_count
 from crashlens.session import stored
 
@@ -108,12 +107,12 @@ def _path(start: int, sent: list[dict[int, int]], givers: list[set[int]],
     return []
 
 
-def mix_sources(documents: DataFrame, sources: str, keys: Sequence[str], text_col: str = "text",
+def mix_sources(documents: DataFrame, sources: Column, keys: Sequence[str], text_col: str = "text",
                 weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
                 most: int = MOST_REPEATS, seed: int = 0) -> DataFrame:
     """Append to every document how often the mix takes it.
 
-    ``sources`` is an array column with each document's sources; a null source
+    ``sources`` is an array with each document's sources; a null source
     is a source of its own, and no source at all (null or empty) counts as
     the null source. Sources in the order of their code points, null last,
     take the ``weights`` in turn. Appended are ``size`` (words between white
@@ -124,12 +123,11 @@ def mix_sources(documents: DataFrame, sources: str, keys: Sequence[str], text_co
     Existing columns of the four names are replaced.
     """
     names = ["size", "copies", "source_sizes", "source_targets"]
-    kept = [c for c in documents.columns if c not in names]
-    given = F.coalesce(F.col(sources), F.array())
+    given = F.coalesce(sources, F.array())
     pattern = F.array_sort(F.array_distinct(
         F.when(F.size(given) == 0, F.array(F.lit(None).cast("string"))).otherwise(given)))
     measured = documents.select(
-        *[F.col(f"`{c}`") for c in kept],
+        packed(documents, names),
         word_count(NOT_SPACE)(F.col(text_col).cast("string")).alias("size"),
         F.to_json(pattern).alias("_pattern"), pattern.alias("_sources"),
         F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]).alias("_draw"))
@@ -141,9 +139,8 @@ def mix_sources(documents: DataFrame, sources: str, keys: Sequence[str], text_co
     chosen = measured.join(F.broadcast(_with_last_draw(draws, plan)), "_pattern")
     extra = F.when((F.shiftright("_draw", 48) < F.col("_stretch"))
                    | (F.col("_draw") <= F.col("_within")), 1).otherwise(0)
-    return chosen.select(*[F.col(f"`{c}`") for c in kept], "size",
-                         (F.col("_whole") + extra).alias("copies"),
-                         "source_sizes", "source_targets")
+    return unpacked(chosen, "size", (F.col("_whole") + extra).alias("copies"),
+                    "source_sizes", "source_targets")
 
 
 def _plan(spark: SparkSession, summed, weights, budget: float, most: int) -> DataFrame:
@@ -195,16 +192,15 @@ def _with_last_draw(draws: DataFrame, plan: DataFrame) -> DataFrame:
 
 def repeated(mixed: DataFrame) -> DataFrame:
     """One row for each time that the mix takes a document."""
-    times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_time")
-    return mixed.where(F.col("copies") > 0).select("*", times).drop(
-        "_time", "size", "copies", "source_sizes", "source_targets")
+    rows = packed(mixed, ["size", "copies", "source_sizes", "source_targets"])
+    times = F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("time")
+    return unpacked(mixed.select(rows, times))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words of each document that the mix takes, with its source's size and target."""
-    documents = table(spark, folder, "documents").select(
-        "doc_id", "text", F.array("source").alias("sources"))
-    mixed = mix_sources(documents, "sources", ["doc_id"])
+    documents = table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(documents, F.array("source"), ["doc_id"])
     return mixed.select("doc_id", "size", F.col("source_sizes")[0].alias("source_size"),
                         F.col("source_targets")[0].alias("target"),
                         (F.col("size") * F.col("copies")).alias("taken"))

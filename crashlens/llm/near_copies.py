@@ -293,3 +293,13 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copies among all documents, at a similarity of 0.85 or more."""
     return near_copies(table(spark, folder, "documents"), percent=85)
+
+
+def without_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        percent: int = 80) -> DataFrame:
+    """``documents`` with one document of each component: the one with the smallest id."""
+    copies = near_copies(documents, id_col, text_col, percent)
+    removed = stored(copies.where(~F.col("kept")).select(id_col), "removed-copies")
+    if removed.count() <= BROADCAST_IDS:
+        removed = F.broadcast(removed)
+    return documents.join(removed, id_col, "left_anti").select(documents.columns)

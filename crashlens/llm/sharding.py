@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import table
+from crashlens.llm.tables import packed, table, unpacked
 from crashlens.session import stored
 
 SHARD_BYTES = 32 << 20
@@ -84,13 +84,14 @@ def assign_shards(rows: DataFrame, keys: list[str], limit: int = SHARD_BYTES) ->
     if shards == 1 and directory.first()["bits"] == 0:
         return rows.withColumn("shard", F.lit("")).withColumn(
             "shard_bytes", F.lit(directory.first()["shard_bytes"]))
-    placed = _look_up(rows, hashed, directory, shards)
-    if directory.where((F.col("bits") == HASH_BITS) & (F.col("shard_bytes") > limit)).isEmpty():
-        return placed
-    return _deal_repeats(placed, weight, limit)
+    placed = _look_up(rows.select(packed(rows), hashed.alias("hash"), weight.alias("bytes")),
+                      directory, shards)
+    if not directory.where((F.col("bits") == HASH_BITS) & (F.col("shard_bytes") > limit)).isEmpty():
+        placed = _deal_repeats(placed, limit)
+    return unpacked(placed, "shard", "shard_bytes")
 
 
-def _look_up(rows: DataFrame, hashed: Column, directory: DataFrame, shards: int) -> DataFrame:
+def _look_up(rows: DataFrame, directory: DataFrame, shards: int) -> DataFrame:
     """Give each row the shard that its hash starts with."""
     index = max(1, shards.bit_length() - 1)
     # A shard with fewer bits than the index stands under each entry that starts with them.
@@ -99,39 +100,37 @@ def _look_up(rows: DataFrame, hashed: Column, directory: DataFrame, shards: int)
                .withColumn("fill", F.expr("explode(sequence(0L, shiftleft(1L, free) - 1))"))
                .select(F.expr(f"""shiftrightunsigned(shiftleft(prefix, free),
                                                      greatest(bits - {index}, 0)) + fill""")
-                        .alias("_entry"),
-                       F.struct("bits", "prefix", "shard_bytes").alias("_one"))
-               .groupBy("_entry").agg(F.collect_list("_one").alias("_shards")))
+                        .alias("entry"),
+                       F.struct("bits", "prefix", "shard_bytes").alias("one"))
+               .groupBy("entry").agg(F.collect_list("one").alias("shards")))
     if shards <= BROADCAST_SHARDS:
         entries = F.broadcast(entries)
     found = F.expr(
-        f"filter(_shards, s -> shiftrightunsigned(_hash, {HASH_BITS} - s.bits) = s.prefix)[0]")
-    return (rows.withColumn("_hash", hashed)
-                .withColumn("_entry", F.shiftrightunsigned("_hash", HASH_BITS - index))
-                .join(entries, "_entry")
-                .withColumn("_found", found)
-                .withColumn("shard", F.expr("lpad(bin(_found.prefix), _found.bits, '0')"))
-                .withColumn("shard_bytes", F.col("_found.shard_bytes"))
-                .drop("_hash", "_entry", "_shards", "_found"))
+        f"filter(shards, s -> shiftrightunsigned(hash, {HASH_BITS} - s.bits) = s.prefix)[0]")
+    return (rows.withColumn("entry", F.shiftrightunsigned("hash", HASH_BITS - index))
+                .join(entries, "entry")
+                .select("row", "bytes", found.alias("found"))
+                .select("row", "bytes",
+                        F.expr("lpad(bin(found.prefix), found.bits, '0')").alias("shard"),
+                        "found.shard_bytes"))
 
 
-def _deal_repeats(placed: DataFrame, weight: Column, limit: int) -> DataFrame:
+def _deal_repeats(placed: DataFrame, limit: int) -> DataFrame:
     """Number the equal rows of each overfull shard, and cut the numbers into runs that fit."""
     over = (F.length("shard") == HASH_BITS) & (F.col("shard_bytes") > limit)
-    numbered = stored(placed.where(over).withColumn("_bytes", weight)
-                            .withColumn("_id", F.monotonically_increasing_id()), "repeated-rows")
-    numbered = numbered.withColumn("_task", F.shiftright("_id", 33))
-    per_task = numbered.groupBy("shard", "_task").agg(F.count(F.lit(1)).alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("shard").orderBy("_task")) - F.col("_rows")
-    within = F.row_number().over(Window.partitionBy("shard", "_task").orderBy("_id")) - 1
-    room = F.greatest(F.floor(F.lit(limit) / F.greatest("_bytes", F.lit(1))), F.lit(1))
-    rest = F.col("shard_bytes") - F.col("_part") * room * F.col("_bytes")
-    dealt = (numbered.withColumn("_within", within)
-                     .join(per_task.select("shard", "_task", before.alias("_before")),
-                           ["shard", "_task"])
-                     .withColumn("_part", F.floor((F.col("_before") + F.col("_within")) / room))
-                     .withColumn("shard_bytes", F.least(rest, room * F.col("_bytes")))
-                     .withColumn("shard", F.concat("shard", F.lit("-"), F.col("_part"))))
+    numbered = stored(placed.where(over).withColumn("id", F.monotonically_increasing_id()),
+                      "repeated-rows").withColumn("task", F.shiftright("id", 33))
+    per_task = numbered.groupBy("shard", "task").agg(F.count(F.lit(1)).alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("task")) - F.col("rows")
+    within = F.row_number().over(Window.partitionBy("shard", "task").orderBy("id")) - 1
+    room = F.greatest(F.floor(F.lit(limit) / F.greatest("bytes", F.lit(1))), F.lit(1))
+    rest = F.col("shard_bytes") - F.col("part") * room * F.col("bytes")
+    dealt = (numbered.withColumn("within", within)
+                     .join(per_task.select("shard", "task", before.alias("before")),
+                           ["shard", "task"])
+                     .withColumn("part", F.floor((F.col("before") + F.col("within")) / room))
+                     .withColumn("shard_bytes", F.least(rest, room * F.col("bytes")))
+                     .withColumn("shard", F.concat("shard", F.lit("-"), F.col("part"))))
     return placed.where(~over).unionByName(dealt.select(placed.columns))
 
 

@@ -1,10 +1,28 @@
-"""Read the text and vector tables of a data folder."""
+"""Read the text and vector tables of a data folder, and carry their rows along.
+
+Operators that add working columns pack the caller's columns into one struct
+first, so that names can't clash.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def packed(df: DataFrame, without: Collection[str] = ()) -> Column:
+    """All columns of ``df`` but ``without``, as one struct column ``row``."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in without]).alias("row")
+
+
+def unpacked(df: DataFrame, *more: Column | str) -> DataFrame:
+    """The columns inside ``row``, followed by ``more``."""
+    names = df.schema["row"].dataType.names
+    return df.select(*[F.col("row")[c].alias(c) for c in names], *more)

@@ -66,6 +66,7 @@ class Words:
     text: np.ndarray  # index of the word's text, counted from ``first``
     starts: np.ndarray  # first byte of the word within its text
     ends: np.ndarray  # byte after the word within its text
+    heads: np.ndarray  # the first four bytes of the word as a number
     tails: np.ndarray  # the last three bytes of the word as a number
 
     def counts(self) -> np.ndarray:
@@ -134,12 +135,15 @@ def words_of(texts: pa.Array, is_word: np.ndarray) -> Iterator[Words]:
         np.cumsum(_CODES[data] * powers[:len(data)], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
         text = np.searchsorted(edges, starts, side="right") - 1
-        tails = np.zeros(len(ends), np.int64)
+        heads, tails = np.zeros((2, len(ends)), np.int64)
+        for ahead in range(4):
+            at = starts + ahead
+            heads = heads * 256 + np.where(at < ends, data[np.minimum(at, len(data) - 1)], 0)
         for back in (3, 2, 1):
             at = ends - back
             tails = tails * 256 + np.where(at >= starts, data[np.maximum(at, 0)], 0)
         yield Words(first, last - first, hashes, text, starts - edges[text], ends - edges[text],
-                    tails)
+                    heads, tails)
 
 
 def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
