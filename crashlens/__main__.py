@@ -4,7 +4,7 @@
     python -m crashlens report --input_dir DATA --output_dir OUT [--format csv]
     python -m crashlens query NAME --input_dir DATA [--output_dir OUT]
     python -m crashlens stream JOB --landing DIR --table DIR --checkpoint DIR
-    python -m crashlens summary --input_dir DATA --table DIR [--merge]
+    python -m crashlens summary --input_dir DATA --table DIR [--previous OLD]
     python -m crashlens list
 
 ``report`` writes the eight CSV report folders below ``--output_dir`` and
@@ -65,11 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("name", help="function name in crashlens.jobs, e.g. speeding_makes")
     one.add_argument("--input_dir", required=True)
     one.add_argument("--output_dir", help="write the result here as Parquet instead of showing it")
-    summ = sub.add_parser("summary", help="write, or merge into, the per-crash summary table")
+    summ = sub.add_parser("summary", help="write the per-crash summary table")
     summ.add_argument("--input_dir", required=True, help="folder holding the six crash tables")
-    summ.add_argument("--table", required=True, help="the summary table")
-    summ.add_argument("--merge", action="store_true", help="merge into an existing table")
-    summ.add_argument("--buckets", type=int, default=64, help="hash buckets of the table")
+    summ.add_argument("--table", required=True, help="the summary table to write")
+    summ.add_argument("--previous", help="an earlier summary table to merge the new one with")
     sub.add_parser("list", help="list the queries and stream jobs with what each computes")
     stream = sub.add_parser("stream", help="update an incremental result from newly arrived files")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
@@ -95,10 +94,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "summary":
         batch = summary.summarise_crashes(load_crash_tables(spark, args.input_dir))
-        if args.merge:
-            summary.merge_summary(spark, args.table, batch, args.buckets)
+        if args.previous:
+            summary.merge_summary(spark, args.previous, batch, args.table)
         else:
-            summary.write_summary(batch, args.table, args.buckets)
+            summary.write_summary(batch, args.table)
         return 0
     if args.command == "stream":
         STREAM_JOBS[args.job](spark, args.landing, args.table, args.checkpoint)

@@ -32,9 +32,14 @@ def null_if_sentinel(col: Column | str, marker: str = "NA") -> Column:
 
 
 def exact_decimal(col: Column | str) -> Column:
-    """Trimmed decimal text as an exact decimal, NULL when it is not a number."""
+    """Trimmed decimal text as an exact decimal, NULL when it is not a number.
+
+    Decimals after the tenth are cut off, not rounded.
+    """
     text = trimmed(col)
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast(_EXACT_DECIMAL))
+    # A cast would round what is beyond the last place; cut it off instead.
+    cut = F.regexp_replace(text, "([.][0-9]{10})[0-9]+$", "$1")
+    return F.when(text.rlike(NUMBER_TEXT), cut.try_cast(_EXACT_DECIMAL))
 
 
 def clean_int(col: Column | str) -> Column:

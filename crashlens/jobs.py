@@ -24,7 +24,7 @@ from crashlens.plans import (
 )
 from crashlens.session import work_folder
 from crashlens.sources.catalog import load_crash_tables as _load_all
-from crashlens.sources.catalog import read_table
+from crashlens.sources.catalog import TABLE_NAMES, read_table, stored_columns
 from crashlens.sources.csv import read_csv, write_single_csv
 
 
@@ -337,7 +337,8 @@ def damaged_property_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_crash_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of each of the six tables, loaded under their declared schemas."""
-    return quality.loaded_table_report(_load_all(spark, data_dir))
+    found = {name: len(stored_columns(spark, data_dir, name)) for name in TABLE_NAMES}
+    return quality.loaded_table_report(_load_all(spark, data_dir), found)
 
 
 def clean_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +408,7 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "report-csv")
     write_single_csv(result, folder)
     write_single_csv(result, folder)
-    return read_csv(spark, folder, result.schema)
+    return read_csv(spark, folder, result.schema, multiLine="true")
 
 
 # --- approximate statistics, linkage and models ----------------------------------------

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import stored
+
 
 def ranking_order(measure: str, keys: str | Sequence[str]) -> list[Column]:
     """Measure descending (NULL last), then each key ascending (NULL last)."""
@@ -66,10 +68,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     and the start of each partition comes from a small table of partition
     sizes (one row per partition), which is broadcast back.
 
-    The range partitioning gets an explicit count (``partitions``, by
-    default the session's shuffle partitions), which adaptive execution
-    never coalesces: both readers of the partitioned rows then see the same
-    partition numbers.
+    The range partitioning samples its input, and could cut it differently
+    when run twice. So the partitioned rows are written once, with their row
+    ids, when this is called, and both readers take them from there.
     """
     order = list(order)
     if partitions is None:
@@ -77,6 +78,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     ranged = (df.repartitionByRange(partitions, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_row_id", F.monotonically_increasing_id()))
+    ranged = stored(ranged, "ranked-rows")
     part = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
     local = F.col("_row_id").bitwiseAND((1 << _LOCAL_BITS) - 1)
     ranged = ranged.withColumn("_part", part).withColumn("_local", local)

@@ -11,8 +11,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.ranking import keep_values_in, top_k
-
 
 def hll_log_k(relative_error: float) -> int:
     """Register-count exponent of an HLL sketch whose standard error is ``relative_error``."""
@@ -32,28 +30,6 @@ def approx_distinct(col: str, relative_error: float = 0.01) -> Column:
     return F.hll_sketch_estimate(sketch).cast("double")
 
 
-def heavy_hitters(df: DataFrame, col: str, k: int, name: str = "estimate",
-                  candidates: int | None = None, tracked: int = 100_000) -> DataFrame:
-    """The ``k`` most frequent non-NULL values of ``col`` with their counts.
-
-    A frequent-items sketch (``approx_top_k``, merged across tasks) proposes
-    ``candidates`` values, five times ``k`` by default. The candidate list
-    is bounded by that number, so it is broadcast to a semi join that counts
-    the candidates exactly in a second scan; the ``k`` best of those are
-    returned. Counts are therefore exact, and only a value the sketch failed
-    to propose could be missing, which needs a value whose frequency is
-    close to the k-th one and below the sketch's error.
-    """
-    candidates = candidates or 5 * k
-    present = df.where(F.col(col).isNotNull())
-    sketch = present.agg(F.call_function("approx_top_k", F.col(col), F.lit(candidates),
-                                         F.lit(tracked)).alias("_top"))
-    proposed = sketch.select(F.explode("_top").alias("_t")).select(F.col("_t.item").alias(col))
-    counted = (keep_values_in(present, col, proposed)
-               .groupBy(col).agg(F.count(F.lit(1)).cast("double").alias(name)))
-    return top_k(counted, name, col, k)
-
-
 def approx_quantiles(df: DataFrame, group: str, value: Column, probabilities: list[float],
                      names: list[str], accuracy: int = 10_000) -> DataFrame:
     """Per group, approximate quantiles of ``value`` (NULL values ignored).

@@ -1,7 +1,8 @@
 """Approximate crash statistics: distinct crashes, busiest driver ZIPs, age quartiles.
 
-These trade a bounded error for not shuffling every distinct key: each task
-builds a fixed-size sketch and only the sketches move.
+Distinct crashes and quartiles trade a bounded error for not shuffling every
+key: each task builds a fixed-size sketch and only the sketches move. ZIPs are
+few enough to count exactly.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.cleaning import clean_int
-from crashlens.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from crashlens.operators.ranking import top_k
+from crashlens.operators.sketches import approx_distinct, approx_quantiles
 from crashlens.sources.catalog import CrashTables
 
 
@@ -25,8 +27,15 @@ def approx_distinct_crashes(tables: CrashTables, relative_error: float = 0.01) -
 
 
 def approx_top_driver_zips(persons: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` driver ZIPs with the most person rows, with their person counts."""
-    return heavy_hitters(persons, "drvr_zip", k, "est_persons")
+    """The ``k`` driver ZIPs with the most person rows, with their exact person counts.
+
+    Rows are counted inside each task first, so at most one row per ZIP and
+    task is shuffled. A sketch could miss every true top ZIP where very many
+    ZIPs are almost equally common.
+    """
+    counted = (persons.where(F.col("drvr_zip").isNotNull()).groupBy("drvr_zip")
+                      .agg(F.count(F.lit(1)).cast("double").alias("est_persons")))
+    return top_k(counted, "est_persons", "drvr_zip", k)
 
 
 def approx_age_quartiles(persons: DataFrame) -> DataFrame:
@@ -35,9 +44,7 @@ def approx_age_quartiles(persons: DataFrame) -> DataFrame:
                             [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
-# The exact top twenty, ties by ZIP ascending. The query returns exactly this while
-# the frequent-items sketch tracks every distinct ZIP (up to 100,000 of them); beyond
-# that only near-ties at the twentieth place can differ.
+# The exact top twenty, ties by ZIP ascending.
 APPROX_TOP_DRIVER_ZIPS_SQL = """
 SELECT drvr_zip, CAST(count(*) AS DOUBLE) AS est_persons
 FROM crash_persons WHERE drvr_zip IS NOT NULL

@@ -113,7 +113,8 @@ def _cleaned_sql(column: str, kind: str) -> str:
     t = f"trim({column}, {_WS_SQL})"
     if kind == "int":
         return (f"(CASE WHEN regexp_full_match({t}, {_NUMBER_SQL}) THEN "
-                f"TRY_CAST(trunc(TRY_CAST({t} AS DECIMAL(38,10))) AS INTEGER) END)")
+                f"TRY_CAST(trunc(TRY_CAST(regexp_replace({t}, '([.][0-9]{{10}})[0-9]+$', '\\1') "
+                "AS DECIMAL(38,10))) AS INTEGER) END)")
     return f"(CASE WHEN regexp_full_match({t}, {_NUMBER_SQL}) THEN TRY_CAST({t} AS FLOAT) END)"
 
 

@@ -47,13 +47,13 @@ _NUMBER_SQL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
 
 
 def _clean_int_sql(c: str) -> str:
-    return (f"(CASE WHEN regexp_full_match(trim({c}, {_WS_SQL}), {_NUMBER_SQL}) "
-            f"THEN TRY_CAST(trunc(TRY_CAST(trim({c}, {_WS_SQL}) AS DECIMAL(38,10))) AS INTEGER) END)")
+    return f"TRY_CAST(trunc({_exact_decimal_sql(c)}) AS INTEGER)"
 
 
 def _exact_decimal_sql(c: str) -> str:
     return (f"(CASE WHEN regexp_full_match(trim({c}, {_WS_SQL}), {_NUMBER_SQL}) "
-            f"THEN TRY_CAST(trim({c}, {_WS_SQL}) AS DECIMAL(38,10)) END)")
+            f"THEN TRY_CAST(regexp_replace(trim({c}, {_WS_SQL}), '([.][0-9]{{10}})[0-9]+$', '\\1') "
+            "AS DECIMAL(38,10)) END)")
 
 
 def _age_band_sql(age: str) -> str:
@@ -496,18 +496,18 @@ def _unit_outcome_by_label(children: DataFrame, label: str, units: DataFrame,
                            outcome, outcome_name: str) -> DataFrame:
     """Distinct crashes per label, and those whose own unit had ``outcome``.
 
-    The unit outcome is reduced to one flag per (crash, unit) before the
-    join, so repeated or corrected unit rows never multiply child rows.
+    Only units with the outcome are shuffled, one row for each (crash, unit),
+    so repeated or corrected unit rows never multiply child rows. A label and
+    crash then have one flag, which leaves nothing to count distinctly.
     """
-    unit_flag = (units.where(F.col("unit_nbr").isNotNull())
-                      .groupBy("crash_id", "unit_nbr")
-                      .agg(F.bool_or(outcome).alias("_hit")))
+    unit_flag = (units.where(F.col("unit_nbr").isNotNull() & outcome)
+                      .select("crash_id", "unit_nbr").distinct().withColumn("_hit", F.lit(True)))
     # Repeated child rows collapse inside each task before the join.
     labelled = children.select(label, "crash_id", "unit_nbr").distinct()
     joined = labelled.join(unit_flag, ["crash_id", "unit_nbr"], "left")
-    hit_crash = F.when(F.col("_hit"), F.col("crash_id"))
-    return joined.groupBy(label).agg(F.count_distinct("crash_id").alias("crashes"),
-                                     F.count_distinct(hit_crash).alias(outcome_name))
+    per_crash = joined.groupBy(label, "crash_id").agg(F.count("_hit").alias("_hits"))
+    return per_crash.groupBy(label).agg(_rows().alias("crashes"),
+                                        F.count_if(F.col("_hits") > 0).alias(outcome_name))
 
 
 def endorsement_fatal_crashes(endorsements: DataFrame, units: DataFrame) -> DataFrame:
@@ -636,15 +636,17 @@ def make_fatal_involvement(units: DataFrame, persons: DataFrame) -> DataFrame:
     """Per vehicle make: units, units in fatal crashes, and their share.
 
     A crash is fatal when it has a killed person or a unit reporting deaths.
-    The fatal crashes are reduced to one row per crash first, so joining them
-    to the units never multiplies unit rows; repeated unit rows count each time.
+    Units are counted per crash and make before the fatal crashes are joined, so
+    a pile-up moves as a few counts. Repeated unit rows count each time.
     """
     fatal = (units.where(F.col("death_cnt") > 0).select("crash_id")
                   .unionAll(persons.where(is_killed()).select("crash_id"))
                   .distinct().withColumn("_fatal", F.lit(True)))
-    flagged = units.select("crash_id", "veh_make_id").join(fatal, "crash_id", "left")
-    return (flagged.groupBy("veh_make_id")
-                   .agg(_rows().alias("units"), F.count("_fatal").alias("fatal_crash_units"))
+    counted = units.groupBy("crash_id", "veh_make_id").agg(_rows().alias("_units"))
+    fatal_units = F.when(F.col("_fatal"), F.col("_units")).otherwise(0)
+    return (counted.join(fatal, "crash_id", "left").groupBy("veh_make_id")
+                   .agg(F.sum("_units").alias("units"),
+                        F.sum(fatal_units).alias("fatal_crash_units"))
                    .withColumn("fatal_share", F.col("fatal_crash_units") / F.col("units")))
 
 

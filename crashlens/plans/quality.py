@@ -22,11 +22,16 @@ def _rows():
     return F.count(F.lit(1))
 
 
-def loaded_table_report(tables: CrashTables) -> DataFrame:
-    """One row per table: its name, rows read and number of columns."""
+def loaded_table_report(tables: CrashTables, columns: dict[str, int] | None = None) -> DataFrame:
+    """One row per table: its name, rows read and number of columns.
+
+    ``columns`` gives the numbers found in the files; without it, those of the
+    declared schema are reported.
+    """
+    columns = columns or {name: len(df.columns) for name, df in tables.by_name().items()}
     parts = [df.agg(_rows().alias("rows"))
                .select(F.lit(name).alias("table"), "rows",
-                       F.lit(len(df.columns)).cast("int").alias("columns"))
+                       F.lit(columns[name]).cast("int").alias("columns"))
              for name, df in tables.by_name().items()]
     return reduce(DataFrame.unionAll, parts)
 
@@ -100,10 +105,13 @@ ORPHAN_CHILD_ROWS_SQL = "\nUNION ALL\n".join(
 def conflicting_unit_versions(units: DataFrame) -> DataFrame:
     """Units (crash, unit number) filed with two or more different contents.
 
-    Exact copies collapse first (inside each task, before any shuffle), so
-    a unit repeated many times costs no more than its distinct versions.
+    A row's contents are compared by their SHA-256 digest. Exact copies collapse
+    first (inside each task, before any shuffle), so a unit repeated many times
+    costs no more than the digests of its distinct versions.
     """
-    versions = units.where(F.col("unit_nbr").isNotNull()).distinct()
+    contents = F.sha2(F.to_json(F.struct(*units.columns)), 256).alias("_digest")
+    versions = (units.where(F.col("unit_nbr").isNotNull())
+                     .select("crash_id", "unit_nbr", contents).distinct())
     return (versions.groupBy("crash_id", "unit_nbr").agg(_rows().alias("versions"))
                     .where(F.col("versions") >= 2))
 

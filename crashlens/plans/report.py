@@ -108,7 +108,7 @@ def read_report(spark: SparkSession, output_folder: str, report: str,
                 tables: CrashTables) -> DataFrame:
     """Read one written report back under the schema of its analysis."""
     schema = REPORTS[report](tables).schema
-    return read_csv(spark, report_path(output_folder, report), schema)
+    return read_csv(spark, report_path(output_folder, report), schema, multiLine="true")
 
 
 def report_row_counts(spark: SparkSession, output_folder: str, tables: CrashTables) -> DataFrame:

@@ -6,10 +6,10 @@ and one aggregation by ``crash_id`` adds them up. Spark aggregates each
 table partially before the single shuffle, so a pile-up crash with many rows
 moves as a handful of partial rows.
 
-The written table is partitioned by a hash bucket of ``crash_id``. Merging a
-later batch rewrites only the buckets that the batch touches: in those
-buckets the crashes of the batch take the batch's summary wholly, the others
-keep theirs. Merging the same batch again gives the same table.
+Merging a later batch writes a new table and leaves the old one as it is: the
+crashes of the batch take the batch's summary wholly, the others keep theirs.
+A merge that fails has changed nothing, and merging the same batch again gives
+the same rows.
 """
 
 from __future__ import annotations
@@ -20,13 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.predicates import is_killed
-from crashlens.session import shared_folder
 from crashlens.sources.catalog import CrashTables
 
 SUMMARY_COLUMNS = ("units", "persons", "charges", "damages", "killed_persons", "injuries", "deaths")
 
-BUCKET_COLUMN = "crash_bucket"
-
 
 def _project(df: DataFrame, **values) -> DataFrame:
     cols = [F.col("crash_id")]
@@ -80,43 +77,24 @@ LEFT JOIN c USING (crash_id) LEFT JOIN d USING (crash_id)
 """
 
 
-def with_bucket(summary: DataFrame, buckets: int) -> DataFrame:
-    """Add the hash bucket of ``crash_id`` that partitions the written table."""
-    return summary.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64("crash_id"), F.lit(buckets)).cast("int"))
-
-
-def write_summary(summary: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write a summary as a new table at ``path``, partitioned into ``buckets`` hash buckets.
-
-    ``path`` must not exist yet; later batches go through :func:`merge_summary`.
-    """
-    (with_bucket(summary, buckets)
-        .repartition(BUCKET_COLUMN)
-        .write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path))
+def write_summary(summary: DataFrame, path: str) -> None:
+    """Write a summary as a new table at ``path``, which must not exist yet."""
+    summary.write.mode("errorifexists").parquet(path)
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """The summary table at ``path``, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    """The summary table at ``path``."""
+    return spark.read.parquet(path)
 
 
-def merge_summary(spark: SparkSession, path: str, batch: DataFrame, buckets: int = 64) -> None:
-    """Merge the summary of a later batch into the table at ``path``, by crash.
+def merge_summary(spark: SparkSession, previous: str, batch: DataFrame, path: str) -> None:
+    """Write the table at ``previous``, updated by the summary of a later batch, to ``path``.
 
-    Only buckets holding a crash of the batch are read and rewritten
-    (dynamic partition overwrite); the other buckets are left as they are.
-    The merged rows are checkpointed into the shared checkpoint folder
-    before the overwrite, so the write never reads files it is replacing,
-    and a lost executor recomputes from the checkpoint, not from the table.
+    One full outer join by crash. ``path`` must not exist yet; point readers to
+    it once this returns.
     """
-    shared_folder(spark)  # the checkpoint below needs the shared folder
-    incoming = with_bucket(batch, buckets)
-    current = spark.read.parquet(path)
-    touched = incoming.select(BUCKET_COLUMN).distinct()
-    kept = (current.join(touched, BUCKET_COLUMN, "left_semi")
-                   .join(incoming.select("crash_id"), "crash_id", "left_anti"))
-    columns = ["crash_id", *SUMMARY_COLUMNS, BUCKET_COLUMN]
-    merged = kept.select(*columns).unionByName(incoming.select(*columns)).checkpoint(eager=True)
-    (merged.repartition(BUCKET_COLUMN)
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET_COLUMN).parquet(path))
+    old = read_summary(spark, previous).select("crash_id", F.struct(*SUMMARY_COLUMNS).alias("_old"))
+    new = batch.select("crash_id", F.struct(*SUMMARY_COLUMNS).alias("_new"))
+    merged = old.join(new, "crash_id", "full_outer").select(
+        "crash_id", F.coalesce("_new", "_old").alias("_row"))
+    write_summary(merged.select("crash_id", "_row.*"), path)

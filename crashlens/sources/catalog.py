@@ -101,6 +101,19 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     return spark.read.schema(schema).options(**options).format(fmt).load(path)
 
 
+def stored_columns(spark: SparkSession, location: str, name: str) -> list[str]:
+    """The columns in a Parquet table's files; an error if a declared one is missing.
+
+    A scan under the declared schema would read a missing or renamed column as
+    NULL without a word.
+    """
+    found = spark.read.parquet(table_path(location, name)).columns
+    missing = [c for c in SCHEMAS[name].names if c not in found]
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(missing)}")
+    return found
+
+
 @dataclass(frozen=True)
 class CrashTables:
     """The six crash tables as lazy DataFrames."""

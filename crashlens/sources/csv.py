@@ -10,6 +10,10 @@ replaces whatever the folder held before. Quotes follow RFC 4180 (a quote
 inside a quoted field is doubled) in both directions, and outer spaces are
 kept, so text written here reads back unchanged. The one exception is the
 empty string: like NULL it is an empty field, and it reads back as NULL.
+
+A text with line breaks needs the option ``multiLine="true"``, which reads each
+file in one task. Reports are read that way. Scans of whole tables are not, so
+that large files stay splittable.
 """
 
 from __future__ import annotations

@@ -199,7 +199,7 @@ def test_plans_have_no_python_or_cartesian_nodes_and_start_no_job(spark):
              jobs.top_state_female(spark, path), jobs.make_casualty_band(spark, path),
              jobs.top_ethnicity_by_style(spark, path), jobs.alcohol_zips(spark, path),
              jobs.severe_no_property(spark, path), jobs.speeding_makes(spark, path),
-             jobs.make_casualty_ranking(spark, path), jobs.crash_worst_severity(spark, path)]
+             jobs.crash_worst_severity(spark, path)]
     assert len(tracker.getJobIdsForGroup()) == before
     for df in built:
         plan = df._jdf.queryExecution().executedPlan().toString()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, duck
 from crashlens import jobs
+from crashlens.operators.components import connected_components
 from crashlens.plans import models
-from crashlens.sources.catalog import TABLE_NAMES, read_table
+from crashlens.sources.catalog import TABLE_NAMES, read_table, stored_columns
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -156,3 +157,19 @@ def test_top_zips_are_exact_while_the_sketch_holds_every_zip(spark, folder):
     path = data_dir(folder)
     assert_same_as_sql(jobs.approx_top_driver_zips(spark, path), duck(path),
                        APPROX_TOP_DRIVER_ZIPS_SQL)
+
+
+def test_components_settle_on_an_unlucky_chain_and_a_common_link(spark):
+    chain = [0, *range(300, 0, -1)]
+    pairs = [(c, f"v{i}") for i, ends in enumerate(zip(chain, chain[1:])) for c in ends]
+    pairs += [(1000 + i, "common") for i in range(5000)]
+    edges = spark.createDataFrame(pairs, "crash_id bigint, vin string")
+    got = connected_components(edges, "crash_id", "vin").groupBy("component").count().collect()
+    assert {tuple(r) for r in got} == {(0, 301), (1000, 5000)}
+
+
+def test_a_renamed_column_is_reported(spark, scratch):
+    units = read_table(spark, data_dir("odd"), "crash_units")
+    units.withColumnRenamed("veh_make_id", "make").write.parquet(scratch + "/crash_units.parquet")
+    with pytest.raises(ValueError, match="veh_make_id"):
+        stored_columns(spark, scratch, "crash_units")

@@ -32,7 +32,7 @@ def expected_is_float(text):
 texts = st.one_of(
     st.none(),
     st.text(alphabet="0123456789+-. \tNAX", max_size=12),
-    st.from_regex(r"\A ?[+-]?[0-9]{1,12}(\.[0-9]{0,4})? ?\Z"),
+    st.from_regex(r"\A ?[+-]?[0-9]{1,12}(\.[0-9]{0,15})? ?\Z"),
 )
 
 

@@ -51,7 +51,7 @@ def test_summary_command_writes_then_merges(spark, scratch):
 
     path = data_dir("sf0.001")
     table = os.path.join(scratch, "summary")
-    assert main(["summary", "--input_dir", path, "--table", table, "--buckets", "4"]) == 0
-    assert main(["summary", "--input_dir", path, "--table", table, "--buckets", "4",
-                 "--merge"]) == 0
+    assert main(["summary", "--input_dir", path, "--table", table + "-1"]) == 0
+    assert main(["summary", "--input_dir", path, "--table", table,
+                 "--previous", table + "-1"]) == 0
     assert rows_of(summary.read_summary(spark, table)) == rows_of(jobs.crash_summary_table(spark, path))

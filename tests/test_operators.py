@@ -16,7 +16,7 @@ from crashlens.operators.ranking import (
     ranking_order,
     top_k,
 )
-from crashlens.operators.sketches import heavy_hitters
+from crashlens.plans.approximate import approx_top_driver_zips
 from crashlens.sources.catalog import TABLE_NAMES, load_crash_tables
 from crashlens.sources.csv import write_single_csv
 
@@ -79,21 +79,22 @@ def test_pair_counts_equal_the_materialised_join(spark):
     assert rows_of(outer) == rows_of(slow_outer)
 
 
-def test_heavy_hitters_on_a_skewed_column(spark):
-    # Made-up ZIPs: one value holds a third of the rows, then a long tail.
-    rnd = random.Random(3)
-    values = ["77000"] * 3000 + [f"{70000 + rnd.randint(0, 2000)}" for _ in range(6000)]
-    values += [None] * 100
-    df = spark.createDataFrame([(v,) for v in values], "zip string").repartition(7)
-    exact = {}
-    for v in values:
-        if v is not None:
-            exact[v] = exact.get(v, 0) + 1
-    twentieth = sorted(exact.values(), reverse=True)[19]
-    got = heavy_hitters(df, "zip", 20, "est").collect()
-    assert len(got) == 20 and got[0].zip == "77000" and got[0].est == 3000
-    for r in got:
-        assert r.est == exact[r.zip] and exact[r.zip] >= 0.99 * twentieth
+def test_busiest_zips_among_very_many(spark):
+    # Made-up ZIPs: twenty stand out barely from 100,000 others.
+    usual = spark.range(100_000).select(F.col("id").cast("string").alias("drvr_zip"))
+    top = spark.range(20).select(F.concat(F.lit("top"), "id").alias("drvr_zip"))
+    persons = usual.crossJoin(spark.range(5)).unionAll(top.crossJoin(spark.range(12))).drop("id")
+    got = approx_top_driver_zips(persons).collect()
+    assert {r.drvr_zip for r in got} == {f"top{i}" for i in range(20)}
+    assert {r.est_persons for r in got} == {12.0}
+
+
+def test_positions_have_no_gaps_with_further_columns(spark):
+    rows = spark.range(200_000).select(
+        F.xxhash64("id").alias("key"), F.concat(F.lit("text "), "id").alias("more"))
+    numbered = number_rows(rows, [F.col("key"), F.col("more")])
+    got = numbered.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(got) == (1, 200_000, 200_000)
 
 
 def test_csv_copies_of_all_tables_load_like_parquet(spark, scratch):

@@ -39,13 +39,13 @@ def test_sink_writes_one_file_replaces_and_round_trips(spark, scratch):
     schema = "a string, b bigint"
     # Made-up labels with a comma, a double space, outer spaces and a quote.
     rows = [("PASSENGER CAR, 4-DOOR", 1), ("x  y", None), (" lead ", 2), (None, 3),
-            ('q"uote', 4)]
+            ('q"uote', 4), ("two\nlines", 5)]
     df = spark.createDataFrame(rows, schema)
     folder = os.path.join(scratch, "out")
     write_single_csv(df, folder)
     write_single_csv(df, folder)
     assert len(_csv_files(folder)) == 1
-    assert rows_of(read_csv(spark, folder, df.schema)) == rows_of(df)
+    assert rows_of(read_csv(spark, folder, df.schema, multiLine="true")) == rows_of(df)
     empty = os.path.join(scratch, "empty")
     write_single_csv(spark.createDataFrame([], schema), empty)
     (name,) = _csv_files(empty)

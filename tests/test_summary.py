@@ -24,14 +24,16 @@ def test_merge_replaces_resubmitted_crashes_and_is_idempotent(spark, scratch):
     tables = load_crash_tables(spark, data_dir("odd"))
     full = rows_of(summary.summarise_crashes(tables))
     table = scratch + "/summary"
-    summary.write_summary(summary.summarise_crashes(_batch(tables, [0, 1, 2])), table, buckets=8)
+    summary.write_summary(summary.summarise_crashes(_batch(tables, [0, 1, 2])), table)
     later = summary.summarise_crashes(_batch(tables, [2, 3]))
-    summary.merge_summary(spark, table, later, buckets=8)
-    merged = summary.read_summary(spark, table)
+    before = rows_of(summary.read_summary(spark, table))
+    summary.merge_summary(spark, table, later, table + "-2")
+    assert rows_of(summary.read_summary(spark, table)) == before
+    merged = summary.read_summary(spark, table + "-2")
     assert merged.count() == merged.select("crash_id").distinct().count()
     assert rows_of(merged) == full
-    summary.merge_summary(spark, table, later, buckets=8)
-    assert rows_of(summary.read_summary(spark, table)) == full
+    summary.merge_summary(spark, table + "-2", later, table + "-3")
+    assert rows_of(summary.read_summary(spark, table + "-3")) == full
 
 
 def test_merge_takes_the_batch_row_wholly(spark, scratch):
@@ -40,7 +42,7 @@ def test_merge_takes_the_batch_row_wholly(spark, scratch):
     first = spark.createDataFrame([(1, 1, 1, 1, 1, 1, 1, 1), (2, 2, 2, 2, 2, 2, 2, 2)], cols)
     later = spark.createDataFrame([(2, 9, 0, 0, 0, 0, 0, 0), (3, 3, 3, 3, 3, 3, 3, 3)], cols)
     table = scratch + "/summary"
-    summary.write_summary(first, table, buckets=4)
-    summary.merge_summary(spark, table, later, buckets=4)
-    assert rows_of(summary.read_summary(spark, table)) == [
+    summary.write_summary(first, table)
+    summary.merge_summary(spark, table, later, table + "-2")
+    assert rows_of(summary.read_summary(spark, table + "-2")) == [
         (1, 1, 1, 1, 1, 1, 1, 1), (2, 9, 0, 0, 0, 0, 0, 0), (3, 3, 3, 3, 3, 3, 3, 3)]
