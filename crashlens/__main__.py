@@ -5,14 +5,19 @@
     python -m crashlens query NAME --input_dir DATA [--output_dir OUT]
     python -m crashlens stream JOB --landing DIR --table DIR --checkpoint DIR
     python -m crashlens summary --input_dir DATA --table DIR [--previous OLD]
+    python -m crashlens import --extract DIR --output_dir OUT
+    python -m crashlens supplement --input_dir DATA --tables_dir NEW --output_dir OUT
     python -m crashlens list
 
 ``report`` writes the eight CSV report folders below ``--output_dir`` and
 prints the rows written per folder. ``query`` runs one function of
 :mod:`crashlens.jobs` and shows its result, or writes it as Parquet to
 ``--output_dir``. ``summary`` writes the per-crash summary of
-the tables as a new table, or with ``--merge`` merges them into an existing
-one (a crash present in the new tables takes their summary wholly).
+the tables as a new table; with ``--previous`` the new table also keeps the
+crashes of an earlier one (a crash in both takes the new summary wholly).
+``import`` turns a delivered extract (six CSV files) into typed Parquet tables.
+``supplement`` applies the later delivery beside the tables, writes the current
+tables to ``--tables_dir`` and the reports on them to ``--output_dir``.
 ``stream`` processes the table files that arrived in the
 landing folder since its last run, updates its result table, and stops; run
 it on a schedule, with the same folders each time. The session comes from
@@ -28,9 +33,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from crashlens import jobs
-from crashlens.plans import summary
+from crashlens.plans import summary, supplements
 from crashlens.plans.report import run_report_job
 from crashlens.sources.catalog import load_crash_tables
+from crashlens.sources.extract import import_extract
 from crashlens.streaming import incremental
 
 # Stream job name -> the update it runs.
@@ -69,6 +75,13 @@ def _parser() -> argparse.ArgumentParser:
     summ.add_argument("--input_dir", required=True, help="folder holding the six crash tables")
     summ.add_argument("--table", required=True, help="the summary table to write")
     summ.add_argument("--previous", help="an earlier summary table to merge the new one with")
+    imp = sub.add_parser("import", help="turn a delivered CSV extract into typed Parquet tables")
+    imp.add_argument("--extract", required=True, help="folder holding the extract's six files")
+    imp.add_argument("--output_dir", required=True, help="new folder receiving the tables")
+    supp = sub.add_parser("supplement", help="apply a later delivery and write the reports anew")
+    supp.add_argument("--input_dir", required=True, help="folder of the crash_ and supp_ tables")
+    supp.add_argument("--tables_dir", required=True, help="new folder receiving the current tables")
+    supp.add_argument("--output_dir", required=True, help="folder receiving the report folders")
     sub.add_parser("list", help="list the queries and stream jobs with what each computes")
     stream = sub.add_parser("stream", help="update an incremental result from newly arrived files")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
@@ -99,6 +112,13 @@ def main(argv: list[str] | None = None) -> int:
         else:
             summary.write_summary(batch, args.table)
         return 0
+    if args.command == "import":
+        import_extract(spark, args.extract, args.output_dir).show(truncate=False)
+        return 0
+    if args.command == "supplement":
+        supplements.supplement_report_job(spark, args.input_dir, args.tables_dir,
+                                          args.output_dir).show(200, truncate=False)
+        return 0
     if args.command == "stream":
         STREAM_JOBS[args.job](spark, args.landing, args.table, args.checkpoint)
         return 0

@@ -19,8 +19,11 @@ from crashlens.plans import (
     models,
     profiles,
     quality,
+    release,
     report,
     summary,
+    supplements,
+    unit_matched,
 )
 from crashlens.session import work_folder
 from crashlens.sources.catalog import load_crash_tables as _load_all
@@ -442,3 +445,51 @@ def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def injury_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a five-level severity classifier outside the holdout; predict each holdout person."""
     return models.injury_severity_model(_persons(spark, data_dir), _units(spark, data_dir))
+
+
+def injury_severity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded and the predicted severity level of every held-out person."""
+    predicted = models.injury_severity_model(_persons(spark, data_dir), _units(spark, data_dir))
+    return (predicted.withColumnRenamed("prsn_injry_sev_id", "severity")
+                     .select("crash_id", "unit_nbr", "prsn_nbr", "severity", "predicted_severity"))
+
+
+# --- by unit, against expectation, for publication ----------------------------------------
+
+
+def unit_matched_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three pairing analyses with persons and charges matched to their own unit."""
+    return unit_matched.unit_matched_report(_units(spark, data_dir), _persons(spark, data_dir),
+                                            _charges(spark, data_dir))
+
+
+def make_expected_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per make beside those expected from its mix of body styles."""
+    return profiles.make_expected_deaths(_units(spark, data_dir))
+
+
+def factor_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of contributing factors: shared crashes, and how far that is above chance."""
+    return profiles.factor_pair_lift(_units(spark, data_dir))
+
+
+def persons_public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write person records without those in small groups as a new table and return it."""
+    return release.release_persons(_persons(spark, data_dir), work_folder(spark, "public-persons"))
+
+
+# --- later deliveries -----------------------------------------------------------------------
+
+
+def supplement_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the supplement to the six tables, write them and the eight reports anew."""
+    return supplements.supplement_report_job(
+        spark, data_dir, work_folder(spark, "current-tables"), work_folder(spark, "reports"))
+
+
+def supplemented_crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the crash summary, then merge the supplement into a new one and return that."""
+    first, merged = work_folder(spark, "crash-summary"), work_folder(spark, "crash-summary")
+    summary.write_summary(summary.summarise_crashes(_load_all(spark, data_dir)), first)
+    supplements.merge_supplement(spark, first, supplements.load_supplement(spark, data_dir), merged)
+    return summary.read_summary(spark, merged)

@@ -1,8 +1,8 @@
 """Counts over many-to-many joins on the crash key, without building the pairs.
 
 Several analyses pair every row of one table with every row of another that
-shares a ``crash_id`` (unit numbers ignored) and then only count the pairs
-per group. Building those pairs costs the product of the row counts of each
+shares a ``crash_id`` (and, where asked, the unit number) and then only count
+the pairs per group. Building those pairs costs the product of the row counts of each
 crash, which explodes for a pile-up crash with many units, persons and
 charges. Here each side is first counted per crash and group value (a
 partial aggregation that also collapses a hot crash before it is shuffled),
@@ -19,7 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CRASH_KEY = "crash_id"
+CRASH_KEY = ("crash_id",)
+UNIT_KEY = ("crash_id", "unit_nbr")
 
 
 @dataclass
@@ -38,13 +39,13 @@ class Side:
     counted: Column | None = None
 
 
-def per_key_counts(side: Side, key: str, weight_name: str) -> DataFrame:
+def per_key_counts(side: Side, key: Sequence[str], weight_name: str) -> DataFrame:
     """Rows of one side counted per key and group value."""
     weight = F.count(F.lit(1)) if side.counted is None else F.count(side.counted)
-    return side.df.groupBy(key, *side.groups).agg(weight.alias(weight_name))
+    return side.df.groupBy(*key, *side.groups).agg(weight.alias(weight_name))
 
 
-def pair_counts(sides: Sequence[Side], name: str, key: str = CRASH_KEY,
+def pair_counts(sides: Sequence[Side], name: str, key: Sequence[str] = CRASH_KEY,
                 keep_unmatched_first: bool = False) -> DataFrame:
     """Count the row combinations of ``sides`` that share ``key``, per group.
 
@@ -52,13 +53,14 @@ def pair_counts(sides: Sequence[Side], name: str, key: str = CRASH_KEY,
     With ``keep_unmatched_first``, key values of the first side that no other
     side has still form groups (their other group columns are NULL) with a
     count of 0, like a right outer join counting a column of the other side.
+    A NULL in any key column pairs with nothing.
     """
     if len(sides) < 2:
         raise ValueError("need at least two sides")
     weights = [f"_w{i}" for i in range(len(sides))]
     counted = [per_key_counts(s, key, w) for s, w in zip(sides, weights)]
     how = "left" if keep_unmatched_first else "inner"
-    joined = reduce(lambda acc, df: acc.join(df, key, how), counted)
+    joined = reduce(lambda acc, df: acc.join(df, list(key), how), counted)
     product = reduce(lambda a, b: a * b, (F.col(w) for w in weights))
     groups = [g for s in sides for g in s.groups]
     return joined.groupBy(*groups).agg(F.coalesce(F.sum(product), F.lit(0)).alias(name))

@@ -6,7 +6,8 @@ starts a Spark job. Matching is case-sensitive and untrimmed, text such as
 ``NA`` is an ordinary value, and repeated rows are never removed.
 
 Joins pair rows on ``crash_id`` alone, ignoring unit and person numbers, so a
-crash with u units and p persons contributes u x p pairs. Those counts are
+crash with u units and p persons contributes u x p pairs. Where a ``key`` can be
+given, ``UNIT_KEY`` pairs rows of the same unit only. Those counts are
 computed from per-crash counts (:mod:`crashlens.operators.crash_pairs`), so a
 pile-up crash never materialises its pairs.
 
@@ -16,6 +17,8 @@ after the tables, written with plain joins, and serves as an independent check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from crashlens.functions.predicates import (
     is_killed,
     is_licensed_driver,
 )
-from crashlens.operators.crash_pairs import Side, pair_counts
+from crashlens.operators.crash_pairs import CRASH_KEY, Side, pair_counts
 from crashlens.operators.ranking import (
     best_per_group,
     keep_values_in,
@@ -146,7 +149,8 @@ FROM ({MAKE_CASUALTY_TOTALS_SQL})
 # --- ethnicity per body style ---------------------------------------------------------
 
 
-def style_ethnicity_pair_counts(units: DataFrame, persons: DataFrame) -> DataFrame:
+def style_ethnicity_pair_counts(units: DataFrame, persons: DataFrame,
+                                key: Sequence[str] = CRASH_KEY) -> DataFrame:
     """Unit-person pairs of the same crash per body style and ethnicity.
 
     Every unit pairs with every person of its crash. A unit whose crash has
@@ -156,6 +160,7 @@ def style_ethnicity_pair_counts(units: DataFrame, persons: DataFrame) -> DataFra
     return pair_counts(
         [Side(units, ["veh_body_styl_id"]), Side(persons, ["prsn_ethnicity_id"])],
         "crashes",
+        key,
         keep_unmatched_first=True,
     )
 
@@ -167,13 +172,14 @@ GROUP BY u.veh_body_styl_id, p.prsn_ethnicity_id
 """
 
 
-def top_ethnicity_by_style(units: DataFrame, persons: DataFrame) -> DataFrame:
+def top_ethnicity_by_style(units: DataFrame, persons: DataFrame,
+                           key: Sequence[str] = CRASH_KEY) -> DataFrame:
     """For each body style, every ethnicity with the style's highest pair count.
 
     Ties all stay. Rows come ordered by count, highest first; equal counts
     are ordered by style and then ethnicity, NULL last.
     """
-    best = best_per_group(style_ethnicity_pair_counts(units, persons), "veh_body_styl_id",
+    best = best_per_group(style_ethnicity_pair_counts(units, persons, key), "veh_body_styl_id",
                           "crashes")
     return (best.orderBy(*ranking_order("crashes", ["veh_body_styl_id", "prsn_ethnicity_id"]))
                 .select("veh_body_styl_id", "prsn_ethnicity_id", "crashes"))
@@ -209,8 +215,9 @@ FROM crash_units WHERE {_ALCOHOL_UNIT_FILTER}
 """
 
 
-def alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` driver ZIPs with the most (alcohol unit, person) pairs of the same crash.
+def alcohol_zip_counts(units: DataFrame, persons: DataFrame, k: int = 5,
+                       key: Sequence[str] = CRASH_KEY) -> DataFrame:
+    """The ``k`` driver ZIPs with the most (alcohol unit, person) pairs, with their pairs.
 
     Persons without a ZIP are left out; the third contributing factor is not read.
     """
@@ -218,8 +225,14 @@ def alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
         [Side(alcohol_units(units)),
          Side(persons.where(F.col("drvr_zip").isNotNull()), ["drvr_zip"])],
         "pairs",
+        key,
     )
-    return top_k(pairs, "pairs", "drvr_zip", k).select("drvr_zip")
+    return top_k(pairs, "pairs", "drvr_zip", k)
+
+
+def alcohol_zips(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` driver ZIPs with the most (alcohol unit, person) pairs of the same crash."""
+    return alcohol_zip_counts(units, persons, k).select("drvr_zip")
 
 
 ALCOHOL_ZIPS_SQL = f"""
@@ -329,11 +342,13 @@ ORDER BY units DESC, veh_color_id ASC NULLS LAST LIMIT 10
 """
 
 
-def plate_state_offence_counts(units: DataFrame, charges: DataFrame) -> DataFrame:
+def plate_state_offence_counts(units: DataFrame, charges: DataFrame,
+                               key: Sequence[str] = CRASH_KEY) -> DataFrame:
     """Non-NULL charges paired with units of the same crash, per plate state."""
     return pair_counts(
         [Side(units, ["veh_lic_state_id"]), Side(charges, counted=F.col("charge"))],
         "offences",
+        key,
     )
 
 
@@ -344,9 +359,10 @@ GROUP BY u.veh_lic_state_id
 """
 
 
-def top_offence_states(units: DataFrame, charges: DataFrame, k: int = 25) -> DataFrame:
+def top_offence_states(units: DataFrame, charges: DataFrame, k: int = 25,
+                       key: Sequence[str] = CRASH_KEY) -> DataFrame:
     """The ``k`` plate states with the most charges over crash-level unit and charge pairs."""
-    return top_k(plate_state_offence_counts(units, charges), "offences", "veh_lic_state_id", k)
+    return top_k(plate_state_offence_counts(units, charges, key), "offences", "veh_lic_state_id", k)
 
 
 TOP_OFFENCE_STATES_SQL = f"""
@@ -386,10 +402,12 @@ FROM crash_persons WHERE {_LICENSED_DRIVER_FILTER}
 
 
 def units_in_top_colours_and_states(units: DataFrame, charges: DataFrame,
-                                    n_colours: int = 10, n_states: int = 25) -> DataFrame:
+                                    n_colours: int = 10, n_states: int = 25,
+                                    key: Sequence[str] = CRASH_KEY) -> DataFrame:
     """Units with a top colour and a top offence plate state, by plain equality."""
     kept = keep_values_in(units, "veh_color_id", top_colours(units, n_colours))
-    kept = keep_values_in(kept, "veh_lic_state_id", top_offence_states(units, charges, n_states))
+    states = top_offence_states(units, charges, n_states, key)
+    kept = keep_values_in(kept, "veh_lic_state_id", states)
     return kept.select("crash_id", "unit_nbr", "veh_color_id", "veh_lic_state_id", "veh_make_id")
 
 
@@ -402,17 +420,19 @@ WHERE veh_color_id IN (SELECT veh_color_id FROM ({TOP_COLOURS_SQL}))
 
 
 def speeding_makes(units: DataFrame, persons: DataFrame, charges: DataFrame,
-                   k: int = 5) -> DataFrame:
+                   k: int = 5, key: Sequence[str] = CRASH_KEY) -> DataFrame:
     """The ``k`` makes with the most (unit, licensed driver, speeding charge) triples.
 
     Units are limited to the top colours and top offence plate states; the
-    three sets are paired on the crash alone.
+    three sets are paired on the crash alone unless ``key`` says more. The few
+    speeding charges are joined first.
     """
     triples = pair_counts(
-        [Side(units_in_top_colours_and_states(units, charges), ["veh_make_id"]),
+        [Side(speeding_charges(charges)),
          Side(licensed_drivers(persons)),
-         Side(speeding_charges(charges))],
+         Side(units_in_top_colours_and_states(units, charges, key=key), ["veh_make_id"])],
         "speeding_offences",
+        key,
     )
     return top_k(triples, "speeding_offences", "veh_make_id", k)
 

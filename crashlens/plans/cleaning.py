@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions.cleaning import clean_float, clean_int
+from crashlens.functions.cleaning import clean_float, clean_int, null_if_sentinel
 from crashlens.sources.catalog import NUMERIC_TEXT_COLUMNS, SCHEMAS
 
 _RULES = {"int": clean_int, "float": clean_float}
@@ -46,7 +46,7 @@ def _audit_table(df: DataFrame, table: str, columns: dict[str, str]) -> DataFram
             F.count_if(raw.isNull()).alias(f"_null{i}"),
             F.count_if(raw == "NA").alias(f"_na{i}"),
             F.count_if(cleaned.isNotNull()).alias(f"_parsed{i}"),
-            F.count_if(raw.isNotNull() & (raw != "NA") & cleaned.isNull()).alias(f"_rejected{i}"),
+            F.count_if(null_if_sentinel(raw).isNotNull() & cleaned.isNull()).alias(f"_rejected{i}"),
         ]
     per_column = F.array(*[
         F.struct(F.lit(table).alias("table"), F.lit(column).alias("column"),

@@ -46,7 +46,7 @@ _WS_SQL = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 _NUMBER_SQL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
 
 
-def _clean_int_sql(c: str) -> str:
+def clean_int_sql(c: str) -> str:
     return f"TRY_CAST(trunc({_exact_decimal_sql(c)}) AS INTEGER)"
 
 
@@ -56,7 +56,7 @@ def _exact_decimal_sql(c: str) -> str:
             "AS DECIMAL(38,10)) END)")
 
 
-def _age_band_sql(age: str) -> str:
+def age_band_sql(age: str) -> str:
     return f"""(CASE WHEN {age} <= 14 THEN '<15' WHEN {age} <= 20 THEN '15-20'
        WHEN {age} <= 24 THEN '21-24' WHEN {age} <= 34 THEN '25-34' WHEN {age} <= 44 THEN '35-44'
        WHEN {age} <= 54 THEN '45-54' WHEN {age} <= 64 THEN '55-64' WHEN {age} >= 65 THEN '65+' END)"""
@@ -283,7 +283,7 @@ def severity_by_age_band(persons: DataFrame) -> DataFrame:
 
 
 SEVERITY_BY_AGE_BAND_SQL = f"""
-SELECT {_age_band_sql(_clean_int_sql('prsn_age'))} AS age_band, prsn_injry_sev_id, count(*) AS persons
+SELECT {age_band_sql(clean_int_sql('prsn_age'))} AS age_band, prsn_injry_sev_id, count(*) AS persons
 FROM crash_persons GROUP BY 1, 2
 """
 
@@ -399,7 +399,7 @@ def casualties_by_body_style(units: DataFrame) -> DataFrame:
 
 
 MODEL_YEAR_CASUALTIES_SQL = f"""
-SELECT {_clean_int_sql('veh_mod_year')} AS model_year, count(*) AS units,
+SELECT {clean_int_sql('veh_mod_year')} AS model_year, count(*) AS units,
        CAST(sum(tot_injry_cnt) AS BIGINT) AS injuries, CAST(sum(death_cnt) AS BIGINT) AS deaths
 FROM crash_units GROUP BY 1
 """
@@ -659,3 +659,74 @@ SELECT veh_make_id, count(*) AS units,
          AS fatal_share
 FROM crash_units GROUP BY veh_make_id
 """
+
+
+def make_expected_deaths(units: DataFrame) -> DataFrame:
+    """Deaths per make beside those that its mix of body styles would lead one to expect.
+
+    Each unit with a death count is expected to have the mean of its body style
+    over all makes. ``ratio`` is deaths by expected deaths, NULL when nothing is
+    expected. NULL makes and styles are groups of their own.
+    """
+    counts = (units.where(F.col("death_cnt").isNotNull())
+                   .groupBy("veh_make_id", "veh_body_styl_id")
+                   .agg(_rows().alias("_units"), F.sum("death_cnt").alias("_deaths")))
+    styles = (counts.groupBy(F.col("veh_body_styl_id").alias("_style"))
+                    .agg((F.sum("_deaths") / F.sum("_units")).alias("_mean")))
+    joined = counts.join(styles, F.col("veh_body_styl_id").eqNullSafe(F.col("_style")))
+    return (joined.groupBy("veh_make_id")
+                  .agg(F.sum("_units").alias("units"), F.sum("_deaths").alias("deaths"),
+                       F.sum(F.col("_units") * F.col("_mean")).alias("expected_deaths"))
+                  .withColumn("ratio", F.try_divide("deaths", "expected_deaths")))
+
+
+MAKE_EXPECTED_DEATHS_SQL = """
+WITH u AS (SELECT veh_make_id, death_cnt,
+                  avg(death_cnt) OVER (PARTITION BY veh_body_styl_id) AS expected
+           FROM crash_units WHERE death_cnt IS NOT NULL)
+SELECT veh_make_id, count(*) AS units, CAST(sum(death_cnt) AS BIGINT) AS deaths,
+       sum(expected) AS expected_deaths, sum(death_cnt) / nullif(sum(expected), 0) AS ratio
+FROM u GROUP BY veh_make_id
+"""
+
+
+def factor_pair_lift(units: DataFrame) -> DataFrame:
+    """How much more often two contributing factors share a crash than by chance.
+
+    A crash has each factor of any of its units once. Crashes with the same set of
+    factors are counted together before the pairs are formed, so the work
+    after the first shuffle grows with the different sets, not with the crashes.
+    """
+    factor = F.explode_outer(F.array_compact(F.array(*FACTOR_COLUMNS))).alias("_factor")
+    sets = (units.select("crash_id", factor).groupBy("crash_id")
+                 .agg(F.array_sort(F.collect_set("_factor")).alias("_set"))
+                 .groupBy("_set").agg(_rows().alias("_crashes")))
+
+    def single(name: str) -> DataFrame:
+        return (sets.select(F.explode("_set").alias(f"factor_{name}"), "_crashes")
+                    .groupBy(f"factor_{name}").agg(F.sum("_crashes").alias(f"_with_{name}")))
+
+    first = sets.select("_set", "_crashes", F.posexplode("_set").alias("_at", "factor_a"))
+    later = F.slice("_set", F.col("_at") + 2, F.size("_set"))
+    pairs = (first.select("factor_a", F.explode(later).alias("factor_b"), "_crashes")
+                  .groupBy("factor_a", "factor_b").agg(F.sum("_crashes").alias("crashes")))
+    everything = sets.agg(F.sum("_crashes")).scalar()
+    by_chance = F.col("_with_a").cast("double") * F.col("_with_b")
+    return (pairs.join(single("a"), "factor_a").join(single("b"), "factor_b")
+                 .select("factor_a", "factor_b", "crashes",
+                         (F.col("crashes").cast("double") * everything / by_chance)
+                         .alias("lift")))
+
+
+FACTOR_PAIR_LIFT_SQL = """
+WITH f AS (SELECT crash_id, contrib_factr_1_id AS factor FROM crash_units
+           UNION SELECT crash_id, contrib_factr_2_id FROM crash_units
+           UNION SELECT crash_id, contrib_factr_p1_id FROM crash_units),
+n AS (SELECT factor, count(*) AS crashes FROM f WHERE factor IS NOT NULL GROUP BY factor),
+pairs AS (SELECT a.factor AS factor_a, b.factor AS factor_b, count(*) AS crashes
+          FROM f a JOIN f b ON a.crash_id = b.crash_id AND a.factor < b.factor GROUP BY 1, 2)
+SELECT factor_a, factor_b, pairs.crashes,
+       CAST(pairs.crashes AS DOUBLE) * (SELECT count(DISTINCT crash_id) FROM crash_units)
+         / (CAST(a.crashes AS DOUBLE) * b.crashes) AS lift
+FROM pairs JOIN n a ON a.factor = factor_a JOIN n b ON b.factor = factor_b
+"""

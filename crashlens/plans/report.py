@@ -141,7 +141,7 @@ def run_report_job(spark: SparkSession, input_location: str, output_folder: str,
 
 
 # The SQL of each report's analysis, in run order.
-_REPORT_SQL = {
+REPORT_SQL = {
     "malesKilled-q1": analyses.MALE_FATAL_CRASHES_SQL,
     "twoWheelersCrashed-q2": analyses.MOTORCYCLE_CRASHES_SQL,
     "accidentProneStateWomen-q3": analyses.TOP_STATE_FEMALE_SQL,
@@ -154,4 +154,4 @@ _REPORT_SQL = {
 
 REPORT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows"
-    for name, sql in _REPORT_SQL.items())
+    for name, sql in REPORT_SQL.items())

@@ -7,7 +7,8 @@ table partially before the single shuffle, so a pile-up crash with many rows
 moves as a handful of partial rows.
 
 Merging a later batch writes a new table and leaves the old one as it is: the
-crashes of the batch take the batch's summary wholly, the others keep theirs.
+crashes of the batch take the batch's summary wholly, withdrawn crashes go, and
+the others keep theirs.
 A merge that fails has changed nothing, and merging the same batch again gives
 the same rows.
 """
@@ -87,14 +88,22 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def merge_summary(spark: SparkSession, previous: str, batch: DataFrame, path: str) -> None:
+def merge_summary(spark: SparkSession, previous: str, batch: DataFrame, path: str,
+                  notices: DataFrame | None = None) -> None:
     """Write the table at ``previous``, updated by the summary of a later batch, to ``path``.
 
-    One full outer join by crash. ``path`` must not exist yet; point readers to
-    it once this returns.
+    ``path`` must not exist yet; point readers to it once this returns.
+    ``notices`` lists crashes (``crash_id``, repeats allowed) that the batch
+    speaks for: one without a row in the batch is withdrawn, and its row goes.
     """
     old = read_summary(spark, previous).select("crash_id", F.struct(*SUMMARY_COLUMNS).alias("_old"))
     new = batch.select("crash_id", F.struct(*SUMMARY_COLUMNS).alias("_new"))
-    merged = old.join(new, "crash_id", "full_outer").select(
+    if notices is None:
+        new = new.withColumn("_listed", F.lit(None).cast("boolean"))
+    else:
+        listed = notices.select("crash_id").distinct().withColumn("_listed", F.lit(True))
+        new = new.join(listed, "crash_id", "full_outer")
+    withdrawn = F.col("_listed").isNotNull() & F.col("_new").isNull()
+    merged = old.join(new, "crash_id", "full_outer").where(~withdrawn).select(
         "crash_id", F.coalesce("_new", "_old").alias("_row"))
     write_summary(merged.select("crash_id", "_row.*"), path)

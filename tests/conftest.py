@@ -49,9 +49,10 @@ def scratch() -> str:
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with one view per crash table of ``folder``."""
+    """DuckDB with one view per crash table of ``folder``, and per table of its supplement."""
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    supplement = [name.replace("crash_", "supp_") for name in TABLE_NAMES]
+    for name in (*TABLE_NAMES, *supplement, "supp_crashes"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     return con
 

@@ -55,3 +55,11 @@ def test_summary_command_writes_then_merges(spark, scratch):
     assert main(["summary", "--input_dir", path, "--table", table,
                  "--previous", table + "-1"]) == 0
     assert rows_of(summary.read_summary(spark, table)) == rows_of(jobs.crash_summary_table(spark, path))
+
+
+def test_supplement_command_writes_tables_and_reports(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "reports")
+    assert main(["supplement", "--input_dir", data_dir("sf0.001"), "--tables_dir", tables,
+                 "--output_dir", out]) == 0
+    assert len(os.listdir(tables)) == 6
+    assert sorted(os.listdir(out)) == sorted(REPORTS)

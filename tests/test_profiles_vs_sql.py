@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_as_sql, data_dir, duck
 from crashlens import jobs
 from crashlens.plans import profiles as p
+from crashlens.plans import release, supplements, unit_matched
 
 CASES = [
     (jobs.motorcycle_helmet_fatality, p.MOTORCYCLE_HELMET_FATALITY_SQL),
@@ -37,6 +38,12 @@ CASES = [
     (jobs.speeding_crash_fatality, p.SPEEDING_CRASH_FATALITY_SQL),
     (jobs.crash_size_severity, p.CRASH_SIZE_SEVERITY_SQL),
     (jobs.make_fatal_involvement, p.MAKE_FATAL_INVOLVEMENT_SQL),
+    (jobs.make_expected_deaths, p.MAKE_EXPECTED_DEATHS_SQL),
+    (jobs.factor_pair_lift, p.FACTOR_PAIR_LIFT_SQL),
+    (jobs.unit_matched_report, unit_matched.UNIT_MATCHED_REPORT_SQL),
+    (jobs.persons_public_release, release.PUBLIC_PERSONS_SQL),
+    (jobs.supplement_report_job, supplements.SUPPLEMENT_REPORT_SQL),
+    (jobs.supplemented_crash_summary, supplements.CURRENT_SUMMARY_SQL),
 ]
 
 
