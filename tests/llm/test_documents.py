@@ -12,7 +12,7 @@ from crashlens.llm.contamination import find_benchmark, is_contaminated
 from crashlens.llm.licences import find_licences
 from crashlens.llm.mixing import mix_sources, repeated, route, source_targets
 from crashlens.llm.near_copies import near_copies, without_near_copies
-from crashlens.llm.passages import repeated_passages, without_passages
+from crashlens.llm.passages import block_links, repeated_passages, without_passages
 from crashlens.llm.sharding import assign_shards
 
 SCHEMA = "doc_id long, text string, size string, node string, row string, hash string"
@@ -164,3 +164,28 @@ def test_licences(spark):
     texts = [*ODD, *cases]
     found = find_licences(frame(spark, texts)).orderBy("doc_id").collect()
     assert [r.licences for r in found] == [[]] * len(ODD) + list(cases.values())
+
+
+def test_similar_blocks_are_linked_among_others_that_share_half_their_shingles(spark):
+    import numpy as np
+
+    # Made-up shingles: 60 groups of 5 variants, all with the same 13 of their 26.
+    draw = np.random.default_rng(5)
+    number = lambda n: draw.integers(1, 1 << 63, n, dtype=np.uint64)
+    template, rows, group = number(13), [], {}
+    for g in range(60):
+        base = np.concatenate([template, number(13)])
+        for _ in range(5):
+            variant = base.copy()
+            variant[-1 - g % 13] = number(1)[0]
+            digest = int(draw.integers(-(1 << 62), 1 << 62))
+            group[digest] = g
+            rows.append((digest, variant.tobytes()))
+    near = spark.createDataFrame(rows, "digest long, shingles binary")
+    links = [tuple(r) for r in block_links(near, 80).collect()]
+    assert all(group[a] == group[b] for a, b in links)
+    component = {d: d for d in group}
+    for _ in range(5):
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert len(set(component.values())) == 60
