@@ -15,6 +15,12 @@ about once in 100,000.
 Within a region, signatures pick out the classes that may be linked, and their
 full shingle sets then decide. A region hands on one link per class, not one
 per pair, and the links of all regions make up the components.
+
+Further values also part some classes that are linked. So where the first ones
+were shared by too many, the classes are compared a second time, block against
+block in separate tasks, and only those that aren't in one component yet. In a
+large group of near-copies these are few; where many groups share most of
+their text, the work grows with the square of their number.
 """
 
 from __future__ import annotations
@@ -114,12 +120,14 @@ def _prefix_keys(orders: int, depth: int):
     return keys
 
 
-def regions(classes: DataFrame, orders: int, largest: int = REGION) -> DataFrame:
+def regions(classes: DataFrame, orders: int,
+            largest: int = REGION) -> tuple[DataFrame, DataFrame | None]:
     """Which classes (``node``, ``signature``) to compare: ``region`` and ``node``.
 
-    No region has more than ``largest`` nodes, none has only one.
+    No region has more than ``largest`` nodes, none has only one. The second
+    result holds the regions that were larger at first, whole, if there are any.
     """
-    found, depth, crowded = None, FIRST_DEPTH, None
+    found, depth, crowded, whole = None, FIRST_DEPTH, None, None
     while True:
         keys = F.posexplode(_prefix_keys(orders, depth)("signature")).alias("turn", "region")
         if crowded is None:
@@ -137,19 +145,54 @@ def regions(classes: DataFrame, orders: int, largest: int = REGION) -> DataFrame
         found = fitting if found is None else found.unionByName(fitting)
         overfull = sizes.where(full)
         if overfull.isEmpty():
-            return found
+            return found, whole
         members = entries.join(overfull, "region")
+        if whole is None:
+            whole = members.select("region", "node")
         if depth == HASHES:  # equal signatures: blocks that all hold the region's first node
             blocks = F.ceil(F.col("size") / (largest // 2))
             part = F.xxhash64("region", F.pmod(F.xxhash64("node"), blocks)).alias("region")
             parts = members.select(part, "node", "head")
-            return (found.unionByName(parts.select("region", "node"))
-                         .unionByName(parts.select("region", F.col("head").alias("node")))
-                         .distinct())
+            heads = parts.select("region", F.col("head").alias("node"))
+            return (found.unionByName(parts.select("region", "node")).unionByName(heads)
+                         .distinct(), whole)
         crowded = members.groupBy("node").agg(F.collect_set("turn").alias("turns"))
         depth = min(2 * depth, HASHES)
 
 
+def open_pairs(whole: DataFrame, components: DataFrame, largest: int = REGION) -> DataFrame:
+    """Regions of at most about ``largest`` nodes for all pairs in different components.
+
+    ``whole`` has the ``region`` and ``node`` of regions of any size. Each is cut
+    into blocks, and every two blocks make a region of the result, except two
+    blocks of the region's largest component. Returns ``region``, ``node`` and
+    ``component``.
+    """
+    known = stored(whole.join(components, "node", "left")
+                        .select("region", "node",
+                                F.coalesce("component", "node").alias("component")),
+                   "crowded-regions")
+    held, most = F.col("held"), F.col("most")
+    blocks = lambda count: F.ceil(count / (largest // 2)).cast("long")
+    sizes = (known.groupBy("region", "component").agg(F.count(F.lit(1)).alias("held"))
+                  .groupBy("region").agg(F.max_by("component", F.struct("held", "component"))
+                                          .alias("main"),
+                                         F.max("held").alias("most"), F.sum("held").alias("held"))
+                  .where(most < held)
+                  .select("region", "main", blocks(most).alias("first"),
+                          blocks(held - most).alias("more")))
+    first, last = F.col("first"), F.col("first") + F.col("more") - 1
+    in_main, spread = F.col("component") == F.col("main"), F.xxhash64("node")
+    block = F.when(in_main, F.pmod(spread, first)).otherwise(first + F.pmod(spread, F.col("more")))
+    partners = F.sequence(F.when(in_main, first).otherwise(F.lit(0).cast("long")), last)
+    return (known.join(sizes, "region")
+                 .select("region", "node", "component", block.alias("block"),
+                         F.explode(partners).alias("partner"))
+                 .select(F.xxhash64("region", F.least("block", "partner"),
+                                    F.greatest("block", "partner")).alias("region"),
+                         "node", "component"))
+
+
 def _joined(linked: np.ndarray) -> np.ndarray:
     """For a symmetric link matrix, the first member of each member's component."""
     labels = np.arange(len(linked))
@@ -168,7 +211,10 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _likely_groups(floor: float):
-    """Per region, the groups of nodes whose signatures agree in ``floor`` of their values."""
+    """Per region, the groups of nodes whose signatures agree in ``floor`` of their values.
+
+    Nodes of one component aren't compared with each other.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, nodes = [], []
         for _, members in groupby(_rows(batches), itemgetter(0)):
@@ -177,7 +223,8 @@ def _likely_groups(floor: float):
             agree = np.zeros((len(data), len(data)), np.uint8)
             for k in range(HASHES):
                 agree += data[:, k, None] == data[:, k]
-            first = _joined(agree >= floor * HASHES)
+            component = np.array([m[3] for m in members])
+            first = _joined((agree >= floor * HASHES) & (component[:, None] != component))
             for label in np.flatnonzero(np.bincount(first) > 1):
                 group = [members[i][1] for i in np.flatnonzero(first == label)]
                 key = int(mix(np.array([hash(tuple(group)) & (2 ** 64 - 1)], np.uint64))
@@ -239,7 +286,7 @@ def shingle_blobs(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                percent: int = 80) -> DataFrame:
+                percent: int = 80, largest: int = REGION) -> DataFrame:
     """The component of near-copies of every document.
 
     Two documents are linked if their sets share at least ``percent`` of the
@@ -249,7 +296,8 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     (the smallest id reachable over links) and ``kept`` (whether that is the
     document's own). Documents without words are linked with nothing, and
     neither are rows without an id, which are kept. Rows with equal ids count
-    as one document. Ids are integers.
+    as one document. Ids are integers. At most about ``largest`` different
+    documents are compared in one task.
     """
     level = percent / 100
     orders = math.ceil(math.log(MISSED) / math.log(1 - level ** FIRST_DEPTH))
@@ -262,21 +310,30 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
                            .groupBy("n", "low", "high")
                            .agg(F.min("node").alias("node"),
                                 F.first("signature").alias("signature")), "classes")
-    near = regions(classes.select("node", "signature"), orders)
-    likely = (near.join(classes.select("node", "signature"), "node")
-                  .select("region", "node", "signature")
-                  .repartition("region").sortWithinPartitions("region")
-                  .mapInArrow(_likely_groups(floor), "region long, node long").distinct())
-    likely = stored(likely, "likely-copies")
-    wanted = likely.select("node").distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    sets = (source.join(wanted, "node", "left_semi")
-                  .select("node", F.arrow_udf(shingle_blobs, "binary")("text").alias("shingles")))
-    links = (likely.join(sets, "node").select("region", "node", "shingles")
-                   .repartition("region").sortWithinPartitions("region", "node")
-                   .mapInArrow(_links(percent), "a long, b long"))
-    components = pair_components(stored(links, "links"), "a", "b")
+
+    def links_in(near: DataFrame) -> DataFrame:
+        likely = (near.join(classes.select("node", "signature"), "node")
+                      .select("region", "node", "signature", "component")
+                      .repartition("region").sortWithinPartitions("region")
+                      .mapInArrow(_likely_groups(floor), "region long, node long").distinct())
+        likely = stored(likely, "likely-copies")
+        wanted = likely.select("node").distinct()
+        if wanted.count() <= BROADCAST_IDS:
+            wanted = F.broadcast(wanted)
+        sets = (source.join(wanted, "node", "left_semi")
+                      .select("node", F.arrow_udf(shingle_blobs, "binary")("text")
+                                       .alias("shingles")))
+        return stored(likely.join(sets, "node").select("region", "node", "shingles")
+                            .repartition("region").sortWithinPartitions("region", "node")
+                            .mapInArrow(_links(percent), "a long, b long"), "links")
+
+    near, whole = regions(classes.select("node", "signature"), orders, largest)
+    links = links_in(near.withColumn("component", F.col("node")))
+    components = pair_components(links, "a", "b")
+    if whole is not None:
+        more = links_in(open_pairs(whole, components, largest))
+        if not more.isEmpty():
+            components = pair_components(links.unionByName(more), "a", "b")
     found = stored(classes.join(components, "node")
                           .select("n", "low", "high", "component")
                           .unionByName(classes.join(components, "node", "left_anti")

@@ -54,6 +54,14 @@ def test_near_copies_match_brute_force(spark):
     assert near_copies(frame(spark, [])).count() == 0
 
 
+def test_near_copies_are_found_among_many_that_share_a_template(spark):
+    # 200 pairs: all share 170 words, each pair 10 more, and its two texts differ at the end.
+    texts = [f"{numbered(0, 170)} {numbered(1000 * (i // 2 + 1), 10)} {numbered(10 ** 6 + 99 * i, 15)}"
+             for i in range(400)]
+    found = near_copies(frame(spark, texts), percent=85, largest=20).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [i - i % 2 for i in range(400)]
+
+
 def test_benchmark_words_match_brute_force(spark):
     items = [(1, numbered(0, 20)), (1, numbered(0, 20)), (2, "two words"), (3, None), (4, "!"),
              (None, numbered(500, 13)), (10, numbered(5, 14))]
