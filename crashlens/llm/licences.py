@@ -1,7 +1,8 @@
 """Recognise licence texts and notices in documents by their sentences.
 
-Each sentence is brought to a plain form (lower case, no punctuation, one way
-of saying "licensed under") and looked up among known licence sentences. The
+Each sentence is brought to a plain form (lower case, no punctuation) and looked
+up among known licence sentences. A notice ("licensed under ...") may have other
+words around it, and SPDX tags name licences by their identifiers. The
 identifiers found, in the order of the text, are matched against ordered rules:
 a rule is a licence and the sequence of sentences that makes it up. Longer
 rules come first, so a full licence text isn't taken for its short notice.
@@ -23,11 +24,15 @@ NOTICE_NAMES = {
     "Apache-2.0": ["apache license version 2.0", "apache license 2.0", "apache 2.0"],
     "BSD-2-Clause": ["bsd 2 clause license", "simplified bsd license"],
     "BSD-3-Clause": ["bsd 3 clause license", "new bsd license"],
-    "GPL-2.0": ["gnu general public license version 2", "gnu gpl version 2", "gplv2"],
-    "GPL-3.0": ["gnu general public license version 3", "gnu gpl version 3", "gplv3"],
+    "GPL-2.0": ["gnu general public license version 2",
+                "gnu general public license version 2.0", "gnu gpl version 2", "gplv2"],
+    "GPL-3.0": ["gnu general public license version 3",
+                "gnu general public license version 3.0", "gnu gpl version 3", "gplv3"],
     "LGPL-2.1": ["gnu lesser general public license version 2.1", "lgplv2.1"],
-    "LGPL-3.0": ["gnu lesser general public license version 3", "lgplv3"],
-    "AGPL-3.0": ["gnu affero general public license version 3", "agplv3"],
+    "LGPL-3.0": ["gnu lesser general public license version 3",
+                "gnu lesser general public license version 3.0", "lgplv3"],
+    "AGPL-3.0": ["gnu affero general public license version 3",
+                "gnu affero general public license version 3.0", "agplv3"],
     "MPL-2.0": ["mozilla public license version 2.0", "mpl 2.0"],
     "ISC": ["isc license"],
     "Unlicense": ["unlicense"],
@@ -73,9 +78,17 @@ TEXT_RULES = [
 ]
 
 _CUES = r"(?i)licen[cs]|copyright|permission|redistribut|apache|mozilla|\bcc\b|creative commons"
-_SUBJECT = r"(this|the) (\w+ ){1,2}(is|are) "
-_GRANT = (r"((dual |double )?licen[cs]ed|released|distributed|available|published|provided)"
-          r" under (the )?(terms of )?(the )?")
+_GRANT = (r"(?:licen[cs]ed under|released under|distributed under|available under|"
+          r"published under|provided under|modify it under|subject to) "
+          r"(?:the )?(?:terms of )?(?:the )?")
+#: Words that may follow a licence's name in a notice.
+_AFTER = r"(?= (?:the|see|or|and|as|which|with|in|for|licen[cs]e|copyright|you)\b|$)"
+_SPDX = "SPDX-License-Identifier"
+#: A line break inside a licence's or its publisher's name, with any comment marks.
+_BROKEN_NAME = (r"\b(the|GNU|Lesser|Affero|General|Public|Mozilla|Free|Software|Apache|MIT|BSD|"
+                r"License,)[ \t]*\r?\n[\s*#/;]*(?=(?:GNU|Lesser|Affero|General|Public|Mozilla|Free|"
+                r"Software|Foundation|Apache|MIT|BSD|Licen[cs]e|Version)\b)")
+_COMMENT_LINE = r"\n[ \t]*(?:#+|//+|\*+)[ \t]+(?=[\p{Ll}(])"
 
 
 def known_sentences() -> dict[str, str]:
@@ -100,10 +113,35 @@ def licence_rules() -> list[tuple[str, list[str]]]:
 def _plain(sentence: Column) -> Column:
     """A sentence's plain form."""
     words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\d)", " "))
-    words = F.regexp_replace(words, " +", " ")
-    granted = F.regexp_replace(words, f"^({_SUBJECT})?{_GRANT}", "under ")
-    return F.regexp_replace(granted, r"^under (.*?)( license| licence)?( or any later version)?$",
-                            "under $1$2")
+    words = F.regexp_replace(F.regexp_replace(words, " +", " "), r"\bv ?(?=\d)", "version ")
+    return F.regexp_replace(words, "(public license) as published by the free software foundation "
+                            r"(?:either )?(version [\d.]+)(?: of the license)?", "$1 $2")
+
+
+def _sentences(text: Column) -> Column:
+    """The sentences of a text, with notices in comments and SPDX tags each in one piece."""
+    for pattern, instead in ((_BROKEN_NAME, "$1 "), (_COMMENT_LINE, "\n"),
+                             (r"(?i)(free\s+software\s+foundation);", "$1,"),
+                             (rf"(?i){_SPDX}:[ \t]*([^\r\n]*)", f"\n\n{_SPDX} $1\n\n")):
+        text = F.regexp_replace(text, pattern, instead)
+    return F.split(text, r"(?<!\bv)[.!?;:]+[)\"']*(?=\s|$)|\n\s*\n"
+                         r"|\n(?=\s*(?:\p{Lu}|[*\-#]|\d+[.)]))")
+
+
+def _identifiers(sentence: Column, known: dict[str, str]) -> Column:
+    """The identifiers that a sentence stands for: several only for an SPDX tag."""
+    names = sorted((k.removeprefix("under ") for k in known if k.startswith("under ")),
+                   key=len, reverse=True)
+    notice = F.regexp_extract(
+        _plain(sentence), rf"(?<!\bnot ){_GRANT}({'|'.join(names).replace('.', '[.]')}){_AFTER}", 1)
+    tags = _map({x.removeprefix("notice:").lower(): x for x in known.values()
+                 if x.startswith("notice:")})
+    tagged = F.transform(F.regexp_extract_all(sentence, F.lit(r"([\w.+\-]+)"), F.lit(1)),
+                         lambda x: F.try_element_at(tags, F.regexp_replace(
+                             F.lower(x), r"(-only|-or-later|\+)$", "")))
+    found = F.try_element_at(_map(known), F.when(notice != "", F.concat(F.lit("under "), notice))
+                                           .otherwise(_plain(sentence)))
+    return F.when(sentence.startswith(_SPDX), tagged).otherwise(F.array(found))
 
 
 def _map(pairs: dict[str, str]) -> Column:
@@ -125,12 +163,11 @@ def find_licences(documents: DataFrame, text_col: str = "text") -> DataFrame:
             if c not in ("licence_sentences", "licences")]
     text = F.col(text_col).cast("string")
     # Only texts with a cue word are split; most sentences of those go right after.
-    split = F.when(text.rlike(_CUES), F.split(
-        text, r"[.!?;:]+[)\"']*(?=\s|$)|\n\s*\n|\n(?=\s*(?:\p{Lu}|[*\-#]|\d+[.)]))"))
+    split = F.when(text.rlike(_CUES), _sentences(text))
     cued = F.filter(F.coalesce(split, F.array()), lambda s: s.rlike(_CUES)
                     | s.rlike("(?i)in compliance with|redistributions"))
-    known = _map(known_sentences())
-    identifiers = F.filter(F.transform(cued, lambda s: F.try_element_at(known, _plain(s))),
+    known = known_sentences()
+    identifiers = F.filter(F.flatten(F.transform(cued, lambda s: _identifiers(s, known))),
                            lambda x: x.isNotNull())
     rules = licence_rules()
     pattern = "|".join(f"<{'><'.join(names)}>".replace(".", "[.]") for _, names in rules)

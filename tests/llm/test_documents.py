@@ -174,6 +174,35 @@ def test_licences(spark):
     assert [r.licences for r in found] == [[]] * len(ODD) + list(cases.values())
 
 
+def test_licence_headers_as_they_stand_in_files(spark):
+    gnu = ("This {0} is free software{1} you can redistribute it and/or modify\nit under the terms of "
+           "the GNU {2}General Public\nLicense as published by the Free Software Foundation{3} either\n"
+           "version {4} of the License, or (at your option) any later version.\n")
+    apache = ('Licensed under the Apache License, Version 2.0 (the "License");\n'
+              "you may not use this file except in compliance with the License.\n"
+              "You may obtain a copy of the License at\n\n"
+              "    http://www.apache.org/licenses/LICENSE-2.0\n")
+    gpl = gnu.format("program", ":", "", ",", 3)
+    cases = {
+        apache: ["Apache-2.0"],
+        "# " + apache.replace("\n", "\n# "): ["Apache-2.0"],
+        gpl: ["GPL-3.0"],
+        "/*\n * " + gpl.replace("\n", "\n * ") + "/": ["GPL-3.0"],
+        gnu.format("program", ";", "", ";", 2): ["GPL-2.0"],
+        gnu.format("library", ";", "Lesser ", ";", 2.1): ["LGPL-2.1"],
+        gnu.format("program", ":", "Affero ", ",", 3): ["AGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n"
+        "License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nimport x": ["GPL-2.0"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT", "Apache-2.0"],
+        "Copyright 2020 X, licensed under the MIT License": ["MIT"],
+        "It is not licensed under the MIT License. Published under MIT supervision.": [],
+    }
+    found = find_licences(frame(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.licences for r in found] == list(cases.values())
+
+
 def test_similar_blocks_are_linked_among_others_that_share_half_their_shingles(spark):
     import numpy as np
 
