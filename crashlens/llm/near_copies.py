@@ -163,7 +163,7 @@ def regions(classes: DataFrame, orders: int,
 def open_pairs(whole: DataFrame, components: DataFrame, largest: int = REGION) -> DataFrame:
     """Regions of at most about ``largest`` nodes for all pairs in different components.
 
-    ``whole`` has the ``region`` and ``node`` of regions of any size. Each is cut
+    ``whole`` has the ``region`` and ``node`` of regions of any size. Larger ones are cut
     into blocks, and every two blocks make a region of the result, except two
     blocks of the region's largest component. Returns ``region``, ``node`` and
     ``component``.
@@ -179,11 +179,13 @@ def open_pairs(whole: DataFrame, components: DataFrame, largest: int = REGION) -
                                           .alias("main"),
                                          F.max("held").alias("most"), F.sum("held").alias("held"))
                   .where(most < held)
-                  .select("region", "main", blocks(most).alias("first"),
-                          blocks(held - most).alias("more")))
+                  .select("region", F.when(held > largest, F.col("main")).alias("main"),
+                          F.when(held > largest, blocks(most)).otherwise(0).alias("first"),
+                          F.when(held > largest, blocks(held - most)).otherwise(1).alias("more")))
     first, last = F.col("first"), F.col("first") + F.col("more") - 1
     in_main, spread = F.col("component") == F.col("main"), F.xxhash64("node")
-    block = F.when(in_main, F.pmod(spread, first)).otherwise(first + F.pmod(spread, F.col("more")))
+    block = F.when(in_main, F.pmod(spread, F.greatest(first, F.lit(1)))).otherwise(
+        first + F.pmod(spread, F.col("more")))
     partners = F.sequence(F.when(in_main, first).otherwise(F.lit(0).cast("long")), last)
     return (known.join(sizes, "region")
                  .select("region", "node", "component", block.alias("block"),

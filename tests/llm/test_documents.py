@@ -203,26 +203,36 @@ def test_licence_headers_as_they_stand_in_files(spark):
     assert [r.licences for r in found] == list(cases.values())
 
 
-def test_similar_blocks_are_linked_among_others_that_share_half_their_shingles(spark):
+def test_similar_blocks_are_linked_among_others_that_share_half_their_words(spark):
     import numpy as np
 
-    # Made-up shingles: 60 groups of 5 variants, all with the same 13 of their 26.
+    # Made-up word hashes: 60 groups of 5 variants, all with the same 15 of their 30 words.
     draw = np.random.default_rng(5)
     number = lambda n: draw.integers(1, 1 << 63, n, dtype=np.uint64)
-    template, rows, group = number(13), [], {}
+    template, rows, group = number(15), [], {}
     for g in range(60):
-        base = np.concatenate([template, number(13)])
+        base = np.concatenate([template, number(15)])
         for _ in range(5):
             variant = base.copy()
-            variant[-1 - g % 13] = number(1)[0]
+            variant[-1 - g % 15] = number(1)[0]
             digest = int(draw.integers(-(1 << 62), 1 << 62))
             group[digest] = g
             rows.append((digest, variant.tobytes()))
-    near = spark.createDataFrame(rows, "digest long, shingles binary")
-    links = [tuple(r) for r in block_links(near, 80).collect()]
-    assert all(group[a] == group[b] for a, b in links)
-    component = {d: d for d in group}
-    for _ in range(5):
-        for a, b in links:
-            component[a] = component[b] = min(component[a], component[b])
-    assert len(set(component.values())) == 60
+    near = spark.createDataFrame(rows, "digest long, words binary")
+    for largest in (1000, 40):
+        links = [tuple(r) for r in block_links(near, 80, largest).collect()]
+        assert all(group[a] == group[b] for a, b in links)
+        component = {d: d for d in group}
+        for _ in range(5):
+            for a, b in links:
+                component[a] = component[b] = min(component[a], component[b])
+        assert len(set(component.values())) == 60
+
+
+def test_passages_with_a_changed_word_are_found(spark):
+    passage = numbered(9000, 60).split()
+    changed = [*passage[:29], "other", *passage[30:]]
+    texts = [f"{numbered(100, 40)} {' '.join(passage)} {numbered(200, 40)}",
+             f"{numbered(300, 40)} {' '.join(changed)} {numbered(400, 40)}"]
+    found = repeated_passages(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.first_id, r.removed) for r in found} == {(0, 0, False), (1, 0, True)}
