@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import table
+from crashlens.llm.tables import packed, table, unpacked
 from crashlens.llm.words import NOT_SPACE, mix, words_of
 from crashlens.operators.components import pair_components
 from crashlens.session import stored
@@ -356,9 +356,22 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each component: the one with the smallest id."""
+    """``documents`` with one document of each component: the one with the smallest id.
+
+    Of rows with the same id and text, one is kept.
+    """
     copies = near_copies(documents, id_col, text_col, percent)
     removed = stored(copies.where(~F.col("kept")).select(id_col), "removed-copies")
     if removed.count() <= BROADCAST_IDS:
         removed = F.broadcast(removed)
-    return documents.join(removed, id_col, "left_anti").select(documents.columns)
+    left = documents.join(removed, id_col, "left_anti").select(documents.columns)
+    several = stored(copies.where(F.col("kept") & F.col(id_col).isNotNull())
+                           .groupBy(id_col).agg(F.count(F.lit(1)).alias("rows"))
+                           .where(F.col("rows") > 1).select(id_col), "repeated-ids")
+    if several.isEmpty():
+        return left
+    once = (left.join(several, id_col, "left_semi").select(documents.columns)
+                .groupBy(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+                .agg(F.first(packed(documents)).alias("row")))
+    return (left.join(several, id_col, "left_anti").select(documents.columns)
+                .unionByName(unpacked(once)))

@@ -54,6 +54,14 @@ def test_near_copies_match_brute_force(spark):
     assert near_copies(frame(spark, [])).count() == 0
 
 
+def test_repeated_rows_are_kept_once(spark):
+    rows = frame(spark, [numbered(0, 30), numbered(500, 30)])
+    unnamed = rows.withColumn("doc_id", F.lit(None).cast("long"))
+    left = without_near_copies(rows.unionByName(rows.limit(1)).unionByName(unnamed))
+    assert left.columns == rows.columns
+    assert sorted(str(r.doc_id) for r in left.collect()) == ["0", "1", "None", "None"]
+
+
 def test_near_copies_are_found_among_many_that_share_a_template(spark):
     # 200 pairs: all share 170 words, each pair 10 more, and its two texts differ at the end.
     texts = [f"{numbered(0, 170)} {numbered(1000 * (i // 2 + 1), 10)} {numbered(10 ** 6 + 99 * i, 15)}"
