@@ -28,7 +28,7 @@ from crashlens.plans import (
 from crashlens.session import work_folder
 from crashlens.sources.catalog import load_crash_tables as _load_all
 from crashlens.sources.catalog import TABLE_NAMES, read_table, stored_columns
-from crashlens.sources.csv import read_csv, write_single_csv
+from crashlens.sources.csv import read_written_csv, write_single_csv
 
 
 def _units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,7 +411,7 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "report-csv")
     write_single_csv(result, folder)
     write_single_csv(result, folder)
-    return read_csv(spark, folder, result.schema, multiLine="true")
+    return read_written_csv(spark, folder, result.schema)
 
 
 # --- approximate statistics, linkage and models ----------------------------------------

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from crashlens.plans import analyses
 from crashlens.plans.cleaning import clean_persons, clean_units
 from crashlens.sources.catalog import CrashTables, load_crash_tables
-from crashlens.sources.csv import read_csv, write_single_csv
+from crashlens.sources.csv import read_written_csv, write_single_csv
 
 # Report folder name and the analysis written into it, in run order.
 REPORTS: dict[str, Callable[[CrashTables], DataFrame]] = {
@@ -108,7 +108,7 @@ def read_report(spark: SparkSession, output_folder: str, report: str,
                 tables: CrashTables) -> DataFrame:
     """Read one written report back under the schema of its analysis."""
     schema = REPORTS[report](tables).schema
-    return read_csv(spark, report_path(output_folder, report), schema, multiLine="true")
+    return read_written_csv(spark, report_path(output_folder, report), schema)
 
 
 def report_row_counts(spark: SparkSession, output_folder: str, tables: CrashTables) -> DataFrame:

@@ -8,12 +8,13 @@ declared type becomes NULL while the rest of its line is kept.
 Writing produces exactly one CSV file with a header line per folder and
 replaces whatever the folder held before. Quotes follow RFC 4180 (a quote
 inside a quoted field is doubled) in both directions, and outer spaces are
-kept, so text written here reads back unchanged. The one exception is the
-empty string: like NULL it is an empty field, and it reads back as NULL.
+kept. An empty text is written as two quotes and NULL as nothing, and
+:func:`read_written_csv` tells them apart, so what was written reads back unchanged.
 
 A text with line breaks needs the option ``multiLine="true"``, which reads each
 file in one task. Reports are read that way. Scans of whole tables are not, so
-that large files stay splittable.
+that large files stay splittable; :mod:`crashlens.sources.csv_records` reads
+large files with such texts.
 """
 
 from __future__ import annotations
@@ -52,6 +53,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
     return spark.read.schema(schema).options(**merged).csv(path)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_single_csv` wrote, with empty texts and NULLs as they were.
+
+    The reader takes ``nullValue`` for quoted fields too, so NULL gets a marker
+    that no text holds.
+    """
+    return read_csv(spark, path, schema, multiLine="true", nullValue="\x00")
+
+
 def write_single_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write ``df`` as one CSV file with a header into ``path``, replacing it.
 

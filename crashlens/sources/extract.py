@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crashlens.plans.cleaning import clean_numeric
 from crashlens.sources.catalog import NUMERIC_TEXT_COLUMNS, SCHEMAS, table_path
 from crashlens.sources.csv import read_csv
+from crashlens.sources.csv_records import read_csv_records
 
 # Delivered file name -> the crash table it holds.
 EXTRACT_FILES: dict[str, str] = {
@@ -24,18 +25,21 @@ EXTRACT_FILES: dict[str, str] = {
 
 
 def import_extract(spark: SparkSession, extract: str, folder: str,
-                   parallel: int = 3) -> DataFrame:
+                   parallel: int = 3, split_files: bool = True) -> DataFrame:
     """Write the extract's files as typed Parquet tables to ``folder``; report the rows.
 
     Columns are bound by position to the declared schemas, and numeric text is
     cleaned to numbers. A missing file fails the import before anything is
-    written. Each name may be a file or a folder of part files. A part file is
-    read by one task, because a quoted text may hold line breaks; deliver a very
-    large table in several parts.
+    written. Each name may be a file or a folder of part files. Quoted texts may
+    hold line breaks; large files are still read in many tasks. With
+    ``split_files=False`` each part file is read by one task, which also takes
+    files with stray quotes.
     """
     tables = {}
     for file, name in EXTRACT_FILES.items():
-        rows = read_csv(spark, f"{extract.rstrip('/')}/{file}", SCHEMAS[name], multiLine="true")
+        path = f"{extract.rstrip('/')}/{file}"
+        rows = (read_csv_records(spark, path, SCHEMAS[name]) if split_files
+                else read_csv(spark, path, SCHEMAS[name], multiLine="true"))
         tables[file] = clean_numeric(rows, NUMERIC_TEXT_COLUMNS.get(name, {}))
 
     def write(file: str) -> None:
