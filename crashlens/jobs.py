@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import (
     analyses,
     approximate,
+    case_files,
     cleaning,
+    cube,
+    extract_profile,
+    factor_sets,
+    history,
+    intervals,
     linkage,
+    matching,
     models,
     profiles,
     quality,
@@ -478,6 +485,40 @@ def persons_public_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.release_persons(_persons(spark, data_dir), work_folder(spark, "public-persons"))
 
 
+def crash_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the distinct crashes of every mix of make, plate state and style; return the table."""
+    path = work_folder(spark, "crash-cube")
+    cube.write_cube(_units(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def extract_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing, different and most frequent values of every column of the six tables."""
+    return extract_profile.extract_profile(_load_all(spark, data_dir))
+
+
+def crash_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one nested record per crash, and return the records."""
+    path, t = work_folder(spark, "case-files"), _load_all(spark, data_dir)
+    case_files.crash_case_files(t.units, t.persons, t.charges, t.damages).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def deadly_factor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of factors that one crash in a thousand has, and the share of fatal ones."""
+    return factor_sets.deadly_factor_sets(_units(spark, data_dir), _persons(spark, data_dir))
+
+
+def fatality_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatality rates by restraint, ejection and helmet use, with their 95% intervals."""
+    return intervals.fatality_rate_intervals(_persons(spark, data_dir))
+
+
+def helmet_matched_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders without a helmet, each paired with a comparable one who wore one."""
+    return matching.helmet_matched_riders(_persons(spark, data_dir))
+
+
 # --- later deliveries -----------------------------------------------------------------------
 
 
@@ -493,3 +534,12 @@ def supplemented_crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.write_summary(summary.summarise_crashes(_load_all(spark, data_dir)), first)
     supplements.merge_supplement(spark, first, supplements.load_supplement(spark, data_dir), merged)
     return summary.read_summary(spark, merged)
+
+
+def delivery_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take both deliveries into a new history; compare the reports before and after the second."""
+    folder, supplement = work_folder(spark, "history"), supplements.load_supplement(spark, data_dir)
+    history.take_in(spark, folder, 1, _load_all(spark, data_dir))
+    history.take_in(spark, folder, 2, supplement.tables, supplement.notices)
+    return history.compare_reports(history.tables_after(spark, folder, 1),
+                                   history.tables_after(spark, folder, 2))

@@ -40,3 +40,25 @@ reach(node, other) AS (
 groups AS (SELECT node AS crash_id, least(node, min(other)) AS group_id FROM reach GROUP BY node)
 SELECT crash_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_crashes FROM groups
 """
+
+
+def one_character_pairs(texts: DataFrame, text_col: str) -> DataFrame:
+    """All pairs of texts of equal length that differ in exactly one character.
+
+    Returns ``text_a`` (the smaller by code point), ``text_b`` and ``place``
+    (from 1), each pair once, however often a text is repeated. NULL has no partner.
+
+    Two texts differ at one place only if they are equal once that character is
+    taken out. So every text is filed under each of its places with the rest of
+    it, and texts filed together are pairs. A file holds at most one text for each
+    character that may stand at its place, and nothing is compared in vain.
+    """
+    texts = texts.select(F.col(text_col).alias("text")).where(F.length("text") > 0).distinct()
+    places = texts.select("text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("place"))
+    before, after = F.expr("left(text, place - 1)"), F.expr("substr(text, place + 1)")
+    filed = (places.groupBy("place", before.alias("before"), after.alias("after"))
+                   .agg(F.array_sort(F.collect_list("text")).alias("texts"))
+                   .where(F.size("texts") > 1))
+    firsts = filed.select("place", "texts", F.posexplode("texts").alias("at", "text_a"))
+    later = F.slice("texts", F.col("at") + 2, F.size("texts"))
+    return firsts.select("text_a", F.explode(later).alias("text_b"), "place")

@@ -70,23 +70,25 @@ def write_tables(tables: CrashTables, folder: str, parallel: int = 3) -> None:
         list(pool.map(write, tables.by_name().items()))
 
 
-def report_rows(spark: SparkSession, output_folder: str, tables: CrashTables) -> DataFrame:
-    """The rows of all written reports in one table.
+def report_values(name: str, rows: DataFrame) -> DataFrame:
+    """A report's rows in the columns that all reports share.
 
-    ``value_1`` and ``value_2`` are a report's text columns in order, ``measure``
-    is its number; what a report lacks is NULL.
+    ``value_1`` and ``value_2`` are its text columns in order, ``measure`` is its
+    number; what it lacks is NULL.
     """
-    parts = []
-    for name in report.REPORTS:
-        rows = report.read_report(spark, output_folder, name, tables)
-        texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
-        numbers = [c for c in rows.columns if c not in texts]
-        values = [F.col(c) for c in texts] + [F.lit(None).cast("string")] * (2 - len(texts))
-        measure = F.col(numbers[0]) if numbers else F.lit(None)
-        parts.append(rows.select(F.lit(name).alias("report"), values[0].alias("value_1"),
-                                 values[1].alias("value_2"),
-                                 measure.cast("bigint").alias("measure")))
-    return reduce(DataFrame.unionAll, parts)
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
+    numbers = [c for c in rows.columns if c not in texts]
+    values = [F.col(c) for c in texts] + [F.lit(None).cast("string")] * (2 - len(texts))
+    measure = F.col(numbers[0]) if numbers else F.lit(None)
+    return rows.select(F.lit(name).alias("report"), values[0].alias("value_1"),
+                       values[1].alias("value_2"), measure.cast("bigint").alias("measure"))
+
+
+def report_rows(spark: SparkSession, output_folder: str, tables: CrashTables) -> DataFrame:
+    """The rows of all written reports in one table."""
+    return reduce(DataFrame.unionAll, [
+        report_values(name, report.read_report(spark, output_folder, name, tables))
+        for name in report.REPORTS])
 
 
 def supplement_report_job(spark: SparkSession, location: str, tables_folder: str,
@@ -129,11 +131,14 @@ _REPORT_VALUES = {
     "top5VehicleMakeIds-q8": "veh_make_id, NULL, speeding_offences",
 }
 
-SUPPLEMENT_REPORT_SQL = (
-    CURRENT_TABLES_SQL
-    + "SELECT * FROM (\n"
-    + "\nUNION ALL\n".join(f"SELECT '{name}', {values} FROM ({report.REPORT_SQL[name]})"
-                           for name, values in _REPORT_VALUES.items())
-    + ") AS r(report, value_1, value_2, measure)")
+
+def report_values_sql() -> str:
+    """All reports as :func:`report_values` gives them."""
+    rows = "\nUNION ALL\n".join(f"SELECT '{name}', {values} FROM ({report.REPORT_SQL[name]})"
+                                for name, values in _REPORT_VALUES.items())
+    return f"SELECT * FROM ({rows}) AS r(report, value_1, value_2, measure)"
+
+
+SUPPLEMENT_REPORT_SQL = CURRENT_TABLES_SQL + report_values_sql()
 
 CURRENT_SUMMARY_SQL = f"{CURRENT_TABLES_SQL} SELECT * FROM ({summary.CRASH_SUMMARY_SQL})"

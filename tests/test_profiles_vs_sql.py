@@ -7,7 +7,7 @@ import pytest
 from conftest import assert_same_as_sql, data_dir, duck
 from crashlens import jobs
 from crashlens.plans import profiles as p
-from crashlens.plans import release, supplements, unit_matched
+from crashlens.plans import cube, extract_profile, history, release, supplements, unit_matched
 
 CASES = [
     (jobs.motorcycle_helmet_fatality, p.MOTORCYCLE_HELMET_FATALITY_SQL),
@@ -44,6 +44,9 @@ CASES = [
     (jobs.persons_public_release, release.PUBLIC_PERSONS_SQL),
     (jobs.supplement_report_job, supplements.SUPPLEMENT_REPORT_SQL),
     (jobs.supplemented_crash_summary, supplements.CURRENT_SUMMARY_SQL),
+    (jobs.delivery_change_report, history.DELIVERY_CHANGE_SQL),
+    (jobs.crash_cube, cube.CRASH_CUBE_SQL),
+    (jobs.extract_profile_report, extract_profile.EXTRACT_PROFILE_SQL),
 ]
 
 
