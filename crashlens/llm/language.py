@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import table
+from crashlens.llm.tables import drawn, table
 from crashlens.llm.words import LOWER, text_bytes
 
 PLACES = 1 << 14
 LONGEST = 3  # bytes
 TRAINING_TEXTS = 4000
+FEWEST = 20  # of each language
 LANDMARKS = 160
 RIDGE = 1e-2
 ROWS = 64  # texts scored at once
@@ -98,19 +99,18 @@ def train(documents: DataFrame, text_col: str, language_col: str, id_col: str,
           most: int = TRAINING_TEXTS) -> Model | None:
     """Fit a model on about ``most`` labelled rows, as many of each language.
 
-    Rows are chosen by a hash of their id. Rows without text or language
+    Rows are chosen by a hash of their id. Each language gets ``FEWEST`` rows if
+    it has them, also if that makes more than ``most`` in all. Rows without text or language
     don't count; None if there are no others.
     """
     usable = documents.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull())
     counts = {r[0]: r[1] for r in usable.groupBy(F.col(language_col).cast("string")).count().collect()}
     if not counts:
         return None
-    share = most // len(counts)
+    each = max(FEWEST, most // len(counts))
     wanted = F.lit(False)
     for language, n in counts.items():
-        wanted |= (F.col(language_col) == language) & (
-            F.pmod(F.xxhash64(F.lit(3), F.col(id_col)), F.lit(1_000_000))
-            < int(min(1, share / n) * 1_000_000))
+        wanted |= (F.col(language_col) == language) & drawn(each / n, 3, id_col)
     packed = F.arrow_udf(_packed, "binary")(F.col(text_col).cast("string")).alias("places")
     sample = (usable.where(wanted).select(F.col(language_col).cast("string").alias("language"),
                                           F.xxhash64(F.lit(5), F.col(id_col)).alias("turn"), packed)

@@ -1,7 +1,7 @@
 """Recognise licence texts and notices in documents by their sentences.
 
-Each sentence is brought to a plain form (lower case, no punctuation) and looked
-up among known licence sentences. A notice ("licensed under ...") may have other
+Each sentence is brought to a plain form (lower case, no punctuation, list number
+or names of persons and organisations) and looked up among known licence sentences. A notice ("licensed under ...") may have other
 words around it, and SPDX tags name licences by their identifiers. The
 identifiers found, in the order of the text, are matched against ordered rules:
 a rule is a licence and the sequence of sentences that makes it up. Longer
@@ -36,9 +36,16 @@ NOTICE_NAMES = {
     "MPL-2.0": ["mozilla public license version 2.0", "mpl 2.0"],
     "ISC": ["isc license"],
     "Unlicense": ["unlicense"],
+    "0BSD": ["bsd zero clause license", "zero clause bsd license"],
+    "Zlib": ["zlib license"],
+    "BSL-1.0": ["boost software license version 1.0", "boost software license 1.0"],
+    "EPL-2.0": ["eclipse public license version 2.0", "eclipse public license 2.0"],
+    "CC0-1.0": ["creative commons zero version 1.0", "creative commons zero 1.0"],
 }
 #: Parts of Creative Commons licences; notices name each with its version.
 CREATIVE_COMMONS = ["by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd"]
+CREATIVE_COMMONS_WORDS = {"by": "attribution", "sa": "sharealike", "nd": "noderivatives",
+                          "nc": "noncommercial"}
 CREATIVE_COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 
 #: Sentences of full licence texts, in plain form.
@@ -54,6 +61,18 @@ TEXT_SENTENCES = {
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose "
                  "with or without fee is hereby granted provided that the above copyright notice "
                  "and this permission notice appear in all copies",
+    "0bsd-grant": "permission to use copy modify and or distribute this software for any purpose "
+                  "with or without fee is hereby granted",
+    "unlicense-free": "this is free and unencumbered software released into the public domain",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including "
+                  "commercial applications and to alter it and redistribute it freely subject to "
+                  "the following restrictions",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization "
+                   "obtaining a copy of the software and accompanying documentation covered by "
+                   "this license the software to use reproduce display distribute execute and "
+                   "transmit the software and to prepare derivative works of the software and to "
+                   "permit third parties to whom the software is furnished to do so all subject to "
+                   "the following",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification "
                  "are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this "
@@ -75,14 +94,30 @@ TEXT_RULES = [
     ("Apache-2.0", ["notice:Apache-2.0", "apache-comply", "apache-copy"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense-free"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
 ]
 
-_CUES = r"(?i)licen[cs]|copyright|permission|redistribut|apache|mozilla|\bcc\b|creative commons"
+#: Names that stand inside a known sentence, as a pattern and what the known sentence has there.
+NAMES_INSIDE = [
+    ("^neither the names? of .{1,200}? nor the names of (?:its|their|the|any) contributors",
+     "neither the name of the copyright holder nor the names of its contributors"),
+    ("^the names? of .{1,200}? may not be used to endorse",
+     "neither the name of the copyright holder nor the names of its contributors may be used to endorse"),
+]
+#: A list number before a condition.
+_NUMBER = "^(?:[0-9]{1,2}|[a-z]|i{1,3}) (?=redistributions |neither |the name)"
+
+_CUES = (r"(?i)licen[cs]|copyright|permission|redistribut|apache|mozilla|\bcc\b|creative commons"
+         r"|unencumbered")
 _GRANT = (r"(?:licen[cs]ed under|released under|distributed under|available under|"
           r"published under|provided under|modify it under|subject to) "
-          r"(?:the )?(?:terms of )?(?:the )?")
+          r"(?:the )?(?:terms of )?(?:the |an? )?")
 #: Words that may follow a licence's name in a notice.
-_AFTER = r"(?= (?:the|see|or|and|as|which|with|in|for|licen[cs]e|copyright|you)\b|$)"
+_AFTER = (r"(?= (?:the|see|or|and|as|which|with|in|for|licen[cs]e|copyright|you|only|universal|"
+          r"international|unported|generic)\b|$)")
 _SPDX = "SPDX-License-Identifier"
 #: A line break inside a licence's or its publisher's name, with any comment marks.
 _BROKEN_NAME = (r"\b(the|GNU|Lesser|Affero|General|Public|Mozilla|Free|Software|Apache|MIT|BSD|"
@@ -95,12 +130,15 @@ def known_sentences() -> dict[str, str]:
     """Identifiers by plain sentence."""
     known = {text: name for name, text in TEXT_SENTENCES.items()}
     for licence, names in NOTICE_NAMES.items():
-        known |= {f"under {name}": f"notice:{licence}" for name in names}
+        short = licence.lower().replace("-", " ")  # "GPL-3.0" in a notice
+        known |= {f"under {name}": f"notice:{licence}" for name in [*names, short]}
     for parts in CREATIVE_COMMONS:
         for version in CREATIVE_COMMONS_VERSIONS:
             licence = f"CC-{parts.upper().replace(' ', '-')}-{version}"
             known[f"under cc {parts} {version}"] = f"notice:{licence}"
-            known[f"under creative commons {parts} {version}"] = f"notice:{licence}"
+            words = " ".join(CREATIVE_COMMONS_WORDS[part] for part in parts.split())
+            for name in (parts, words, f"{words} license", f"{words} version", f"{words} license version"):
+                known[f"under creative commons {name} {version}"] = f"notice:{licence}"
     return known
 
 
@@ -114,6 +152,8 @@ def _plain(sentence: Column) -> Column:
     """A sentence's plain form."""
     words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\d)", " "))
     words = F.regexp_replace(F.regexp_replace(words, " +", " "), r"\bv ?(?=\d)", "version ")
+    for pattern, instead in [(_NUMBER, ""), *NAMES_INSIDE]:
+        words = F.regexp_replace(words, pattern, instead)
     return F.regexp_replace(words, "(public license) as published by the free software foundation "
                             r"(?:either )?(version [\d.]+)(?: of the license)?", "$1 $2")
 
@@ -165,7 +205,7 @@ def find_licences(documents: DataFrame, text_col: str = "text") -> DataFrame:
     # Only texts with a cue word are split; most sentences of those go right after.
     split = F.when(text.rlike(_CUES), _sentences(text))
     cued = F.filter(F.coalesce(split, F.array()), lambda s: s.rlike(_CUES)
-                    | s.rlike("(?i)in compliance with|redistributions"))
+                    | s.rlike("(?i)in compliance with|redistributions|may not be used to endorse"))
     known = known_sentences()
     identifiers = F.filter(F.flatten(F.transform(cued, lambda s: _identifiers(s, known))),
                            lambda x: x.isNotNull())

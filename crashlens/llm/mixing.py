@@ -139,7 +139,7 @@ def mix_sources(documents: DataFrame, sources: Column, keys: Sequence[str], text
     chosen = measured.join(F.broadcast(_with_last_draw(draws, plan)), "_pattern")
     extra = F.when((F.shiftright("_draw", 48) < F.col("_stretch"))
                    | (F.col("_draw") <= F.col("_within")), 1).otherwise(0)
-    return unpacked(chosen, "size", (F.col("_whole") + extra).alias("copies"),
+    return unpacked(chosen, "size", F.least(F.col("_whole") + extra, F.lit(most)).alias("copies"),
                     "source_sizes", "source_targets")
 
 

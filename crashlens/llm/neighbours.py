@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import table
+from crashlens.llm.tables import drawn, table
 from crashlens.session import stored
 
 SAMPLE = 6000
@@ -193,8 +193,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id",
     blob = F.arrow_udf(packed, "binary")("v").alias("v")
     points, asked = (usable(df).where(F.size("v") == lengths.n).select("id", blob)
                      for df in (vectors, queries))
-    share = int(min(1.0, SAMPLE / lengths["count"]) * 1_000_000)
-    sample = points.where(F.pmod(F.xxhash64(F.lit(23), "id"), F.lit(1_000_000)) < share)
+    sample = points.where(drawn(SAMPLE / lengths["count"], 23, "id"))
     sampled = sorted(sample.collect(), key=lambda r: (r.id, bytes(r.v)))
     router = learn_router(_matrix([bytes(r.v) for r in sampled]) if sampled
                           else np.zeros((1, lengths.n)))

@@ -161,6 +161,13 @@ def test_mix_meets_targets_without_breaking_documents(spark):
     assert mix_sources(rows.limit(0), F.array("source"), ["doc_id"]).count() == 0
 
 
+def test_empty_documents_are_not_repeated_more_often_than_others(spark):
+    rows = frame(spark, ["one two"] * 20 + [None, "", " "] * 40 + [numbered(0, 5000)]).withColumn(
+        "source", F.when(F.col("doc_id") < 140, "small").otherwise("large"))
+    copies = {r.copies for r in mix_sources(rows, F.array("source"), ["doc_id"]).collect()}
+    assert max(copies) == 2
+
+
 def test_licences(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are "
            "permitted provided that the following conditions are met:\n\n"
@@ -211,6 +218,45 @@ def test_licence_headers_as_they_stand_in_files(spark):
     assert [r.licences for r in found] == list(cases.values())
 
 
+def test_licences_with_names_numbers_and_other_words(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are\n"
+           "permitted provided that the following conditions are met:\n\n"
+           "{0} Redistributions of source code must retain the above copyright notice, this list of\n"
+           "conditions and the following disclaimer.\n"
+           "{1} Redistributions in binary form must reproduce the above copyright notice, this list\n"
+           "of conditions and the following disclaimer in the documentation and/or other materials\n"
+           "provided with the distribution.\n{2}")
+    names = ("{0} Neither the name of {1} nor the names of its contributors may be used to endorse or\n"
+             "promote products derived from this software without specific prior written permission.\n")
+    cases = {
+        bsd.format("1.", "2.", names.format("3.", "the University of Somewhere")): ["BSD-3-Clause"],
+        bsd.format("*", "*", names.format("*", "Some Company Inc")): ["BSD-3-Clause"],
+        bsd.format("(1)", "(2)", names.format("(3)", "the copyright holder")): ["BSD-3-Clause"],
+        bsd.format("a)", "b)", "c) The name of the author may not be used to endorse or promote products "
+                   "derived from this software without specific prior written permission."):
+            ["BSD-3-Clause"],
+        bsd.format("(1)", "(2)", ""): ["BSD-2-Clause"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+        "License.": ["CC-BY-SA-4.0"],
+        "Available under the Creative Commons Attribution License, version 3.0.": ["CC-BY-3.0"],
+        "It is licensed under the GPL-3.0 License.": ["GPL-3.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted.": ["0BSD"],
+        "Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following "
+        "restrictions:": ["Zlib"],
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file "
+        "LICENSE_1_0.txt)": ["BSL-1.0"],
+        "SPDX-License-Identifier: CC0-1.0": ["CC0-1.0"],
+        "// SPDX-License-Identifier: EPL-2.0 OR BSL-1.0": ["EPL-2.0", "BSL-1.0"],
+        "The name of the rose may not be used. Licensed under an oath.": [],
+    }
+    found = find_licences(frame(spark, list(cases))).orderBy("doc_id").collect()
+    assert [r.licences for r in found] == list(cases.values())
+    assert find_licences(frame(spark, [])).count() == 0
+
+
 def test_similar_blocks_are_linked_among_others_that_share_half_their_words(spark):
     import numpy as np
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.language import identify, train
 from crashlens.llm.neighbours import nearest
 from crashlens.llm.quality import is_accepted, judge_documents
+from crashlens.llm.tables import drawn
 
 SYLLABLES = {"aa": ["the", "ing", "wh", "and"], "bb": ["sch", "ung", "ein", "ö"],
              "cc": ["eau", "que", "é", "oi"]}
@@ -32,6 +33,16 @@ def test_languages(spark):
     assert {r.lang_pred for r in identify(known, nothing).collect()} == {"und"}
 
 
+def test_every_language_is_learned_from_a_table_of_any_size(spark):
+    rows = spark.range(2_200_000).selectExpr(
+        "id", "if(id % 22 = 0, 'de', 'en') lang", "if(id % 22 = 0, 'ein und', 'the and') text")
+    model = train(rows, "text", "lang", "id", most=1)
+    assert model.languages == ["de", "en"]
+    found = rows.where(drawn(5e-6, 1, "id")).count()
+    assert 2 <= found <= 25  # 11 are expected
+    assert rows.where(drawn(1.0, 1, "id")).count() == rows.where(drawn(3.5, 1, "id")).count() == 2_200_000
+
+
 def test_quality(spark):
     """Toxic texts hold made-up insults; bad ones end their words with signs."""
     def text(i):
