@@ -6,13 +6,13 @@ text's token count is therefore a sum of pre-token lengths, and most
 pre-tokens recur all the time. They are looked up in two tiers, inside the
 task that reads the text:
 
-1. a broadcast table of the lengths of the corpus's most frequent pre-tokens,
-   of a fixed number of entries, and
+1. a broadcast table with the lengths of frequent pre-tokens. Which ones are
+   frequent is known before reading a text: the tokenizer's vocabulary was made
+   of them. So the table has as many entries as the vocabulary at most,
 2. a cache in each Python worker for the rest, filled by the tokenizer.
 
-No pre-token is ever exchanged between tasks. The frequent ones are found in
-a first pass over all texts, from which each task hands on only a short
-summary. The table affects speed alone, never a count.
+All texts are read once, and no pre-token ever leaves its task. Table and cache
+affect speed alone, never a count.
 
 Texts that the split can't be trusted with go to the tokenizer whole: those
 holding one of its added tokens, and those with characters whose Unicode
@@ -24,11 +24,11 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,19 +42,17 @@ SETTLED = regex.compile(
     "[\\x00-\\u036F\\u0400-\\u0527\\u1E00-\\u1EFF\\u2000-\\u2063\\u3041-\\u3096\\u30A0-\\u30FF"
     "\\u4E00-\\u9FA5\\uAC00-\\uD7A3]*+")
 
-FREQUENT = 50_000  # entries of the broadcast table
-SUMMARY = 10_000  # pre-tokens that each task proposes for it
-CACHED = 300_000  # entries of a worker's cache, or of a task's counts
+CACHED = 300_000  # entries of a worker's cache
 LONGEST_CACHED = 64  # characters
 
-_tokenizers: dict[int, Tokenizer] = {}
+_workers: dict[int, Lengths] = {}
 
 
 class Tokenizer:
-    """Token counts by one tokenizer file, with this worker's cache of pre-token lengths."""
+    """Token counts by one tokenizer file."""
 
     def __init__(self, content: bytes, kind: str):
-        self.splits, self.added, self.lengths = False, [], {}
+        self.splits, self.added, self.vocabulary = False, [], list
         if kind == ".json":
             import tokenizers
 
@@ -67,6 +65,7 @@ class Tokenizer:
             self.splits = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                            and not split.get("add_prefix_space") and not settings["normalizer"])
             self.added = [x["content"] for x in settings["added_tokens"]]
+            self.vocabulary = lambda: library.decode_batch([[i] for i in range(library.get_vocab_size())])
         elif kind == ".model":
             import sentencepiece
 
@@ -82,52 +81,37 @@ class Tokenizer:
             return None
         return PRE_TOKEN.findall(text)
 
-    def length(self, piece: str) -> int:
-        """Tokens of one pre-token, from the cache where it is there."""
-        n = self.lengths.get(piece)
-        if n is None:
-            n = self.whole(piece)
-            if len(piece) <= LONGEST_CACHED:
-                if len(self.lengths) >= CACHED:
-                    self.lengths.clear()
-                self.lengths[piece] = n
-        return n
+    def frequent(self) -> dict[str, int]:
+        """Lengths of the pre-tokens that the vocabulary holds."""
+        if not self.splits:
+            return {}
+        return {piece: self.whole(piece) for piece in set(self.vocabulary())
+                if self.pre_tokens(piece) == [piece]}
+
 
+class Lengths(dict):
+    """Tokens of each pre-token: the frequent ones, and this worker's cache of others."""
 
-class Frequent(dict):
-    """Lengths of frequent pre-tokens; others come from the worker's tokenizer."""
+    def __init__(self, frequent: dict[str, int], tokenizer: Tokenizer):
+        super().__init__(frequent)
+        self.frequent, self.tokenizer = frequent, tokenizer
 
     def __missing__(self, piece: str) -> int:
-        return self.tokenizer.length(piece)
-
-
-def _tokenizer(content: bytes, kind: str) -> Tokenizer:
-    """The worker's tokenizer for this file, kept from task to task."""
-    key = hash((content, kind))
-    if key not in _tokenizers:
-        _tokenizers[key] = Tokenizer(content, kind)
-    return _tokenizers[key]
-
-
-def frequent_pre_tokens(documents: DataFrame, content, kind: str, text_col: str,
-                        size: int = FREQUENT) -> list[str]:
-    """The most frequent pre-tokens over all texts, at most ``size``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, found = _tokenizer(content.value, kind), Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                found.update(tokenizer.pre_tokens(text.as_py() or "") or ())
-                if len(found) > CACHED:  # keep the heavy ones
-                    found = Counter(dict(found.most_common(CACHED // 2)))
-        top = [x for x in found.most_common(SUMMARY) if len(x[0]) <= LONGEST_CACHED]
-        yield pa.record_batch({"piece": pa.array([x[0] for x in top], pa.string()),
-                               "n": pa.array([x[1] for x in top], pa.int64())})
-
-    summaries = documents.select(F.col(text_col).cast("string")).mapInArrow(
-        count, "piece string, n long")
-    top = (summaries.groupBy("piece").agg(F.sum("n").alias("n"))
-                    .orderBy(F.desc("n"), "piece").limit(size))
-    return [row.piece for row in top.collect()]
+        n = self.tokenizer.whole(piece)
+        if len(piece) <= LONGEST_CACHED:
+            if len(self) >= len(self.frequent) + CACHED:
+                self.clear()
+                self.update(self.frequent)
+            self[piece] = n
+        return n
+
+
+def _lengths(content: Broadcast, kind: str, frequent: Broadcast) -> Lengths:
+    """The worker's lengths for a tokenizer file, kept from task to task."""
+    key = hash((content.value, kind))
+    if key not in _workers:
+        _workers[key] = Lengths(frequent.value, Tokenizer(content.value, kind))
+    return _workers[key]
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, text_col: str = "text",
@@ -143,22 +127,19 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, text_col: str = "tex
     kind = os.path.splitext(tokenizer_file)[1]
     with open(tokenizer_file, "rb") as file:
         data = file.read()
-    local = Tokenizer(data, kind)
-    content = context.broadcast(data)
-    pieces = frequent_pre_tokens(documents, content, kind, text_col) if local.splits else []
-    lengths = context.broadcast({piece: local.whole(piece) for piece in pieces})
+    content, frequent = context.broadcast(data), context.broadcast(Tokenizer(data, kind).frequent())
 
     @F.arrow_udf("long")
     def counted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        frequent = Frequent(lengths.value)
-        frequent.tokenizer = tokenizer = _tokenizer(content.value, kind)
+        lengths = _lengths(content, kind, frequent)
+        tokenizer = lengths.tokenizer
         for batch in texts:
             counts = []
             for text in batch:
                 text = text.as_py() or ""
                 found = tokenizer.pre_tokens(text)
                 counts.append(tokenizer.whole(text) if found is None
-                              else sum(map(frequent.__getitem__, found)))
+                              else sum(map(lengths.__getitem__, found)))
             yield pa.array(counts, pa.int64())
 
     return documents.withColumn(name, counted(F.col(text_col).cast("string")))
