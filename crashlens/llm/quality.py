@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.tables import packed, table, unpacked
+from crashlens.llm.tables import drawn, packed, table, unpacked
 from crashlens.llm.words import ALPHANUMERIC, NOT_SPACE, words_of
 from crashlens.session import stored
 
@@ -100,8 +100,7 @@ def train(labelled: DataFrame, text_col: str, targets: Sequence[str], id_col: st
     that target. With no rows at all, every text gets even odds.
     """
     total = labelled.count()
-    chosen = labelled.where(F.pmod(F.xxhash64(F.lit(17), F.col(id_col)), F.lit(1_000_000))
-                            < int(min(1, most / max(total, 1)) * 1_000_000))
+    chosen = labelled.where(drawn(most / max(total, 1), 17, id_col))
     listed = F.arrow_udf(_listed, "array<int>")(F.col(text_col).cast("string")).alias("_features")
     sample = chosen.select(*[F.col(t).cast("double").alias(t) for t in targets], listed).toArrow()
     models = {}
@@ -176,15 +175,18 @@ def shares(scored: DataFrame, name: str) -> DataFrame:
 
 
 def judge(documents: DataFrame, models: dict[str, np.ndarray], site: Column, path: Column,
-          text_col: str = "text", name: str = "judged") -> DataFrame:
+          text_col: str = "text", name: str = "judged", left_out: Sequence[str] = ()) -> DataFrame:
     """Append a struct ``name`` with the final probability for each classifier.
 
+    Every text is classified once. The rows are stored with the result, without the columns
+    ``left_out``, until the groups' shares are known.
     Every row stays. Null sites and paths are groups like any other. Null and
     empty texts have the classifier's prior odds as their evidence.
     """
     own = evidence(documents.sparkSession, models, F.col(text_col)).alias("own")
-    scored = documents.select(packed(documents, [name]), site.alias("site"), path.alias("path"), own)
-    narrow = stored(scored.select("site", "path", "own.*"), "evidence")
+    scored = stored(documents.select(packed(documents, [name, *left_out]), site.alias("site"),
+                                     path.alias("path"), own), "evidence")
+    narrow = scored.select("site", "path", "own.*")
     logit = lambda p: F.log(p / (1 - p))
     bounded = lambda p: F.least(F.greatest(p, F.lit(1e-9)), F.lit(1 - 1e-9))
     final = []
@@ -205,7 +207,8 @@ def is_accepted(name: str = "judged") -> Column:
     return (F.col(f"{name}.quality") >= 0.5) & (F.col(f"{name}.toxic") < 0.5)
 
 
-def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_documents(documents: DataFrame, labels: DataFrame,
+                    left_out: Sequence[str] = ()) -> DataFrame:
     """Judge documents (``doc_id``, ``text``, ``source``, ``lang``) by ``labels`` for some of them.
 
     A document's source is its site, and a source's documents in one language
@@ -214,11 +217,12 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     known = documents.select("doc_id", "text").join(
         labels.select("doc_id", "quality", "toxic"), "doc_id")
     models = train(known, "text", ["quality", "toxic"], "doc_id")
-    return judge(documents, models, F.col("source"), F.col("lang"))
+    return judge(documents, models, F.col("source"), F.col("lang"), left_out=left_out)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the chances of good quality and of toxic content, and the verdict."""
-    judged = judge_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    judged = judge_documents(table(spark, folder, "documents"), table(spark, folder, "labels"),
+                             left_out=["text"])
     return judged.select("doc_id", F.col("judged.quality").alias("quality"),
                          F.col("judged.toxic").alias("toxic"), is_accepted().alias("accepted"))
