@@ -206,7 +206,7 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     numbers = ordered.groupBy("conv_id").agg(F.coalesce(
         F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"))
     report = numbers.withColumnRenamed("conv_id", "id").join(
-        plans, F.col("id").eqNullSafe(F.col("conv_id"))).select(
+        plans.hint("merge"), F.col("id").eqNullSafe(F.col("conv_id"))).select(
         "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit")
     return report, _applied(ordered, plans)
 
@@ -217,7 +217,8 @@ def _applied(ordered: DataFrame, plans: DataFrame) -> DataFrame:
     answers = piece.select("piece.begin", F.posexplode(F.split("piece.edits", " "))
                                            .alias("nth", "answer"))
     places = answers.select((F.col("begin") + F.col("nth")).alias("place"), "answer")
-    each = (ordered.drop("digest", "ending").join(places, "place")
+    # Edits are stored in far fewer bytes than they have in memory: no broadcast.
+    each = (ordered.drop("digest", "ending").join(places.hint("merge"), "place")
                    .select("*", F.posexplode(F.split("answer", "")).alias("inserted", "does"))
                    .where(F.col("does") != "D"))
     new, kept = F.col("does").isin("u", "a"), F.col("does") == "K"
