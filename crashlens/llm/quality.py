@@ -178,15 +178,20 @@ def judge(documents: DataFrame, models: dict[str, np.ndarray], site: Column, pat
           text_col: str = "text", name: str = "judged", left_out: Sequence[str] = ()) -> DataFrame:
     """Append a struct ``name`` with the final probability for each classifier.
 
-    Every text is classified once. The rows are stored with the result, without the columns
-    ``left_out``, until the groups' shares are known.
+    The columns ``left_out`` aren't returned. If the text is one of them, each text is
+    classified once and the short rows are stored until the groups' shares are known.
+    Otherwise that would store all texts again, so they are classified a second time instead.
     Every row stays. Null sites and paths are groups like any other. Null and
     empty texts have the classifier's prior odds as their evidence.
     """
     own = evidence(documents.sparkSession, models, F.col(text_col)).alias("own")
-    scored = stored(documents.select(packed(documents, [name, *left_out]), site.alias("site"),
-                                     path.alias("path"), own), "evidence")
-    narrow = scored.select("site", "path", "own.*")
+    scored = documents.select(packed(documents, [name, *left_out]), site.alias("site"),
+                              path.alias("path"), own)
+    if text_col in left_out:
+        scored = stored(scored, "evidence")
+        narrow = scored.select("site", "path", "own.*")
+    else:
+        narrow = stored(scored.select("site", "path", "own.*"), "evidence")
     logit = lambda p: F.log(p / (1 - p))
     bounded = lambda p: F.least(F.greatest(p, F.lit(1e-9)), F.lit(1 - 1e-9))
     final = []
