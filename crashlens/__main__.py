@@ -37,7 +37,7 @@ from crashlens.plans import summary, supplements
 from crashlens.plans.report import run_report_job
 from crashlens.sources.catalog import load_crash_tables
 from crashlens.sources.extract import import_extract
-from crashlens.streaming import incremental
+from crashlens.streaming import incremental, sessions
 
 # Stream job name -> the update it runs.
 STREAM_JOBS = {
@@ -45,6 +45,7 @@ STREAM_JOBS = {
     "motorcycle_crash_count": incremental.update_motorcycle_crash_count,
     "make_casualty_totals": incremental.update_make_casualty_totals,
     "new_units": incremental.append_new_units,
+    "user_sessions": sessions.update_user_sessions,
 }
 
 
