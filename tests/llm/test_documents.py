@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ from crashlens.llm.contamination import find_benchmark, is_contaminated
 from crashlens.llm.licences import find_licences
 from crashlens.llm.mixing import mix_sources, repeated, route, source_targets
 from crashlens.llm.near_copies import near_copies, without_near_copies
-from crashlens.llm.passages import block_links, repeated_passages, without_passages
+from crashlens.llm.passages import repeated_passages, similar_links, without_passages
 from crashlens.llm.sharding import assign_shards
 
 SCHEMA = "doc_id long, text string, size string, node string, row string, hash string"
@@ -271,10 +272,10 @@ def test_similar_blocks_are_linked_among_others_that_share_half_their_words(spar
             variant[-1 - g % 15] = number(1)[0]
             digest = int(draw.integers(-(1 << 62), 1 << 62))
             group[digest] = g
-            rows.append((digest, variant.tobytes()))
-    near = spark.createDataFrame(rows, "digest long, words binary")
+            rows.append((digest, False, variant.tobytes()))
+    near = spark.createDataFrame(rows, "digest long, line boolean, content binary")
     for largest in (1000, 40):
-        links = [tuple(r) for r in block_links(near, 80, largest).collect()]
+        links = [tuple(r) for r in similar_links(near, 80, largest).collect()]
         assert all(group[a] == group[b] for a, b in links)
         component = {d: d for d in group}
         for _ in range(5):
@@ -290,3 +291,41 @@ def test_passages_with_a_changed_word_are_found(spark):
              f"{numbered(300, 40)} {' '.join(changed)} {numbered(400, 40)}"]
     found = repeated_passages(frame(spark, texts)).collect()
     assert {(r.doc_id, r.first_id, r.removed) for r in found} == {(0, 0, False), (1, 0, True)}
+
+
+def altered(words, rng):
+    """The words with as many replaced as leave the similarity of five-word shingles at 0.8."""
+    before, now = shingles(" ".join(words)), words
+    while True:
+        tried = list(now)
+        tried[rng.randrange(len(tried))] = f"new{rng.random()}"
+        after = shingles(" ".join(tried))
+        if len(before & after) < 0.8 * len(before | after):
+            return now
+        now = tried
+
+
+@pytest.mark.parametrize("edge", ["\n", " "])
+def test_nine_in_ten_similar_passages_are_found(spark, edge):
+    """Passages of similarity 0.8 or more, as lines of their own and within other text."""
+    rng, texts, count = random.Random(3), [], 150
+    for i in range(count):
+        passage = [f"p{i}x{k}" for k in range(60 + i % 90)]
+        for copy in (passage, altered(passage, rng)):
+            around = [" ".join(f"r{rng.random()}" for _ in range(40)) for _ in range(2)]
+            texts.append(edge.join([around[0], " ".join(copy), around[1]]))
+    found = repeated_passages(frame(spark, texts)).where("removed").collect()
+    assert all(r.first_id == r.doc_id - 1 for r in found)
+    assert len({r.doc_id for r in found}) >= (0.99 if edge == "\n" else 0.9) * count
+
+
+def test_edited_lines_are_found_whole_and_short_ones_left(spark):
+    line = numbered(9000, 120).split()
+    edited = [*line[:30], "other", *line[31:75], "another", *line[76:]]
+    short = numbered(8000, 29)
+    texts = [f"{short}\n{' '.join(line)}\nend", f"start\n{' '.join(edited)}\n{short}",
+             numbered(100, 80)]
+    found = {r.doc_id: r for r in repeated_passages(frame(spark, texts)).collect()}
+    assert {i: r.removed for i, r in found.items()} == {0: False, 1: True}
+    covered = texts[1].encode()[found[1].start:found[1].end].decode()
+    assert " ".join(edited) in covered and len(covered.split()) <= len(edited) + 6
