@@ -96,37 +96,44 @@ def _shingle_counts(texts: DataFrame, shingles: dict[int, np.ndarray]) -> dict[i
     return counts
 
 
-def _filed_windows(texts: DataFrame, windows: DataFrame) -> list[tuple]:
-    """Windows that may occur: hash, length, items, and the rarest shingle with its place."""
-    rows = windows.collect()
-    by_size: dict[int, set[int]] = {}
-    for row in rows:
-        by_size.setdefault(min(SHINGLE_WORDS, row.length), set()).update(row.shingles)
-    hashes = {k: np.unique(np.array(list(v), np.int64).view(np.uint64)) for k, v in by_size.items()}
-    counts = _shingle_counts(texts, hashes)
-    filed = []
-    for row in rows:
-        k = min(SHINGLE_WORDS, row.length)
-        shingles = np.array(row.shingles, np.int64).view(np.uint64)
-        often = counts[k][np.searchsorted(hashes[k], shingles)]
-        if often.all():
-            place = int(often.argmin())
-            filed.append((row.hash, row.length, row["items"], k, int(shingles[place]), place))
-    return filed
+def _filed_windows(texts: DataFrame, windows: DataFrame) -> pa.Table:
+    """Windows that may occur: hash, length, items, and the rarest shingle with its place.
+
+    They stay in Arrow and NumPy columns, which take a small part of the memory of rows.
+    """
+    rows = windows.select("hash", "length", "shingles", "items").toArrow()
+    held = rows["shingles"].combine_chunks()
+    shingles = held.flatten().to_numpy().view(np.uint64)
+    counts = held.value_lengths().to_numpy()
+    firsts = np.cumsum(counts) - counts
+    sizes = np.minimum(SHINGLE_WORDS, rows["length"].to_numpy())
+    size = np.repeat(sizes, counts)
+    hashes = {int(k): np.unique(shingles[size == k]) for k in np.unique(sizes)}
+    often = np.zeros(len(shingles), np.int64)
+    for k, total in _shingle_counts(texts, hashes).items():
+        often[size == k] = total[np.searchsorted(hashes[k], shingles[size == k])]
+    lowest = np.minimum.reduceat(often, firsts) if len(firsts) else often
+    places = np.where(often == np.repeat(lowest, counts), np.arange(len(often)), len(often))
+    rarest = np.minimum.reduceat(places, firsts) if len(firsts) else places
+    filed = rows.select(["hash", "length", "items"])
+    for name, values in (("size", sizes), ("shingle", shingles[rarest]), ("place", rarest - firsts)):
+        filed = filed.append_column(name, pa.array(values))
+    return filed.filter(pa.array(lowest > 0))
 
 
 class Index:
     """Windows filed under one shingle each."""
 
-    def __init__(self, filed: list[tuple]):
-        self.hashes = np.array([x[0] for x in filed], np.int64).view(np.uint64)
-        self.lengths = np.array([x[1] for x in filed], np.int64)
-        self.items = [x[2] for x in filed]
-        self.places = np.array([x[5] for x in filed], np.int64)
+    def __init__(self, filed: pa.Table):
+        self.hashes = filed["hash"].to_numpy().view(np.uint64)
+        self.lengths = filed["length"].to_numpy().astype(np.int64)
+        self.items = filed["items"].combine_chunks()
+        self.places = filed["place"].to_numpy()
         self.files = {}
-        for k in {x[3] for x in filed}:
-            mine = np.array([i for i, x in enumerate(filed) if x[3] == k])
-            keys = np.array([filed[i][4] for i in mine], np.uint64)
+        sizes, shingles = filed["size"].to_numpy(), filed["shingle"].to_numpy()
+        for k in np.unique(sizes).tolist():
+            mine = np.flatnonzero(sizes == k)
+            keys = shingles[mine]
             order = np.argsort(keys, kind="stable")
             finder = Finder(keys)
             firsts = np.searchsorted(keys[order], finder.keys)
@@ -185,7 +192,7 @@ def _finder_of_hits(index):
                 n_hits[here] = np.bincount(words.text[at], minlength=words.texts)
                 pairs = np.unique(np.stack([words.text[start], window], axis=1), axis=0)
                 for text, w in pairs.tolist():
-                    items[words.first + text].update(windows.items[w])
+                    items[words.first + text].update(windows.items[w].as_py())
             listed = [sorted(x) for x in items]
             yield pa.StructArray.from_arrays(
                 [pa.array(totals), lists(np.concatenate(hits) if hits else [], n_hits, pa.int32()),
@@ -214,13 +221,13 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, text_col: str = "
     texts = documents.select(F.col(text_col).cast("string"))
     windows = stored(item_windows(benchmark, item_col, item_text_col, window), "windows")
     blocks = max(1, math.ceil(windows.count() / block))
-    filed: list[tuple] = []
+    filed: list[pa.Table] = []
     rows = documents.withColumn("benchmark", F.lit(None).cast(_FOUND))
     for k in range(blocks):
-        filed += _filed_windows(texts, windows.where(F.pmod("hash", F.lit(blocks)) == k))
-        if len(filed) < block and k < blocks - 1:
+        filed.append(_filed_windows(texts, windows.where(F.pmod("hash", F.lit(blocks)) == k)))
+        if sum(map(len, filed)) < block and k < blocks - 1:
             continue  # few windows are left of most blocks: search for those of several at once
-        index = context.broadcast(Index(filed))
+        index = context.broadcast(Index(pa.concat_tables(filed)))
         rows = rows.withColumn("benchmark", _finder_of_hits(index)(
             F.col(text_col).cast("string"), F.col("benchmark")))
         filed = []
