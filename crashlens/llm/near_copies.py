@@ -13,8 +13,10 @@ With 13 orders that start at three values, a link of similarity 0.85 is missed
 about once in 100,000.
 
 Within a region, signatures pick out the classes that may be linked, and their
-full shingle sets then decide. A region hands on one link per class, not one
-per pair, and the links of all regions make up the components.
+full shingle sets then decide. These are compared a bounded number of shingles
+at a time, so long texts need no more memory than short ones. A region hands on
+one link per class, not one per pair, and the links of all regions make up the
+components.
 
 Further values also part some classes that are linked. So where the first ones
 were shared by too many, the classes are compared a second time, block against
@@ -45,6 +47,7 @@ HASHES = 128
 FIRST_DEPTH = 3
 MISSED = 1e-5  # share of links, at the lowest similarity, that no order may bring together
 REGION = 1000  # classes compared in one task
+AT_ONCE = 1 << 20  # shingles that are compared at once, about
 BROADCAST_IDS = 2_000_000
 
 _PRINT = "struct<n: long, low: long, high: long, signature: binary>"
@@ -212,13 +215,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _likely_groups(floor: float):
+def _likely_groups(floor: float, at_once: int):
     """Per region, the groups of nodes whose signatures agree in ``floor`` of their values.
 
-    Nodes of one component aren't compared with each other.
+    Nodes of one component aren't compared with each other. ``slices`` is the number
+    (a power of 2) of parts in which the group's shingles are about ``at_once`` or fewer.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, nodes = [], []
+        groups, nodes, slices = [], [], []
         for _, members in groupby(_rows(batches), itemgetter(0)):
             members = sorted(members, key=itemgetter(1))
             data = np.frombuffer(b"".join(m[2] for m in members), np.uint16).reshape(-1, HASHES)
@@ -229,15 +233,18 @@ def _likely_groups(floor: float):
             first = _joined((agree >= floor * HASHES) & (component[:, None] != component))
             for label in np.flatnonzero(np.bincount(first) > 1):
                 group = [members[i][1] for i in np.flatnonzero(first == label)]
+                held = sum(members[i][4] for i in np.flatnonzero(first == label))
                 key = int(mix(np.array([hash(tuple(group)) & (2 ** 64 - 1)], np.uint64))
                           .view(np.int64)[0])
                 groups += [key] * len(group)
                 nodes += group
+                slices += [1 << ((held - 1) // at_once).bit_length()] * len(group)
             if len(nodes) > 10_000:
-                yield pa.record_batch({"region": groups, "node": nodes})
-                groups, nodes = [], []
+                yield pa.record_batch({"region": groups, "node": nodes, "slices": slices})
+                groups, nodes, slices = [], [], []
         yield pa.record_batch({"region": pa.array(groups, pa.int64()),
-                               "node": pa.array(nodes, pa.int64())})
+                               "node": pa.array(nodes, pa.int64()),
+                               "slices": pa.array(slices, pa.int64())})
 
     return compare
 
@@ -259,36 +266,45 @@ def overlaps(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
 
 
 def _links(percent: int):
-    """Per group, a link from each node to the first one of its component."""
+    """Per group, a link from each node to the first one of its component.
+
+    A group's slices come one after another, each with the same members in the same order.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends, starts = [], []
         for _, members in groupby(_rows(batches), itemgetter(0)):
-            members = list(members)
-            sets = [np.frombuffer(m[2], np.uint64) for m in members]
-            sizes = np.array([len(s) for s in sets])
-            shared = overlaps(sets)
+            sizes, shared = 0, 0
+            for _, part in groupby(members, itemgetter(1)):
+                nodes, sets = [], []
+                for _, _, node, _, shingles in part:
+                    nodes.append(node)
+                    sets.append(np.frombuffer(shingles, np.uint64))
+                sizes = sizes + np.array([len(s) for s in sets])
+                shared = shared + overlaps(sets)
             union = sizes[:, None] + sizes - shared
             first = _joined(100 * shared >= percent * union)
             for i in np.flatnonzero(first != np.arange(len(first))):
-                starts.append(members[i][1])
-                ends.append(members[first[i]][1])
+                starts.append(nodes[i])
+                ends.append(nodes[first[i]])
         yield pa.record_batch({"a": pa.array(starts, pa.int64()), "b": pa.array(ends, pa.int64())})
 
     return compare
 
 
-def shingle_blobs(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A text's full shingle set, eight bytes for each."""
-    for batch in texts:
-        blobs = []
-        for _, sizes, shingles in shingle_sets(batch):
-            ends = np.cumsum(sizes)
-            blobs += [shingles[e - n:e].tobytes() for e, n in zip(ends, sizes)]
-        yield pa.array(blobs, pa.binary())
+def sliced_sets(texts: pa.Array, slices: pa.Array) -> pa.Array:
+    """A text's full shingle set, eight bytes for each, in ``slices`` equal ranges of values."""
+    wanted, sets = slices.to_pylist(), []
+    for first, sizes, shingles in shingle_sets(texts):
+        ends = np.cumsum(sizes)
+        for i, (end, size) in enumerate(zip(ends, sizes)):
+            own, parts = shingles[end - size:end], wanted[first + i]
+            edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // max(parts, 2))
+            sets.append([part.tobytes() for part in np.split(own, np.searchsorted(own, edges))])
+    return pa.array(sets, pa.list_(pa.binary()))
 
 
 def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                percent: int = 80, largest: int = REGION) -> DataFrame:
+                percent: int = 80, largest: int = REGION, at_once: int = AT_ONCE) -> DataFrame:
     """The component of near-copies of every document.
 
     Two documents are linked if their sets share at least ``percent`` of the
@@ -299,7 +315,7 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     document's own). Documents without words are linked with nothing, and
     neither are rows without an id, which are kept. Rows with equal ids count
     as one document. Ids are integers. At most about ``largest`` different
-    documents are compared in one task.
+    documents are compared in one task, and about ``at_once`` shingles of them at once.
     """
     level = percent / 100
     orders = math.ceil(math.log(MISSED) / math.log(1 - level ** FIRST_DEPTH))
@@ -314,19 +330,23 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                 F.first("signature").alias("signature")), "classes")
 
     def links_in(near: DataFrame) -> DataFrame:
-        likely = (near.join(classes.select("node", "signature"), "node")
-                      .select("region", "node", "signature", "component")
+        likely = (near.join(classes.select("node", "signature", "n"), "node")
+                      .select("region", "node", "signature", "component", "n")
                       .repartition("region").sortWithinPartitions("region")
-                      .mapInArrow(_likely_groups(floor), "region long, node long").distinct())
+                      .mapInArrow(_likely_groups(floor, at_once),
+                                  "region long, node long, slices long").distinct())
         likely = stored(likely, "likely-copies")
-        wanted = likely.select("node").distinct()
+        wanted = likely.select("node", "slices").distinct()
         if wanted.count() <= BROADCAST_IDS:
             wanted = F.broadcast(wanted)
-        sets = (source.join(wanted, "node", "left_semi")
-                      .select("node", F.arrow_udf(shingle_blobs, "binary")("text")
-                                       .alias("shingles")))
-        return stored(likely.join(sets, "node").select("region", "node", "shingles")
-                            .repartition("region").sortWithinPartitions("region", "node")
+        # Rows with one id may have different texts: ``copy`` tells them apart.
+        cut = F.arrow_udf(sliced_sets, "array<binary>")("text", "slices")
+        sets = source.join(wanted, "node").select(
+            "node", "slices", F.xxhash64("text").alias("copy"),
+            F.posexplode(cut).alias("slice", "shingles"))
+        order = ["region", "slice", "node", "copy"]
+        return stored(likely.join(sets, ["node", "slices"]).select(*order, "shingles")
+                            .repartition("region").sortWithinPartitions(*order)
                             .mapInArrow(_links(percent), "a long, b long"), "links")
 
     near, whole = regions(classes.select("node", "signature"), orders, largest)

@@ -46,9 +46,10 @@ def test_near_copies_match_brute_force(spark):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= 85 * len(a | b):
                     label[i] = min(label[i], label[j])
-    found = near_copies(frame(spark, texts), percent=85).orderBy("doc_id").collect()
-    assert [tuple(r) for r in found] == [
-        (i, len(s), label[i], label[i] == i) for i, s in enumerate(sets)]
+    for at_once in (1_000_000, 50):
+        found = near_copies(frame(spark, texts), percent=85, at_once=at_once)
+        assert [tuple(r) for r in found.orderBy("doc_id").collect()] == [
+            (i, len(s), label[i], label[i] == i) for i, s in enumerate(sets)]
     left = without_near_copies(frame(spark, texts), percent=85)
     assert left.columns == frame(spark, []).columns
     assert {r.doc_id for r in left.collect()} == set(label)
