@@ -24,6 +24,7 @@ from crashlens.plans import (
     linkage,
     matching,
     models,
+    pairing_updates,
     profiles,
     quality,
     release,
@@ -32,7 +33,7 @@ from crashlens.plans import (
     supplements,
     unit_matched,
 )
-from crashlens.session import work_folder
+from crashlens.session import stored, work_folder
 from crashlens.sources.catalog import load_crash_tables as _load_all
 from crashlens.sources.catalog import TABLE_NAMES, read_table, stored_columns
 from crashlens.sources.csv import read_written_csv, write_single_csv
@@ -536,6 +537,15 @@ def supplemented_crash_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read_summary(spark, merged)
 
 
+def updated_pairing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pair counts of the six tables, bring them up to date, and report from those."""
+    tables = _load_all(spark, data_dir)
+    before = stored(pairing_updates.pairing_counts(tables), "pairing-counts")
+    after = pairing_updates.updated_counts(before, tables,
+                                           supplements.load_supplement(spark, data_dir))
+    return pairing_updates.pairing_reports(stored(after, "pairing-counts"))
+
+
 def delivery_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take both deliveries into a new history; compare the reports before and after the second."""
     folder, supplement = work_folder(spark, "history"), supplements.load_supplement(spark, data_dir)

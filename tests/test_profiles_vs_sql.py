@@ -7,7 +7,8 @@ import pytest
 from conftest import assert_same_as_sql, data_dir, duck
 from crashlens import jobs
 from crashlens.plans import profiles as p
-from crashlens.plans import cube, extract_profile, history, release, supplements, unit_matched
+from crashlens.plans import cube, extract_profile, history, pairing_updates, release
+from crashlens.plans import supplements, unit_matched
 
 CASES = [
     (jobs.motorcycle_helmet_fatality, p.MOTORCYCLE_HELMET_FATALITY_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (jobs.unit_matched_report, unit_matched.UNIT_MATCHED_REPORT_SQL),
     (jobs.persons_public_release, release.PUBLIC_PERSONS_SQL),
     (jobs.supplement_report_job, supplements.SUPPLEMENT_REPORT_SQL),
+    (jobs.updated_pairing_reports, pairing_updates.PAIRING_REPORTS_SQL),
     (jobs.supplemented_crash_summary, supplements.CURRENT_SUMMARY_SQL),
     (jobs.delivery_change_report, history.DELIVERY_CHANGE_SQL),
     (jobs.crash_cube, cube.CRASH_CUBE_SQL),

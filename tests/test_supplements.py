@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, rows_of, table
-from crashlens.plans import profiles, release, summary, supplements, unit_matched
+from crashlens.plans import pairing_updates, profiles, release, summary, supplements, unit_matched
 from crashlens.sources.catalog import TABLE_NAMES, CrashTables, load_crash_tables
 from crashlens.sources.csv import write_single_csv
 from crashlens.sources.extract import EXTRACT_FILES, import_extract
@@ -38,6 +38,28 @@ def test_supplement_replaces_adds_and_withdraws(spark, scratch):
     assert merged == rows_of(summary.read_summary(spark, f"{scratch}/3"))
 
 
+def test_updated_pair_counts_equal_a_full_count(spark):
+    unit = {"veh_body_styl_id": "CAR", "veh_color_id": "RED", "veh_lic_state_id": "TX",
+            "veh_make_id": "FAST", "contrib_factr_1_id": "ALCOHOL"}
+    driver = {"prsn_type_id": "DRIVER", "drvr_lic_type_id": "DRIVER LICENSE",
+              "drvr_lic_cls_id": "CLASS C", "prsn_ethnicity_id": "A", "drvr_zip": "1"}
+    on = lambda row, *crashes: [{**row, "crash_id": c} for c in crashes]
+    # Crash 3 has no persons, crash 2 a charge without text, and some rows no crash.
+    old = _tables(spark, units=on(unit, 1, 1, 2, 3, None), persons=on(driver, 1, 1, 2, 5, None),
+                  charges=on({"charge": "SPEEDING"}, 1, 1, 3) + on({}, 2))
+    later = _tables(spark, units=on({**unit, "veh_make_id": None}, 1, 4, None),
+                    persons=on({**driver, "drvr_zip": None}, 3, 4), charges=on({"charge": "SPEED"}, 4))
+    supplement = supplements.Supplement(
+        later, spark.createDataFrame([(2,), (2,), (9,)], "crash_id bigint"))
+    nothing = supplements.Supplement(_tables(spark), spark.createDataFrame([], "crash_id bigint"))
+    tables, counts = old, pairing_updates.pairing_counts(old)
+    for _ in range(2):  # rows without a crash can't be replaced: both ways add them again
+        counts = pairing_updates.updated_counts(counts, tables, supplement)
+        tables = supplements.current_tables(tables, supplement)
+        full = pairing_updates.updated_counts(pairing_updates.pairing_counts(tables), tables, nothing)
+        assert rows_of(counts) == rows_of(full)
+
+
 def test_a_make_answers_only_for_its_own_driver(spark):
     units = table(spark, "crash_units", [
         {"crash_id": 1, "unit_nbr": 1, "veh_make_id": "FAST", "veh_color_id": "RED",
