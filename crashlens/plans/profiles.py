@@ -234,21 +234,26 @@ def positive_bac_by_licence_state(persons: DataFrame, limit: str = "0.080") -> D
     """Persons with a blood-alcohol result, and those at or above ``limit``, per licence state.
 
     The limit is compared with the exact decimal value of the text, not with
-    the float it is stored as after cleaning.
+    the float it is stored as after cleaning. A number too long for a decimal is
+    above the limit unless it is negative.
     """
     tested = persons.where(clean_float("prsn_bac_test_rslt").isNotNull())
-    positive = exact_decimal("prsn_bac_test_rslt") >= F.lit(limit).cast("decimal(38,10)")
+    positive = F.coalesce(
+        exact_decimal("prsn_bac_test_rslt") >= F.lit(limit).cast("decimal(38,10)"),
+        ~trimmed("prsn_bac_test_rslt").startswith("-"))
     return (tested.groupBy("drvr_lic_state_id")
                   .agg(_rows().alias("tested"), F.count_if(positive).alias("positive"))
                   .withColumn("share", F.col("positive") / F.col("tested")))
 
 
 POSITIVE_BAC_BY_LICENCE_STATE_SQL = f"""
-SELECT drvr_lic_state_id, count(*) AS tested,
-       count(*) FILTER (WHERE {_exact_decimal_sql('prsn_bac_test_rslt')} >= 0.080) AS positive,
-       CAST(count(*) FILTER (WHERE {_exact_decimal_sql('prsn_bac_test_rslt')} >= 0.080) AS DOUBLE)
-         / count(*) AS share
-FROM crash_persons WHERE {_exact_decimal_sql('prsn_bac_test_rslt')} IS NOT NULL
+SELECT drvr_lic_state_id, count(*) AS tested, count(*) FILTER (WHERE positive) AS positive,
+       CAST(count(*) FILTER (WHERE positive) AS DOUBLE) / count(*) AS share
+FROM (SELECT drvr_lic_state_id,
+             COALESCE({_exact_decimal_sql('prsn_bac_test_rslt')} >= 0.080,
+                      NOT starts_with(trim(prsn_bac_test_rslt, {_WS_SQL}), '-')) AS positive
+      FROM crash_persons
+      WHERE regexp_full_match(trim(prsn_bac_test_rslt, {_WS_SQL}), {_NUMBER_SQL}))
 GROUP BY drvr_lic_state_id
 """
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_as_sql, data_dir, duck
+from conftest import assert_same_as_sql, data_dir, duck, rows_of, table
 from crashlens import jobs
 from crashlens.plans import profiles as p
 from crashlens.plans import cube, extract_profile, history, pairing_updates, release
@@ -59,6 +59,12 @@ def test_matches_sql(spark, folder, job, sql):
     assert_same_as_sql(job(spark, path), duck(path), sql)
 
 
+def test_blood_alcohol_of_any_length_is_compared_with_the_limit(spark):
+    texts = ["0.080", "0.0799999999999", "1" * 35, "-" + "1" * 35, "0" * 40 + ".01", "NA", None]
+    persons = table(spark, "crash_persons", [{"prsn_bac_test_rslt": t} for t in texts])
+    assert rows_of(p.positive_bac_by_licence_state(persons)) == [(None, 5, 2, 0.4)]
+
+
 BAC_BY_AGE_BAND_SQL = """
 WITH t AS (
   SELECT CASE WHEN regexp_full_match(trim(prsn_age), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
