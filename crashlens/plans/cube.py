@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSIONS = {"veh_make_id": "all_makes", "veh_lic_state_id": "all_states",
               "veh_body_styl_id": "all_styles"}
 
+_MAKE, _STATE, _STYLE = DIMENSIONS
+#: What a slice fixes, and what it leaves free; in this order, three sorts serve all seven.
+_SLICES = {(): (_MAKE, _STATE, _STYLE), (_MAKE,): (_STATE, _STYLE), (_MAKE, _STATE): (_STYLE,),
+           (_STATE,): (_STYLE, _MAKE), (_STATE, _STYLE): (_MAKE,),
+           (_STYLE,): (_MAKE, _STATE), (_STYLE, _MAKE): (_STATE,)}
+
+
+def _marks(fixed: Sequence[str]) -> str:
+    """The column that marks a crash's first unit in each slice that fixes these."""
+    return "_first_" + "_".join(fixed)
+
 
 def crash_cube(units: DataFrame) -> DataFrame:
     """Units and distinct crashes of every slice that holds a unit.
@@ -19,11 +32,29 @@ def crash_cube(units: DataFrame) -> DataFrame:
 
     Units of a crash that are alike in all three are counted before the slices
     are formed. A pile-up therefore costs no more than its different units.
+
+    A crash counts once in a slice. So of its units that are in the same slice, one
+    is marked as the first, and the slice's crashes are its marks. Marks, unlike distinct
+    crashes, can be added up: they are summed for each mix of the three values, and
+    all slices are formed from these sums. No task has to remember the crashes of a slice.
     """
-    alike = units.groupBy(*DIMENSIONS, "crash_id").agg(F.count(F.lit(1)).alias("_units"))
-    return (alike.cube(*DIMENSIONS)
-                 .agg(*[(F.grouping(c) == 1).alias(flag) for c, flag in DIMENSIONS.items()],
-                      F.sum("_units").alias("units"), F.count_distinct("crash_id").alias("crashes")))
+    names = list(DIMENSIONS)
+    marked = units.groupBy("crash_id", *names).agg(F.count(F.lit(1)).alias("_units"))
+    for fixed, free in _SLICES.items():
+        alike = Window.partitionBy("crash_id", *fixed).orderBy(*free)
+        marked = marked.withColumn(_marks(fixed), (F.row_number().over(alike) == 1).cast("long"))
+    marked = marked.withColumn(_marks(names), F.lit(1).cast("long"))
+    sums = ["_units", *map(_marks, [*_SLICES, names])]
+    slices = (marked.groupBy(*names).agg(*[F.sum(c).alias(c) for c in sums])
+                    .cube(*names).agg(*[(F.grouping(c) == 1).alias(flag)
+                                        for c, flag in DIMENSIONS.items()],
+                                      *[F.sum(c).alias(c) for c in sums]))
+    crashes = F.col(_marks(names))
+    for fixed in _SLICES:
+        same = [F.col(flag) == F.lit(c not in fixed) for c, flag in DIMENSIONS.items()]
+        crashes = F.when(same[0] & same[1] & same[2], F.col(_marks(fixed))).otherwise(crashes)
+    return slices.select(*names, *DIMENSIONS.values(), F.col("_units").alias("units"),
+                         crashes.alias("crashes"))
 
 
 CRASH_CUBE_SQL = """

@@ -78,12 +78,16 @@ def tables_after(spark: SparkSession, history: str, delivery: int) -> CrashTable
         return (found.where(F.col("batch").isin(*batches))  # reads only the folders of these batches
                      .withColumn("delivery", numbers[F.col("batch")]).drop("batch"))
 
-    last = rows("covered_crashes", "crash_id bigint").groupBy("crash_id").agg(
-        F.max("delivery").alias("delivery"))
     declared = {name: ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name])
                 for name in TABLE_NAMES}
-    return CrashTables(*[rows(name, declared[name]).join(last, ["crash_id", "delivery"], "left_semi")
-                         .select(SCHEMAS[name].names) for name in TABLE_NAMES])
+    tables = {name: rows(name, schema) for name, schema in declared.items()}
+    first = min(batches.values())
+    if len(batches) > 1:  # nothing is replaced by the first delivery
+        later = (rows("covered_crashes", "crash_id bigint").where(F.col("delivery") > first)
+                 .groupBy(F.col("crash_id").alias("_crash")).agg(F.max("delivery").alias("_last")))
+        replaced = (F.col("crash_id") == F.col("_crash")) & (F.col("delivery") < F.col("_last"))
+        tables = {name: df.join(later, replaced, "left_anti") for name, df in tables.items()}
+    return CrashTables(*[df.select(SCHEMAS[name].names) for name, df in tables.items()])
 
 
 def compare_reports(before: CrashTables, after: CrashTables) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
 
+PIECE = 6  # characters of a text that are taken out at once
+
 
 def vin_linked_crash_groups(units: DataFrame) -> DataFrame:
     """Groups of crashes connected, directly or through a chain, by a shared VIN.
@@ -49,14 +51,24 @@ def one_character_pairs(texts: DataFrame, text_col: str) -> DataFrame:
     (from 1), each pair once, however often a text is repeated. NULL has no partner.
 
     Two texts differ at one place only if they are equal once that character is
-    taken out. So every text is filed under each of its places with the rest of
-    it, and texts filed together are pairs. A file holds at most one text for each
-    character that may stand at its place, and nothing is compared in vain.
+    taken out. Then they are also equal without the whole piece of text around it. So
+    every text is first filed under each of its pieces, with a hash of the rest, and most are
+    alone there. Only those that aren't are filed under each place of that piece
+    with the rest of the text, without moving them again. Texts filed together are pairs. Such
+    a file holds at most one text for each character that may stand at its place, and
+    nothing is compared in vain.
     """
     texts = texts.select(F.col(text_col).alias("text")).where(F.length("text") > 0).distinct()
-    places = texts.select("text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("place"))
+    pieces = texts.select("text", F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(PIECE)))
+                                   .alias("piece"))
+    rest = F.xxhash64(F.expr("left(text, piece - 1)"), F.expr(f"substr(text, piece + {PIECE})"))
+    together = Window.partitionBy("piece", "rest")
+    near = (pieces.withColumn("rest", rest)
+                  .withColumn("texts", F.count(F.lit(1)).over(together)).where("texts > 1"))
+    last = F.least(F.col("piece") + PIECE - 1, F.length("text"))
+    places = near.select("piece", "rest", "text", F.explode(F.sequence("piece", last)).alias("place"))
     before, after = F.expr("left(text, place - 1)"), F.expr("substr(text, place + 1)")
-    filed = (places.groupBy("place", before.alias("before"), after.alias("after"))
+    filed = (places.groupBy("piece", "rest", "place", before.alias("before"), after.alias("after"))
                    .agg(F.array_sort(F.collect_list("text")).alias("texts"))
                    .where(F.size("texts") > 1))
     firsts = filed.select("place", "texts", F.posexplode("texts").alias("at", "text_a"))

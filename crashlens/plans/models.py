@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.cleaning import age_band, clean_int, first_digit
 from crashlens.functions.predicates import ALCOHOL_WORDS, SEVERITY_ORDER, contains_any_ignore_case
 from crashlens.plans.profiles import FACTOR_COLUMNS
+from crashlens.session import stored
 
 PERSON_FEATURES = (
     "prsn_type_id", "prsn_occpnt_pos_id", "prsn_ethnicity_id", "prsn_gndr_id", "prsn_ejct_id",
@@ -110,6 +111,16 @@ def with_class_weights(training: DataFrame, label: str) -> DataFrame:
     return training.join(F.broadcast(weights), label)
 
 
+def stored_examples(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """:func:`labelled_persons`, written once with the columns that the models need.
+
+    Fitting reads its input several times, and would match persons and units anew each time.
+    """
+    columns = ("crash_id", "unit_nbr", "prsn_nbr", "prsn_injry_sev_id", "severity_level", "killed",
+               *PERSON_FEATURES, *UNIT_FEATURES, *DERIVED_FEATURES)
+    return stored(labelled_persons(persons, units).select(*columns), "labelled-persons")
+
+
 def fit_fatality_model(training: DataFrame) -> PipelineModel:
     """Fit P(killed) on labelled persons."""
     return _pipeline("killed", "binomial").fit(training)
@@ -117,7 +128,7 @@ def fit_fatality_model(training: DataFrame) -> PipelineModel:
 
 def fatality_risk_model(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Train on persons outside the holdout; score every holdout person with P(killed)."""
-    data = labelled_persons(persons, units)
+    data = stored_examples(persons, units)
     model = fit_fatality_model(data.where(~is_holdout()))
     scored = model.transform(data.where(is_holdout()))
     return scored.select("crash_id", "unit_nbr", "prsn_nbr",
@@ -131,7 +142,7 @@ def injury_severity_model(persons: DataFrame, units: DataFrame) -> DataFrame:
     not drowned by the uninjured majority. Returns the recorded and the
     predicted severity, and the predicted level's probability.
     """
-    data = labelled_persons(persons, units)
+    data = stored_examples(persons, units)
     training = with_class_weights(data.where(~is_holdout()), "severity_level")
     model = _pipeline("severity_level", "multinomial", "class_weight").fit(training)
     scored = model.transform(data.where(is_holdout()))

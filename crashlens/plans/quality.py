@@ -15,8 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.session import stored
 from crashlens.sources.catalog import SCHEMAS, TABLE_NAMES, CrashTables
 
+NARROW = 5  # columns of a table whose rows are compared whole
+BROADCAST_HASHES = 2_000_000  # as many fit easily beside a task's rows
+
 
 def _rows():
     return F.count(F.lit(1))
@@ -124,8 +128,23 @@ GROUP BY crash_id, unit_nbr HAVING count(*) >= 2
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (NULL equal to NULL) kept once; all others kept."""
-    return df.distinct()
+    """Rows equal in every column (NULL equal to NULL) kept once; all others kept.
+
+    Equal rows have equal hashes. So of a wide table only the hashes are brought
+    together, and then the whole rows of those that occur more than once. Rows of a few
+    columns are hardly larger than their hashes and are compared at once, as are all rows if very
+    many are repeated.
+    """
+    if len(df.columns) <= NARROW:
+        return df.distinct()
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = stored(hashed.groupBy("_hash").agg(_rows().alias("_times"))
+                            .where(F.col("_times") > 1).select("_hash"), "repeated-rows")
+    if repeated.count() > BROADCAST_HASHES:
+        return df.distinct()
+    known = F.broadcast(repeated)
+    return (hashed.join(known, "_hash", "left_anti").select(df.columns)
+                  .unionAll(hashed.join(known, "_hash", "left_semi").select(df.columns).distinct()))
 
 
 def write_deduplicated_tables(tables: CrashTables, folder: str, parallel: int = 3) -> DataFrame:
