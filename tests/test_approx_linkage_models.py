@@ -11,6 +11,7 @@ from conftest import data_dir, duck
 from crashlens import jobs
 from crashlens.operators.components import connected_components
 from crashlens.plans import models
+from crashlens.session import stored
 from crashlens.sources.catalog import TABLE_NAMES, read_table, stored_columns
 
 
@@ -173,3 +174,21 @@ def test_a_renamed_column_is_reported(spark, scratch):
     units.withColumnRenamed("veh_make_id", "make").write.parquet(scratch + "/crash_units.parquet")
     with pytest.raises(ValueError, match="veh_make_id"):
         stored_columns(spark, scratch, "crash_units")
+
+
+def test_settled_components_leave_later_rounds(spark, monkeypatch):
+    from crashlens.operators import components
+
+    written = []
+
+    def counted(df, name):
+        held = stored(df, name)
+        written.append(held.count())
+        return held
+
+    monkeypatch.setattr(components, "stored", counted)
+    pairs = [(i, i + 1) for i in range(0, 4000, 2)] + [(i, i + 1) for i in range(5000, 5040)]
+    got = dict(components.pair_components(spark.createDataFrame(pairs, "a long, b long"),
+                                          "a", "b").collect())
+    assert got == {n: n - n % 2 if n < 4000 else 5000 for pair in pairs for n in pair}
+    assert sum(count > 1000 for count in written) <= 5  # links, two of pointers, two of results
