@@ -53,20 +53,12 @@ def one_character_pairs(texts: DataFrame, text_col: str) -> DataFrame:
     Two texts differ at one place only if they are equal once that character is
     taken out. Then they are also equal without the whole piece of text around it. So
     every text is first filed under each of its pieces, with a hash of the rest, and most are
-    alone there. Only those that aren't are filed under each place of that piece
-    with the rest of the text, without moving them again. Texts filed together are pairs. Such
+    alone there. Only those that aren't are filed with the rest of the text under each place
+    of that piece where they differ, without moving them again. Texts filed together are pairs. Such
     a file holds at most one text for each character that may stand at its place, and
     nothing is compared in vain.
     """
-    texts = texts.select(F.col(text_col).alias("text")).where(F.length("text") > 0).distinct()
-    pieces = texts.select("text", F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(PIECE)))
-                                   .alias("piece"))
-    rest = F.xxhash64(F.expr("left(text, piece - 1)"), F.expr(f"substr(text, piece + {PIECE})"))
-    together = Window.partitionBy("piece", "rest")
-    near = (pieces.withColumn("rest", rest)
-                  .withColumn("texts", F.count(F.lit(1)).over(together)).where("texts > 1"))
-    last = F.least(F.col("piece") + PIECE - 1, F.length("text"))
-    places = near.select("piece", "rest", "text", F.explode(F.sequence("piece", last)).alias("place"))
+    places = differing_places(texts.select(F.col(text_col).alias("text")))
     before, after = F.expr("left(text, place - 1)"), F.expr("substr(text, place + 1)")
     filed = (places.groupBy("piece", "rest", "place", before.alias("before"), after.alias("after"))
                    .agg(F.array_sort(F.collect_list("text")).alias("texts"))
@@ -74,3 +66,24 @@ def one_character_pairs(texts: DataFrame, text_col: str) -> DataFrame:
     firsts = filed.select("place", "texts", F.posexplode("texts").alias("at", "text_a"))
     later = F.slice("texts", F.col("at") + 2, F.size("texts"))
     return firsts.select("text_a", F.explode(later).alias("text_b"), "place")
+
+
+def differing_places(texts: DataFrame) -> DataFrame:
+    """Each ``text`` and ``piece`` with every ``place`` of that piece where texts differ.
+
+    Compared are the texts with the same ``rest``: all but the piece. A text that is alone has none.
+    """
+    texts = texts.where(F.length("text") > 0).distinct()
+    pieces = texts.select("text", F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(PIECE)))
+                                   .alias("piece"))
+    rest = F.xxhash64(F.expr("left(text, piece - 1)"), F.expr(f"substr(text, piece + {PIECE})"))
+    # Moved and sorted before single characters are taken out, which would travel along.
+    filed = (pieces.withColumn("rest", rest).repartition("piece", "rest")
+                   .sortWithinPartitions("piece", "rest"))
+    together = Window.partitionBy("piece", "rest")
+    codes = [F.ascii(F.expr(f"substr(text, piece + {i}, 1)")) for i in range(PIECE)]
+    differ = F.array(*[F.when(F.min(c).over(together) < F.max(c).over(together), F.col("piece") + i)
+                       for i, c in enumerate(codes)])
+    return (filed.withColumn("places", F.array_compact(differ))
+                 .select("piece", "rest", "text", F.explode("places").alias("place"))
+                 .where(F.col("place") <= F.length("text")))

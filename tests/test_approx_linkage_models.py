@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, duck
 from crashlens import jobs
 from crashlens.operators.components import connected_components
-from crashlens.plans import models
+from crashlens.plans import linkage, models
 from crashlens.session import stored
 from crashlens.sources.catalog import TABLE_NAMES, read_table, stored_columns
 
@@ -192,3 +192,14 @@ def test_settled_components_leave_later_rounds(spark, monkeypatch):
                                           "a", "b").collect())
     assert got == {n: n - n % 2 if n < 4000 else 5000 for pair in pairs for n in pair}
     assert sum(count > 1000 for count in written) <= 5  # links, two of pointers, two of results
+
+
+def test_texts_are_filed_only_where_they_differ(spark):
+    texts = ["ABCDEFGH", "ABXDEFGH", "ABCDEFGO", "ZZZZZZZZ", "ABXDEFG", "é😀CDEFKM", "éñCDEFKM"]
+    got = linkage.differing_places(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert sorted((r.text, r.place) for r in got.collect()) == sorted([
+        ("ABCDEFGH", 3), ("ABXDEFGH", 3), ("ABCDEFGH", 8), ("ABCDEFGO", 8), ("ABXDEFGH", 8),
+        ("é😀CDEFKM", 2), ("éñCDEFKM", 2)])
+    pairs = linkage.one_character_pairs(got.select("text"), "text").collect()
+    assert sorted(tuple(r) for r in pairs) == [
+        ("ABCDEFGH", "ABCDEFGO", 8), ("ABCDEFGH", "ABXDEFGH", 3), ("éñCDEFKM", "é😀CDEFKM", 2)]
