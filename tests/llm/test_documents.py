@@ -6,13 +6,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm.contamination import find_benchmark, is_contaminated
 from crashlens.llm.licences import find_licences
 from crashlens.llm.mixing import mix_sources, repeated, route, source_targets
-from crashlens.llm.near_copies import near_copies, without_near_copies
+from crashlens.llm.near_copies import near_copies, overlaps, without_near_copies
 from crashlens.llm.passages import repeated_passages, similar_links, without_passages
 from crashlens.llm.sharding import assign_shards
 
@@ -330,3 +331,9 @@ def test_edited_lines_are_found_whole_and_short_ones_left(spark):
     assert {i: r.removed for i, r in found.items()} == {0: False, 1: True}
     covered = texts[1].encode()[found[1].start:found[1].end].decode()
     assert " ".join(edited) in covered and len(covered.split()) <= len(edited) + 6
+
+
+def test_overlaps_take_no_more_room_than_the_elements():
+    sets = [np.array(s, np.uint64) for s in ([1, 2, 3], [2, 3, 4, 5], [9], [])]
+    assert overlaps(sets, width=1 << 50).tolist() == [[3, 2, 0, 0], [2, 4, 0, 0],
+                                                      [0, 0, 1, 0], [0, 0, 0, 0]]
