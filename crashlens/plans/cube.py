@@ -17,11 +17,30 @@ _SLICES = {(): (_MAKE, _STATE, _STYLE), (_MAKE,): (_STATE, _STYLE), (_MAKE, _STA
            (_STYLE,): (_MAKE, _STATE), (_STYLE, _MAKE): (_STATE,)}
 
 
+#: Units that a task sorts at once. Sorting takes about 1 KB for each, though stored they are tiny.
+TASK_UNITS = 250_000
+
+
 def _marks(fixed: Sequence[str]) -> str:
     """The column that marks a crash's first unit in each slice that fixes these."""
     return "_first_" + "_".join(fixed)
 
 
+def marked_units(units: DataFrame) -> DataFrame:
+    """Alike units of a crash as one row with their number and, for each slice, their mark.
+
+    Crashes are dealt over as many tasks as the number of units asks for, so a task
+    sorts no more of a large table than of a small one.
+    """
+    names = list(DIMENSIONS)
+    marked = (units.groupBy("crash_id", *names).agg(F.count(F.lit(1)).alias("_units"))
+                   .repartition(1 + units.count() // TASK_UNITS, "crash_id"))
+    for fixed, free in _SLICES.items():
+        alike = Window.partitionBy("crash_id", *fixed).orderBy(*free)
+        marked = marked.withColumn(_marks(fixed), (F.row_number().over(alike) == 1).cast("long"))
+    return marked.withColumn(_marks(names), F.lit(1).cast("long"))
+
+
 def crash_cube(units: DataFrame) -> DataFrame:
     """Units and distinct crashes of every slice that holds a unit.
 
@@ -39,16 +58,11 @@ def crash_cube(units: DataFrame) -> DataFrame:
     all slices are formed from these sums. No task has to remember the crashes of a slice.
     """
     names = list(DIMENSIONS)
-    marked = units.groupBy("crash_id", *names).agg(F.count(F.lit(1)).alias("_units"))
-    for fixed, free in _SLICES.items():
-        alike = Window.partitionBy("crash_id", *fixed).orderBy(*free)
-        marked = marked.withColumn(_marks(fixed), (F.row_number().over(alike) == 1).cast("long"))
-    marked = marked.withColumn(_marks(names), F.lit(1).cast("long"))
     sums = ["_units", *map(_marks, [*_SLICES, names])]
-    slices = (marked.groupBy(*names).agg(*[F.sum(c).alias(c) for c in sums])
-                    .cube(*names).agg(*[(F.grouping(c) == 1).alias(flag)
-                                        for c, flag in DIMENSIONS.items()],
-                                      *[F.sum(c).alias(c) for c in sums]))
+    slices = (marked_units(units).groupBy(*names).agg(*[F.sum(c).alias(c) for c in sums])
+                                 .cube(*names).agg(*[(F.grouping(c) == 1).alias(flag)
+                                                     for c, flag in DIMENSIONS.items()],
+                                                   *[F.sum(c).alias(c) for c in sums]))
     crashes = F.col(_marks(names))
     for fixed in _SLICES:
         same = [F.col(flag) == F.lit(c not in fixed) for c, flag in DIMENSIONS.items()]

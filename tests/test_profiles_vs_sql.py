@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_as_sql, data_dir, duck, rows_of, table
 from crashlens import jobs
@@ -91,3 +92,15 @@ def test_bac_by_age_band_close_to_sql(spark, folder):
         assert got[band].tested == tested
         assert got[band].mean_bac == pytest.approx(mean_bac, rel=1e-12)
         assert got[band].max_bac == max_bac
+
+
+def test_cube_sorts_a_bounded_number_of_units_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(cube, "TASK_UNITS", 100)
+    units = table(spark, "crash_units", [
+        {"crash_id": i // 2, "veh_make_id": "AB"[i % 2], "veh_body_styl_id": "XYZ"[i % 3]}
+        for i in range(1000)])
+    sizes = cube.marked_units(units).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 5 and max(row["count"] for row in sizes) < 250
+    slices = {tuple(row)[:6]: tuple(row)[6:] for row in cube.crash_cube(units).collect()}
+    assert slices[None, None, None, True, True, True] == (1000, 500)
+    assert slices["A", None, None, False, True, True] == (500, 500)
