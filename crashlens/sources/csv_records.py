@@ -10,6 +10,9 @@ number of quotes before it in the file is even.
    edges, two pieces at most, is joined to the pieces of other blocks.
 3. Spark parses the records.
 
+Most files have no line break within a text. Each of their lines is a record, which
+one look at the quotes tells; Spark's own reader takes them without these steps.
+
 Files must follow RFC 4180: a text with a quote is quoted, and the quote in it
 is doubled. A stray quote would turn the rest of its file inside out; read such
 files with ``multiLine``, one task for each.
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashlens.sources.csv import CSV_READ_OPTIONS
+from crashlens.sources.csv import CSV_READ_OPTIONS, read_csv
 
 _PIECES = "record string, file string, block long, begins boolean, header boolean"
 
@@ -94,13 +97,32 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from block.rest()
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of CSV files as texts in a column ``record``, without the header."""
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, with their file, their block and the number of their quotes."""
     text = F.col("value")
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         text, F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         (F.length(text) - F.length(F.replace(text, F.lit('"')))).cast("long").alias("quotes"))
+
+
+def files_to_join(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files in which a line may not be a record: with a text over several lines,
+    a carriage return within a line, or a blank line."""
+    text = F.col("value")
+    returns = text.contains("\r") & text.rlike("(?s)\r.")
+    whole = (F.col("quotes") % 2 == 0) & ~returns & text.rlike(r"[^\x00-\x20]")
+    return [row.file for row in _lines(spark, path).where(~whole).select("file").distinct().collect()]
+
+
+def csv_records(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
+    """The records of CSV files as texts in a column ``record``, without the header.
+
+    ``files`` names those below ``path`` to read; without it, all are.
+    """
+    lines = _lines(spark, path)
+    if files is not None:
+        lines = lines.where(F.col("file").isin(files))
     counted = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inside = (counted.withColumn("inside", F.sum("quotes").over(earlier) % 2 == 1)
@@ -124,5 +146,10 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_records(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Like :func:`crashlens.sources.csv.read_csv` with ``multiLine``, in many tasks for each file."""
+    joined = files_to_join(spark, path)
+    plain = read_csv(spark, path, schema, **options)
+    if not joined:
+        return plain
     parsed = F.from_csv("record", schema.simpleString(), {**CSV_READ_OPTIONS, **options})
-    return csv_records(spark, path).select(parsed.alias("row")).select("row.*")
+    return (plain.where(~F.col("_metadata.file_path").isin(joined)).select(schema.names)
+                 .unionAll(csv_records(spark, path, joined).select(parsed.alias("row")).select("row.*")))

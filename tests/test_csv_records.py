@@ -9,7 +9,7 @@ import pytest
 
 from conftest import rows_of, table
 from crashlens.sources.csv import read_csv, read_written_csv, write_single_csv
-from crashlens.sources.csv_records import csv_records, read_csv_records
+from crashlens.sources.csv_records import csv_records, files_to_join, read_csv_records
 
 SCHEMA = "crash_id bigint, damaged_property string, note string"
 
@@ -53,6 +53,20 @@ def test_headers_and_line_ends_of_other_systems(spark, scratch, small_blocks):
         key=lambda r: tuple((v is None, "" if v is None else str(v)) for v in r))
 
 
+def test_only_files_with_longer_records_are_joined(spark, scratch):
+    texts = {"plain": ['say "hi"', " x ", None], "lines": ["a\nb", "c", ""]}
+    frames = {name: spark.createDataFrame([(i, t, "end") for i, t in enumerate(some)], SCHEMA)
+              for name, some in texts.items()}
+    for name, frame in frames.items():
+        write_single_csv(frame, f"{scratch}/in put/{name}")
+    schema, path = frames["plain"].schema, f"{scratch}/in put"
+    assert ["/lines/" in file for file in files_to_join(spark, f"{path}/*")] == [True]
+    found = read_csv_records(spark, f"{path}/*", schema)
+    assert rows_of(found) == rows_of(read_csv(spark, f"{path}/*", schema, multiLine="true"))
+    plain = read_csv_records(spark, f"{path}/plain", schema)
+    assert "MapInArrow" not in plain._jdf.queryExecution().toString()
+
+
 def test_reports_keep_empty_texts_apart_from_nulls(spark, scratch):
     rows = table(spark, "crash_damages", [
         {"crash_id": 1, "damaged_property": ""}, {"crash_id": 2}, {"damaged_property": " a\n\"b\" "}])
