@@ -15,14 +15,18 @@ LISTS = {"units": ("unit_nbr", "veh_make_id", "veh_body_styl_id", "death_cnt", "
          "damages": ("damaged_property",)}
 _NUMBERS = ("crash_id", "unit_nbr", "prsn_nbr")
 
+#: Rows that a task puts together. Nesting them takes about 1 KB for each, though stored they are
+#: tiny.
+TASK_ROWS = 250_000
+
 
 def _entry(table: DataFrame, *fields: str) -> Column:
     """The fields of a row that records show, and what else tells it from other rows.
 
-    Several other columns are taken as one digest, so that wide rows needn't be moved.
+    Several other columns are taken as one digest of 16 bytes, so that wide rows needn't be moved.
     """
     others = [c for c in table.columns if c not in (*_NUMBERS, *fields)]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*others)), 256)).alias("others")
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*others)), 256)), 1, 16).alias("others")
     return F.struct(*fields, *([digest] if len(others) > 1 else others))
 
 
@@ -39,16 +43,17 @@ def crash_case_files(units: DataFrame, persons: DataFrame, charges: DataFrame,
     number, charges to the persons of their numbers; a NULL number matches nothing.
     What belongs to none is listed beside the units. Lists may be empty but are never NULL.
 
-    The rows of all tables are brought together by crash once. Persons, units and records are
-    then put together where the rows are.
+    The rows of all tables are brought together by crash once, over as many tasks as their number
+    asks for. Persons, units and records are then put together where the rows are.
     """
     tables = {"unit": (units, _entry(units, *LISTS["units"][1:-1])),
               "person": (persons, _entry(persons, *PERSON[1:-1])),
               "charge": (charges, _entry(charges, "charge")),
               "damage": (damages, _entry(damages, "damaged_property"))}
+    tasks = 1 + sum(table.count() for table, _ in tables.values()) // TASK_ROWS
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
         table.select(*[c for c in _NUMBERS if c in table.columns], entry.alias(name))
-        for name, (table, entry) in tables.items()]).repartition("crash_id").distinct()
+        for name, (table, entry) in tables.items()]).repartition(tasks, "crash_id").distinct()
     unit, person = F.col("unit_nbr"), F.col("prsn_nbr")
     numbered = unit.isNotNull() & person.isNotNull()
     none = F.array()

@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of, table
 from crashlens import jobs
@@ -71,6 +72,15 @@ def test_case_files_hold_every_row_once(spark):
     assert found == expected_case_files(*tables)
 
 
+def test_case_files_put_a_bounded_number_of_rows_together_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(case_files, "TASK_ROWS", 100)
+    units = table(spark, "crash_units", [{"crash_id": i, "unit_nbr": 1} for i in range(1000)])
+    others = [table(spark, name, []) for name in ("crash_persons", "crash_charges", "crash_damages")]
+    records = case_files.crash_case_files(units, *others)
+    sizes = records.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 5 and sum(row["count"] for row in sizes) == 1000
+
+
 def test_factor_sets_of_any_size(spark):
     draw = random.Random(8)
     labels = ["NA", "A", "B", "C", "D", "E", None]
