@@ -20,6 +20,7 @@ from crashlens.sources.catalog import SCHEMAS, TABLE_NAMES, CrashTables
 
 NARROW = 5  # columns of a table whose rows are compared whole
 BROADCAST_HASHES = 2_000_000  # as many fit easily beside a task's rows
+TASK_ROWS = 500_000  # rows or hashes of rows that a task compares; stored they are tiny
 
 
 def _rows():
@@ -134,14 +135,21 @@ def deduplicate(df: DataFrame) -> DataFrame:
     together, and then the whole rows of those that occur more than once. Rows of a few
     columns are hardly larger than their hashes and are compared at once, as are all rows if very
     many are repeated.
+
+    Few rows are repeated, so looking for repeats before rows are brought together would save
+    little, and would take memory for all rows that a task reads. They are dealt out first, over
+    as many tasks as their number asks for.
     """
+    tasks = 1 + df.count() // TASK_ROWS
+    together = df.repartition(tasks, *df.columns)
     if len(df.columns) <= NARROW:
-        return df.distinct()
+        return together.distinct()
     hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
-    repeated = stored(hashed.groupBy("_hash").agg(_rows().alias("_times"))
+    repeated = stored(hashed.select("_hash").repartition(tasks, "_hash")
+                            .groupBy("_hash").agg(_rows().alias("_times"))
                             .where(F.col("_times") > 1).select("_hash"), "repeated-rows")
     if repeated.count() > BROADCAST_HASHES:
-        return df.distinct()
+        return together.distinct()
     known = F.broadcast(repeated)
     return (hashed.join(known, "_hash", "left_anti").select(df.columns)
                   .unionAll(hashed.join(known, "_hash", "left_semi").select(df.columns).distinct()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_as_sql, data_dir, duck
 from crashlens import jobs
@@ -62,6 +63,16 @@ def test_dedup_keeps_rows_differing_in_case_or_space(spark):
     assert quality.deduplicate(df).count() == 4
 
 
+def test_dedup_compares_a_bounded_number_of_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    df = spark.createDataFrame([(i % 900, f"FENCE {i % 9}") for i in range(1000)],
+                               "crash_id bigint, damaged_property string")
+    sizes = quality.deduplicate(df).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 8 and max(row["count"] for row in sizes) < 200
+    wide = df.select("*", *[F.lit(i).alias(f"more_{i}") for i in range(quality.NARROW)])
+    assert quality.deduplicate(wide).count() == sum(row["count"] for row in sizes) == 900
+
+
 def test_counts_over_empty_tables_are_zero(spark):
     from conftest import table
     from crashlens.sources.catalog import CrashTables
