@@ -3,9 +3,9 @@
 Features come from the person's row and from the row of the person's unit
 (same ``crash_id`` and ``unit_nbr``). Outcome columns are never features:
 severity, time of death and every casualty count are left out. Categorical
-labels are indexed and one-hot encoded (unseen labels get their own slot),
-and Spark ML fits a logistic regression with distributed gradient steps, so
-training scales with the cluster rather than one machine.
+labels are one-hot encoded (unseen labels have no feature), and Spark ML fits a
+logistic regression with distributed gradient steps, so training scales with the
+cluster rather than one machine.
 
 Persons of crashes whose id ends in 7 (``crash_id % 10 == 7``) are held out:
 the model never sees them and scores each of them.
@@ -13,9 +13,9 @@ the model never sees them and scores each of them.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,18 +71,28 @@ def person_features(persons: DataFrame, units: DataFrame) -> DataFrame:
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(MISSING)) for c in categorical})
 
 
-def _pipeline(label: str, family: str, weight: str | None = None) -> Pipeline:
+def _fit(training: DataFrame, label: str, family: str, weight: str | None = None) -> PipelineModel:
+    """Fit a logistic regression in which every value of a categorical column is a feature.
+
+    A row's values are looked up all at once, as words ``column=value`` of one vocabulary. To
+    index, encode and join up each column by itself takes many times as long. A value that the
+    training rows don't hold has no feature. The encoded rows are written once, as the regression
+    reads them more than once.
+    """
     categorical = list(PERSON_FEATURES + UNIT_FEATURES + DERIVED_FEATURES)
-    indexed = [f"{c}_idx" for c in categorical]
-    encoded = [f"{c}_vec" for c in categorical]
-    return Pipeline(stages=[
-        StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol=label, family=family,
-                           regParam=0.001, maxIter=25, tol=1e-5,
-                           **({"weightCol": weight} if weight else {})),
-    ])
+    found = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical])
+    vocabulary = [f"{c}={value}" for c, values in zip(categorical, found.fit(training).labelsArray)
+                  for value in values]
+    words = ", ".join(f"concat('{c}=', {c})" for c in categorical)
+    encoder = PipelineModel(stages=[
+        SQLTransformer(statement=f"SELECT *, array({words}) AS words FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)])
+    weights = {"weightCol": weight} if weight else {}
+    encoded = encoder.transform(training).select("features", label, *weights.values())
+    regression = LogisticRegression(featuresCol="features", labelCol=label, family=family,
+                                    regParam=0.001, maxIter=25, tol=1e-5, **weights)
+    return PipelineModel(stages=[*encoder.stages,
+                                 regression.fit(stored(encoded, "encoded-persons"))])
 
 
 def labelled_persons(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -123,7 +133,7 @@ def stored_examples(persons: DataFrame, units: DataFrame) -> DataFrame:
 
 def fit_fatality_model(training: DataFrame) -> PipelineModel:
     """Fit P(killed) on labelled persons."""
-    return _pipeline("killed", "binomial").fit(training)
+    return _fit(training, "killed", "binomial")
 
 
 def fatality_risk_model(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -144,7 +154,7 @@ def injury_severity_model(persons: DataFrame, units: DataFrame) -> DataFrame:
     """
     data = stored_examples(persons, units)
     training = with_class_weights(data.where(~is_holdout()), "severity_level")
-    model = _pipeline("severity_level", "multinomial", "class_weight").fit(training)
+    model = _fit(training, "severity_level", "multinomial", "class_weight")
     scored = model.transform(data.where(is_holdout()))
     predicted = F.lit(None).cast("string")
     for i, name in reversed(list(enumerate(SEVERITY_ORDER))):

@@ -128,6 +128,18 @@ def test_fatality_model_ranks_deaths_first(spark):
     assert auc >= 0.80
 
 
+def test_each_value_of_the_training_rows_is_one_feature(spark):
+    path = data_dir("sf0.001")
+    data = models.labelled_persons(read_table(spark, path, "crash_persons"),
+                                   read_table(spark, path, "crash_units"))
+    columns = (*models.PERSON_FEATURES, *models.UNIT_FEATURES, *models.DERIVED_FEATURES)
+    values = data.agg(*[F.count_distinct(c).alias(c) for c in columns]).first()
+    model = models.fit_fatality_model(data)
+    assert model.stages[-1].numFeatures == sum(values)
+    row = model.transform(data.withColumn("age_band", F.lit("made up for the test"))).first()
+    assert row.features.numNonzeros() == len(columns) - 1
+
+
 def test_severity_model_beats_the_majority_class_on_balanced_recall(spark):
     path = data_dir("sf0.1")
     out = jobs.injury_severity_model(spark, path)
