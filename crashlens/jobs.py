@@ -552,4 +552,5 @@ def delivery_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     history.take_in(spark, folder, 1, _load_all(spark, data_dir))
     history.take_in(spark, folder, 2, supplement.tables, supplement.notices)
     return history.compare_reports(history.tables_after(spark, folder, 1),
-                                   history.tables_after(spark, folder, 2))
+                                   history.tables_after(spark, folder, 2),
+                                   history.changes_between(spark, folder, 1, 2))

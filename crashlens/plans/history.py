@@ -22,7 +22,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans import report, supplements
+from crashlens.plans import pairing_updates, report, supplements
+from crashlens.session import stored
 from crashlens.sources.catalog import SCHEMAS, TABLE_NAMES, CrashTables, table_path
 
 _DELIVERIES = "delivery int, batch string"
@@ -65,46 +66,76 @@ def take_in(spark: SparkSession, history: str, delivery: int, tables: CrashTable
     return True
 
 
-def tables_after(spark: SparkSession, history: str, delivery: int) -> CrashTables:
-    """The six tables as they were after a delivery."""
-    batches = {batch: n for n, batch in deliveries(spark, history).items() if n <= delivery}
-    if not batches:
-        raise ValueError(f"the history holds nothing up to delivery {delivery}")
+def _delivered(spark: SparkSession, history: str, name: str, schema: str,
+               batches: dict[str, int]) -> DataFrame:
+    """Rows of one stored table from the given batches, with the number of their delivery."""
     numbers = F.create_map(*[F.lit(x) for item in batches.items() for x in item])
+    found = spark.read.schema(f"{schema}, batch string").parquet(table_path(history, name))
+    return (found.where(F.col("batch").isin(*batches))  # reads only the folders of these batches
+                 .withColumn("delivery", numbers[F.col("batch")]).drop("batch"))
+
 
-    def rows(name: str, schema: str) -> DataFrame:
-        path = table_path(history, name)
-        found = spark.read.schema(f"{schema}, batch string").parquet(path)
-        return (found.where(F.col("batch").isin(*batches))  # reads only the folders of these batches
-                     .withColumn("delivery", numbers[F.col("batch")]).drop("batch"))
+def tables_after(spark: SparkSession, history: str, delivery: int,
+                 since: int | None = None) -> CrashTables:
+    """The six tables as they were after a delivery.
 
+    With ``since``, only the rows that deliveries after that one have brought.
+    """
+    batches = {batch: n for n, batch in deliveries(spark, history).items()
+               if n <= delivery and (since is None or n > since)}
+    if not batches:
+        raise ValueError(f"the history holds nothing up to delivery {delivery}"
+                         + ("" if since is None else f" after delivery {since}"))
     declared = {name: ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name])
                 for name in TABLE_NAMES}
-    tables = {name: rows(name, schema) for name, schema in declared.items()}
+    tables = {name: _delivered(spark, history, name, schema, batches)
+              for name, schema in declared.items()}
     first = min(batches.values())
     if len(batches) > 1:  # nothing is replaced by the first delivery
-        later = (rows("covered_crashes", "crash_id bigint").where(F.col("delivery") > first)
+        later = (_delivered(spark, history, "covered_crashes", "crash_id bigint", batches)
+                 .where(F.col("delivery") > first)
                  .groupBy(F.col("crash_id").alias("_crash")).agg(F.max("delivery").alias("_last")))
         replaced = (F.col("crash_id") == F.col("_crash")) & (F.col("delivery") < F.col("_last"))
         tables = {name: df.join(later, replaced, "left_anti") for name, df in tables.items()}
     return CrashTables(*[df.select(SCHEMAS[name].names) for name, df in tables.items()])
 
 
-def compare_reports(before: CrashTables, after: CrashTables) -> DataFrame:
+def changes_between(spark: SparkSession, history: str, earlier: int,
+                    later: int) -> supplements.Supplement:
+    """What leads from the state after one delivery to that after a later one, as one supplement."""
+    batches = {batch: n for n, batch in deliveries(spark, history).items() if earlier < n <= later}
+    return supplements.Supplement(
+        tables_after(spark, history, later, since=earlier),
+        _delivered(spark, history, "covered_crashes", "crash_id bigint", batches))
+
+
+def compare_reports(before: CrashTables, after: CrashTables,
+                    changes: supplements.Supplement | None = None) -> DataFrame:
     """The answers of the eight analyses on two states of the tables, side by side.
 
     One row for each answer found in either: its report and values, its measure
     in each state, and whether it was ``added``, ``removed``, ``changed`` or is the ``same``.
+    Where ``changes`` gives the supplement between the two states, rows that share a crash
+    are paired once for the first state and anew only in the crashes that it covers.
     """
     def answers(tables: CrashTables, state: str) -> DataFrame:
+        names = [name for name in report.REPORTS
+                 if changes is None or name not in pairing_updates.PAIRING_REPORTS]
         of: Callable[[str], DataFrame] = lambda name: supplements.report_values(
             name, report.REPORTS[name](tables))
-        return reduce(DataFrame.unionAll, map(of, report.REPORTS)).withColumn("state", F.lit(state))
-
+        return reduce(DataFrame.unionAll, map(of, names)).withColumn("state", F.lit(state))
+
+    found_rows = answers(before, "before").unionAll(answers(after, "after"))
+    if changes is not None:
+        counts = stored(pairing_updates.summed(pairing_updates.pairing_counts(before)),
+                        "pairing-counts")
+        updated = stored(pairing_updates.updated_counts(counts, before, changes), "pairing-counts")
+        for state, pairs in (("before", counts), ("after", updated)):
+            found_rows = found_rows.unionAll(
+                pairing_updates.pairing_reports(pairs).withColumn("state", F.lit(state)))
     measure = lambda state: F.max(F.when(F.col("state") == state, F.col("measure")))
     found = lambda state: F.bool_or(F.col("state") == state)
-    both = (answers(before, "before").unionAll(answers(after, "after"))
-            .groupBy("report", "value_1", "value_2")
+    both = (found_rows.groupBy("report", "value_1", "value_2")
             .agg(measure("before").alias("measure_before"), measure("after").alias("measure_after"),
                  found("before").alias("was"), found("after").alias("is")))
     change = (F.when(~F.col("was"), "added").when(~F.col("is"), "removed")

@@ -28,6 +28,9 @@ from crashlens.sources.catalog import CrashTables
 
 _VALUES = ("value_1", "value_2", "value_3")
 
+PAIRING_REPORTS = ("bodyStyleTopEthnicGroup-q5", "accidentDueToAlcoholTop5Zip-q6",
+                   "top5VehicleMakeIds-q8")
+
 
 def _counted(kind: str, df: DataFrame, groups: list[str], counted: Column | None = None) -> DataFrame:
     """Counts in ``rows`` per group, in the columns that all kinds share."""
@@ -48,6 +51,9 @@ def pairing_counts(tables: CrashTables) -> DataFrame:
     alone = units.join(persons.select("crash_id").distinct(), "crash_id", "left_anti")
     count = F.count(F.lit(1)).alias("rows")
     named = charges.select("crash_id", F.col("charge").isNotNull().alias("named"))
+    speeding = speeding_charges(charges)
+    # Few crashes have such a charge: the units of all others are left out before any is counted.
+    sped = units.join(speeding.select("crash_id").distinct(), "crash_id", "left_semi")
     parts = [
         _counted("ethnicity", pair_counts(
             [Side(units, [style]), Side(persons, ["prsn_ethnicity_id"])], "rows"),
@@ -61,23 +67,27 @@ def pairing_counts(tables: CrashTables) -> DataFrame:
         _counted("state", pair_counts([Side(units, [state]), Side(named, ["named"])], "rows"),
                  [state], F.when(F.col("named"), F.col("rows")).otherwise(0)),
         _counted("speeding", pair_counts(
-            [Side(speeding_charges(charges)), Side(licensed_drivers(persons)),
-             Side(units, [colour, state, "veh_make_id"])], "rows"),
+            [Side(speeding), Side(licensed_drivers(persons)),
+             Side(sped, [colour, state, "veh_make_id"])], "rows"),
             [colour, state, "veh_make_id"]),
     ]
     return reduce(DataFrame.unionAll, parts)
 
 
+def summed(counts: DataFrame) -> DataFrame:
+    """One row for each group that exists."""
+    return (counts.groupBy("kind", *_VALUES)
+                  .agg(F.sum("rows").alias("rows"), F.sum("counted").alias("counted"))
+                  .where(F.col("rows") > 0))
+
+
 def updated_counts(counts: DataFrame, tables: CrashTables, supplement: Supplement) -> DataFrame:
     """``counts`` of ``tables`` after the supplement; ``tables`` are those before it."""
     covered = stored(supplement.covered(), "covered-crashes")
     replaced = CrashTables(*[df.join(covered, "crash_id", "left_semi").select(*df.columns)
                              for df in tables.by_name().values()])
     gone = pairing_counts(replaced).withColumns({c: -F.col(c) for c in ("rows", "counted")})
-    return (counts.unionByName(gone).unionByName(pairing_counts(supplement.tables))
-                  .groupBy("kind", *_VALUES)
-                  .agg(F.sum("rows").alias("rows"), F.sum("counted").alias("counted"))
-                  .where(F.col("rows") > 0))
+    return summed(counts.unionByName(gone).unionByName(pairing_counts(supplement.tables)))
 
 
 def pairing_reports(counts: DataFrame) -> DataFrame:
@@ -95,13 +105,10 @@ def pairing_reports(counts: DataFrame) -> DataFrame:
     makes = top_k(speeding.groupBy("veh_make_id").agg(F.sum("n").alias("speeding_offences")),
                   "speeding_offences", "veh_make_id", 5)
     return reduce(DataFrame.unionAll, [
-        report_values("bodyStyleTopEthnicGroup-q5", styles),
-        report_values("accidentDueToAlcoholTop5Zip-q6", zips),
-        report_values("top5VehicleMakeIds-q8", makes)])
+        report_values(name, rows) for name, rows in zip(PAIRING_REPORTS, (styles, zips, makes))])
 
 
 PAIRING_REPORTS_SQL = f"""
 SELECT * FROM ({SUPPLEMENT_REPORT_SQL})
-WHERE report IN ('bodyStyleTopEthnicGroup-q5', 'accidentDueToAlcoholTop5Zip-q6',
-                 'top5VehicleMakeIds-q8')
+WHERE report IN {PAIRING_REPORTS}
 """

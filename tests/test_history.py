@@ -54,3 +54,29 @@ def test_same_tables_give_the_same_answers(spark):
     tables = _tables(spark, [(1, 1, "A"), (2, 1, None)])
     found = history.compare_reports(tables, tables).collect()
     assert found and {r.change for r in found} == {"same"}
+
+
+def test_changes_between_states_lead_to_the_same_comparison(spark, scratch):
+    def delivered(crashes, ethnicity, zip_code):
+        rows = {
+            "crash_units": [{"crash_id": c, "unit_nbr": n, "veh_body_styl_id": style,
+                             "veh_make_id": f"M{c}", "veh_color_id": "RED", "veh_lic_state_id": "TX",
+                             "contrib_factr_1_id": "HAD BEEN DRINKING"}
+                            for c in crashes for n, style in enumerate(("VAN", None))],
+            "crash_persons": [{"crash_id": c, "unit_nbr": 0, "prsn_ethnicity_id": ethnicity,
+                               "drvr_zip": zip_code, "prsn_type_id": "DRIVER",
+                               "drvr_lic_type_id": "DRIVER LICENSE", "drvr_lic_cls_id": "CLASS C"}
+                              for c in crashes if c != 5],
+            "crash_charges": [{"crash_id": c, "unit_nbr": 0, "charge": "SPEEDING"} for c in crashes]}
+        return CrashTables(*[table(spark, name, rows.get(name, [])) for name in TABLE_NAMES])
+
+    folder = f"{scratch}/history"
+    notices = spark.createDataFrame([(3,)], "crash_id bigint")
+    history.take_in(spark, folder, 1, delivered([1, 2, 2, 3, 5], "WHITE", "1"))
+    history.take_in(spark, folder, 2, delivered([2, 4], "BLACK", "2"), notices)
+    history.take_in(spark, folder, 3, delivered([4, 4, 6], "ASIAN", None))
+    states = [history.tables_after(spark, folder, n) for n in (1, 3)]
+    changes = history.changes_between(spark, folder, 1, 3)
+    found = rows_of(history.compare_reports(*states, changes))
+    assert found == rows_of(history.compare_reports(*states))
+    assert {"added", "changed"} <= {row[-1] for row in found}
